@@ -134,6 +134,7 @@ def export_csv(trips: DataFrame, path: str, compression: str | None = None,
     writer = (out.write.mode("errorifexists")
               .option("header", True).option("escape", '"').option("quote", '"')
               .option("nullValue", "").option("emptyValue", '""')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
               .option("dateFormat", "yyyy-MM-dd"))
     if compression:
