@@ -146,7 +146,8 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, table_path: str, stag
     follows from its poll time, so a key never spans partitions.
     """
     batch = batch.select(*MERGE_COLUMNS).withColumn(
-        "ingestion_date", ingestion_date(F.col("ingested_at")))
+        "ingestion_date", ingestion_date(F.col("ingested_at"))).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per touched date: bounded by the dates a batch spans.
     dates = [r[0] for r in batch.select("ingestion_date").distinct().collect()]
     merged_cols = MERGE_COLUMNS + ["ingestion_date"]
     if not path_exists(spark, table_path):
@@ -163,6 +164,7 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, table_path: str, stag
     staged = spark.read.schema(merged.schema).parquet(staging_path).select(*merged_cols)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingestion_date").parquet(table_path))
+    batch.unpersist()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -40,7 +40,7 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _etd(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return tables.etd_snapshots(spark, tables_dir)
+    return tables.spread(tables.etd_snapshots(spark, tables_dir))
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def infer_feed_schema(spark, tables_dir):
 
 def extract_rejects(spark, tables_dir):
     use_utc(spark)
-    return extract_src.extract_rejects(tables.extract_lines(spark, tables_dir))
+    return extract_src.extract_rejects(tables.spread(tables.extract_lines(spark, tables_dir)))
 
 
 # Jobs that write tables.
@@ -297,7 +297,7 @@ def departure_delay_job(spark, tables_dir):
 def warehouse_load_job(spark, tables_dir):
     use_utc(spark)
     run = new_run_dir(spark, "warehouse_load_job")
-    result = jobs.warehouse_load_job(spark, tables.extract_lines(spark, tables_dir),
+    result = jobs.warehouse_load_job(spark, tables.spread(tables.extract_lines(spark, tables_dir)),
                                      os.path.join(run, "trips"), run)
     return result.table
 

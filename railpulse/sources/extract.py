@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from railpulse.functions.parsing import ISO_TIMESTAMP_PATTERN
 from railpulse.schemas import TRIP_COLUMNS, TRIPS
+from railpulse.sources.tables import spread
 
 FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,"]*)(?=,|$)'
 NULL_TOKENS = ("", "NULL", "null")
@@ -32,43 +33,53 @@ def tokenize(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
 
 
-def _typed(value: Column, field: T.StructField) -> tuple[Column, Column]:
-    """(typed value, conversion failed) for one field of the trips schema."""
-    dt = field.dataType
-    if isinstance(dt, T.IntegerType):
-        typed = F.when(value.rlike(INT_PATTERN), value.try_cast("int"))
-    elif isinstance(dt, T.DoubleType):
-        typed = F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("double"))
-    elif isinstance(dt, T.TimestampType):
-        typed = F.when(value.rlike(OFFSET_TIMESTAMP_PATTERN), F.try_to_timestamp(value))
-    elif isinstance(dt, T.DateType):
-        typed = F.when(value.rlike(DATE_PATTERN), F.try_to_date(value, "yyyy-MM-dd"))
-    else:
-        return value, F.lit(False)
-    return typed, value.isNotNull() & typed.isNull()
+# Type codes of the trips columns, in load order: text, int, double,
+# timestamp with offset, date.
+_KIND = {T.StringType: "s", T.IntegerType: "i", T.DoubleType: "d", T.TimestampType: "t",
+         T.DateType: "D"}
+KINDS = [_KIND[type(f.dataType)] for f in TRIPS.fields]
+
+
+def convert(value: Column, kind: str) -> Column:
+    """A field's value in its column type; NULL when it does not convert."""
+    if kind == "i":
+        return F.when(value.rlike(INT_PATTERN), value.try_cast("int"))
+    if kind == "d":
+        return F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("double"))
+    if kind == "t":
+        return F.when(value.rlike(OFFSET_TIMESTAMP_PATTERN), F.try_to_timestamp(value))
+    if kind == "D":
+        return F.when(value.rlike(DATE_PATTERN), F.try_to_date(value, "yyyy-MM-dd"))
+    return value
+
+
+def _fails(value: Column, kind: Column) -> Column:
+    """True when a non-NULL value does not convert to the type ``kind`` names."""
+    checks = F.when(kind == F.lit("s"), F.lit(False))
+    for code in ("i", "d", "t", "D"):
+        checks = checks.when(kind == F.lit(code), convert(value, code).isNull())
+    return value.isNotNull() & checks
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_fields`` (values), ``reason`` (NULL when the line loads) and the typed columns.
+    """Add ``reason`` (NULL when the line loads) and the 16 typed trips columns.
 
     ``lines`` holds data lines only (no header, no empty lines) in a ``line``
-    column; other columns are kept.
+    column; other columns are kept.  The validity check walks the parsed
+    fields once with ``zip_with``, so a filter on ``reason`` that the
+    optimizer moves below the parsing step repeats only one expression.
     """
-    tokens = tokenize(F.col("line"))
-    parsed = lines.withColumn("_tokens", tokens).withColumn(
-        "_intact", F.array_join(F.col("_tokens"), ",") == F.col("line"))
-    values = F.transform(F.col("_tokens"), field_value)
-    parsed = parsed.withColumn("_fields", values)
-    typed, failures = [], []
-    for i, field in enumerate(TRIPS.fields):
-        value = F.try_element_at(F.col("_fields"), F.lit(i + 1))
-        col, failed = _typed(value, field)
-        typed.append(col.alias(field.name))
-        failures.append(failed)
-    bad_count = ~F.col("_intact") | (F.size(F.col("_tokens")) != F.lit(len(TRIPS.fields)))
-    any_bad = F.greatest(*[f.cast("int") for f in failures]) > 0
-    reason = F.when(bad_count, F.lit("field_count")).when(any_bad, F.lit("bad_value"))
-    return parsed.select("*", reason.alias("reason"), *typed)
+    parsed = lines.withColumn("_tokens", tokenize(F.col("line")))
+    parsed = parsed.withColumn("_fields", F.transform(F.col("_tokens"), field_value))
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    bad_count = ((F.array_join(F.col("_tokens"), ",") != F.col("line"))
+                 | (F.size(F.col("_tokens")) != F.lit(len(KINDS))))
+    bad_value = F.exists(F.zip_with(F.col("_fields"), kinds, _fails), lambda failed: failed)
+    reason = F.when(bad_count, F.lit("field_count")).when(bad_value, F.lit("bad_value"))
+    checked = parsed.withColumn("reason", reason)
+    typed = [convert(F.try_element_at(F.col("_fields"), F.lit(i + 1)), kind).alias(field.name)
+             for i, (field, kind) in enumerate(zip(TRIPS.fields, KINDS))]
+    return checked.select(*lines.columns, "reason", *typed)
 
 
 def field_value(token: Column) -> Column:
@@ -129,8 +140,7 @@ def export_csv(trips: DataFrame, path: str, compression: str | None = None,
     keep microseconds and their UTC offset.
     """
     out = trips.select(*TRIP_COLUMNS)
-    if single_file:
-        out = out.repartition(1)
+    out = out.repartition(1) if single_file else spread(out)
     writer = (out.write.mode("errorifexists")
               .option("header", True).option("escape", '"').option("quote", '"')
               .option("nullValue", "").option("emptyValue", '""')
