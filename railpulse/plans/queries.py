@@ -275,11 +275,7 @@ def validate_snapshots(spark, tables_dir):
 
 def infer_feed_schema(spark, tables_dir):
     use_utc(spark)
-    merged = resp.merged_body_schema(tables.poll_responses(spark, tables_dir)).first()[0]
-    data_type = spark.createDataFrame([], f"v {merged.replace('OBJECT<', 'STRUCT<')}").schema[0].dataType \
-        if merged else None
-    rows = resp.schema_paths(data_type) if data_type is not None else []
-    return spark.createDataFrame(rows, "field_path string, data_type string")
+    return resp.field_type_report(spark, tables.poll_responses(spark, tables_dir))
 
 
 def extract_rejects(spark, tables_dir):

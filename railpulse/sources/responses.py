@@ -7,7 +7,7 @@ path lookups, which stay JVM-side and never fail a job on bad input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,12 +91,50 @@ def wrap_envelopes(responses: DataFrame) -> DataFrame:
 
 
 def merged_body_schema(responses: DataFrame) -> DataFrame:
-    """One row: the merged schema of all parseable bodies, as Spark type text.
+    """One row: the merged schema of all bodies that are JSON objects, as type text.
 
     ``schema_of_variant_agg`` merges per-partition schemas, so only one
-    schema string per partition crosses the shuffle.
+    schema string per partition crosses the shuffle.  A field whose type
+    differs between bodies (an object where an array is expected, say) is
+    reported as ``VARIANT``: exactly the drift this report exists to show.
     """
-    return responses.agg(F.schema_of_variant_agg(body_variant(F.col("body"))).alias("schema"))
+    v = body_variant(F.col("body"))
+    objects = responses.select(v.alias("v")).filter(_is_object(F.col("v")))
+    return objects.agg(F.schema_of_variant_agg(F.col("v")).alias("schema"))
+
+
+def body_shapes(responses: DataFrame) -> DataFrame:
+    """Distinct body schemas (type text) with the number of bodies of each shape.
+
+    Bodies that are not JSON objects are left out.  Grouping by the schema
+    text reduces the input to one row per distinct shape, which is what the
+    drift report needs.
+    """
+    v = body_variant(F.col("body"))
+    objects = responses.select(v.alias("v")).filter(_is_object(F.col("v")))
+    return objects.groupBy(F.schema_of_variant(F.col("v")).alias("shape")).agg(
+        F.count(F.lit(1)).alias("bodies"))
+
+
+def parse_shape(spark: SparkSession, shape: str) -> T.DataType:
+    """A body schema's type text as a Spark data type."""
+    ddl = shape.replace("OBJECT<", "STRUCT<")
+    return spark.createDataFrame([], f"v {ddl}").schema[0].dataType
+
+
+def field_type_report(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """``(field_path, data_type, bodies)``: every field path of every body shape.
+
+    A path that arrives with different types in different bodies gets one
+    row per type, each with the number of bodies that carried it.  Only the
+    distinct shapes (a handful per feed) reach the driver, to be flattened.
+    """
+    counts: dict[tuple[str, str], int] = {}
+    for shape, bodies in body_shapes(responses).collect():
+        for path, type_name in schema_paths(parse_shape(spark, shape)):
+            counts[(path, type_name)] = counts.get((path, type_name), 0) + bodies
+    rows = [(p, t, n) for (p, t), n in sorted(counts.items())]
+    return spark.createDataFrame(rows, "field_path string, data_type string, bodies bigint")
 
 
 def schema_paths(data_type: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
