@@ -73,3 +73,21 @@ def delay_forecast(trips: DataFrame, duration_minutes: int = 30, history: int =
         "line_color", start.alias("window_start"),
         F.timestamp_micros((F.col("_slot") + F.lit(2)) * F.lit(step)).alias("window_end"),
         "forecast_avg_delay", "actual_avg_delay", "windows_used")
+
+
+def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
+    """Held-out accuracy of ``delay_forecast`` per line.
+
+    Scores every forecast whose target window was observed: mean absolute
+    error of the forecast, and of the naive forecast that repeats the
+    previous window's mean, so the weighting can be judged against it.
+    """
+    w = Window.partitionBy("line_color").orderBy("window_start")
+    naive = F.lag("actual_avg_delay").over(w)
+    scored = forecasts.withColumn("_naive", naive).filter(F.col("actual_avg_delay").isNotNull())
+    err = F.abs(F.col("forecast_avg_delay") - F.col("actual_avg_delay"))
+    naive_err = F.abs(F.col("_naive") - F.col("actual_avg_delay"))
+    return scored.groupBy("line_color").agg(
+        F.count(F.lit(1)).alias("windows_scored"),
+        F.avg(err).alias("forecast_mae"),
+        F.avg(naive_err).alias("naive_mae"))

@@ -202,6 +202,18 @@ def train_run_linking(spark, tables_dir):
     return runs.train_run_linking(_trips(spark, tables_dir))
 
 
+def trains_per_line(spark, tables_dir):
+    return runs.trains_per_line(runs.train_run_linking(_trips(spark, tables_dir)))
+
+
+def forecast_accuracy(spark, tables_dir):
+    return forecast.forecast_accuracy(forecast.delay_forecast(_trips(spark, tables_dir)))
+
+
+def station_heatmap_wide(spark, tables_dir):
+    return metrics.station_heatmap_wide(_trips(spark, tables_dir))
+
+
 # Departure snapshots: staging, models and audits.
 
 def flatten_departures(spark, tables_dir):
