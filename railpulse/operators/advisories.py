@@ -16,6 +16,7 @@ from railpulse.functions.parsing import (
     advisory_local_time, feed_local_time, iso_utc_timestamp, unwrap_text,
 )
 from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.sequences import day_chunk, sequence_context
 
 ADVISORY_COLUMNS = ["advisory_id", "station", "advisory_type", "description", "sms_text",
                     "posted", "expires"]
@@ -57,15 +58,18 @@ def _version_order() -> list[Column]:
 def latest_versions(advisories: DataFrame) -> DataFrame:
     """Each notice's latest listing: greatest poll time, ties to the greatest text.
 
-    A ``max_by`` aggregation per id keeps one candidate per id and partition
-    before the shuffle, so a notice listed in every poll never gathers all its
-    listings on one task.
+    Listings first reduce, by hash aggregation, to one row per distinct
+    version of a notice with the last poll that carried it; the arg-max then
+    runs over those few versions per notice.  A notice listed in every poll
+    therefore never gathers all its listings on one task.
     """
     listed = advisories.filter(F.col("advisory_id").isNotNull())
+    fields = [c for c in listed.columns if c not in ("advisory_id", "ingested_at")]
+    versions = listed.groupBy("advisory_id", *fields).agg(F.max("ingested_at").alias("ingested_at"))
     order = F.struct(F.col("ingested_at"), F.col("description"))
-    row = F.struct(*[F.col(c) for c in listed.columns if c != "advisory_id"])
-    latest = listed.groupBy("advisory_id").agg(F.max_by(row, order).alias("_v"))
-    return latest.select("advisory_id", "_v.*")
+    row = F.struct(F.col("ingested_at"), *[F.col(c) for c in fields])
+    latest = versions.groupBy("advisory_id").agg(F.max_by(row, order).alias("_v"))
+    return latest.select("advisory_id", "_v.*").select(*listed.columns)
 
 
 def active_advisories(advisories: DataFrame, at=None) -> DataFrame:
@@ -84,13 +88,20 @@ def active_advisories(advisories: DataFrame, at=None) -> DataFrame:
 
 
 def advisory_history(advisories: DataFrame) -> DataFrame:
-    """One row per notice: latest version, first and last sighting, distinct versions."""
+    """One row per notice: latest version, first and last sighting, distinct versions.
+
+    Listings reduce to one row per distinct listing content first (hash
+    aggregation), so the per-notice step sees versions, not sightings.
+    """
     listed = advisories.filter(F.col("advisory_id").isNotNull())
-    order = F.struct(F.col("ingested_at"), F.col("description"))
-    version = F.struct(*[F.col(c) for c in ADVISORY_COLUMNS[1:]])
-    history = listed.groupBy("advisory_id").agg(
+    content = ADVISORY_COLUMNS[1:]
+    per_version = listed.groupBy("advisory_id", *content).agg(
+        F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last"))
+    order = F.struct(F.col("_last"), F.col("description"))
+    version = F.struct(*[F.col(c) for c in content])
+    history = per_version.groupBy("advisory_id").agg(
         F.max_by(version, order).alias("_v"),
-        F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"),
+        F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"),
         F.count_distinct(F.struct("description", "sms_text", "posted")).alias("versions"))
     return history.select("advisory_id", "_v.*", "first_seen", "last_seen", "versions")
 
@@ -99,16 +110,20 @@ def advisory_episodes(advisories: DataFrame, gap_minutes: int = 15) -> DataFrame
     """Episodes of continuous presence: sightings no more than ``gap_minutes`` apart.
 
     Sightings reduce to distinct (id, poll instant) first, so repeated polls
-    count once and a partition holds one notice's instants.
+    count once; gaps and episode numbers are computed per UTC day and
+    stitched across days, so a notice listed in every poll is spread out.
     """
     sightings = (advisories.filter(F.col("advisory_id").isNotNull())
                  .select("advisory_id", "ingested_at").filter(F.col("ingested_at").isNotNull())
                  .distinct())
-    w = Window.partitionBy("advisory_id").orderBy("ingested_at")
-    gap = F.unix_micros("ingested_at") - F.unix_micros(F.lag("ingested_at").over(w))
-    starts = F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0)
-    numbered = sightings.withColumn("_new", starts).withColumn(
-        "_episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    seq = sequence_context(sightings, ["advisory_id"], ["ingested_at"],
+                           day_chunk(F.col("ingested_at")), previous=["ingested_at"])
+    gap = F.unix_micros("ingested_at") - F.unix_micros("prev_ingested_at")
+    starts = seq.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1)
+                            .otherwise(0))
+    numbered = sequence_context(starts, ["advisory_id"], ["ingested_at"],
+                                day_chunk(F.col("ingested_at")), running=["_new"]) \
+        .withColumnRenamed("run__new", "_episode")
     episodes = numbered.groupBy("advisory_id", "_episode").agg(
         F.min("ingested_at").alias("episode_start"), F.max("ingested_at").alias("episode_end"),
         F.count(F.lit(1)).alias("sightings"))

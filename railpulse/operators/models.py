@@ -60,13 +60,18 @@ def dim_stations(rows: DataFrame) -> DataFrame:
 
     ``rows`` needs ``station_abbr``, ``station_name`` and ``ingested_at``.
     The latest name is the one at the greatest instant, ties to the greatest
-    name; all three figures come from one map-side-combined aggregation.
+    name.  A hash aggregation first reduces the rows to one per (code, name)
+    with its first and last instant; picking the latest name then runs over
+    those few candidates only, not over every departure row.
     """
+    per_name = (rows.filter(F.col("station_abbr").isNotNull())
+                .groupBy("station_abbr", "station_name")
+                .agg(F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last")))
     name = F.col("station_name")
-    latest_key = F.when(name.isNotNull(), F.struct(F.col("ingested_at"), name))
-    return (rows.filter(F.col("station_abbr").isNotNull()).groupBy("station_abbr").agg(
+    latest_key = F.when(name.isNotNull(), F.struct(F.col("_last"), name))
+    return per_name.groupBy("station_abbr").agg(
         F.max_by(name, latest_key).alias("station_name"),
-        F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen")))
+        F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"))
 
 
 def with_current_station_name(rows: DataFrame, stations: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.classify import ingestion_date
@@ -11,6 +11,7 @@ from railpulse.functions.parsing import (
 )
 from railpulse.operators.departures import raw_estimates
 from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.sequences import day_chunk, sequence_context
 
 
 def staged_snapshot_counts(*snapshot_tables: DataFrame) -> DataFrame:
@@ -44,18 +45,17 @@ def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
 def polling_gaps(snapshots: DataFrame, max_minutes: int = 10) -> DataFrame:
     """Consecutive poll instants of a station more than ``max_minutes`` apart.
 
-    Polls reduce to distinct (station code, instant) before the window, so a
-    window partition holds one station's poll instants.
+    Polls reduce to distinct (station code, instant); each instant's
+    predecessor is found per UTC day and stitched across days.
     """
     polls = snapshots.select(
         iso_utc_timestamp(F.col("ingested_at")).alias("ts"),
         F.explode(F.array_distinct(F.col("payload.root.station").getField("abbr"))).alias("station_abbr"))
     points = polls.filter(F.col("station_abbr").isNotNull() & F.col("ts").isNotNull()).distinct()
-    w = Window.partitionBy("station_abbr").orderBy("ts")
-    gaps = points.select("station_abbr", F.col("ts").alias("gap_start"),
-                         F.lead("ts").over(w).alias("gap_end"))
+    seq = sequence_context(points, ["station_abbr"], ["ts"], day_chunk(F.col("ts")), previous=["ts"])
+    gaps = seq.select("station_abbr", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"))
     minutes = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(60_000_000.0)
-    return (gaps.filter(F.col("gap_end").isNotNull())
+    return (gaps.filter(F.col("gap_start").isNotNull())
             .select("station_abbr", "gap_start", "gap_end", minutes.alias("gap_minutes"))
             .filter(F.col("gap_minutes") > F.lit(float(max_minutes))))
 

@@ -11,9 +11,11 @@ lie within ``tolerance_minutes`` of the previous one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.operators.sequences import day_chunk, sequence_context
+
 ROUTE = ["station_abbr", "destination_abbr", "line_color", "direction"]
 
 
@@ -21,8 +23,8 @@ def train_run_linking(trips: DataFrame, tolerance_minutes: int = 3) -> DataFrame
     """One row per linked train run at an origin station.
 
     Observations first reduce to one row per route, poll and estimated
-    departure (map-side combined), so a window partition holds one route's
-    distinct estimates; runs are then numbered by gaps in departure time.
+    departure (map-side combined); runs are then numbered by gaps in
+    departure time, per departure day and stitched across days.
     Rows without minutes to departure cannot be placed and are left out.
     """
     departs = F.unix_micros("ingested_at") + F.col("minutes_to_departure").cast("bigint") * F.lit(60_000_000)
@@ -30,11 +32,14 @@ def train_run_linking(trips: DataFrame, tolerance_minutes: int = 3) -> DataFrame
               .groupBy(*ROUTE, "ingested_at", departs.alias("_departs"))
               .agg(F.count(F.lit(1)).alias("_n"), F.max("delay_seconds").alias("_max"),
                    F.max(F.col("is_delayed") == F.lit("Yes")).alias("_delayed")))
-    w = Window.partitionBy(*ROUTE).orderBy("_departs", "ingested_at")
-    gap = F.col("_departs") - F.lag("_departs").over(w)
-    new_run = F.when(gap.isNull() | (gap > F.lit(tolerance_minutes * 60_000_000)), 1).otherwise(0)
-    numbered = points.withColumn("_new", new_run).withColumn(
-        "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    departs_at = F.timestamp_micros(F.col("_departs"))
+    seq = sequence_context(points, ROUTE, ["_departs", "ingested_at"], day_chunk(departs_at),
+                           previous=["_departs"])
+    gap = F.col("_departs") - F.col("prev__departs")
+    flagged = seq.withColumn(
+        "_new", F.when(gap.isNull() | (gap > F.lit(tolerance_minutes * 60_000_000)), 1).otherwise(0))
+    numbered = sequence_context(flagged, ROUTE, ["_departs", "ingested_at"], day_chunk(departs_at),
+                                running=["_new"]).withColumnRenamed("run__new", "_run")
     runs = numbered.groupBy(*ROUTE, "_run").agg(
         F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"),
         F.max_by("_departs", "ingested_at").alias("_last_estimate"),

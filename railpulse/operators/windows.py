@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.classify import MICROS_PER_HOUR, count_delayed, round_half_up
 from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.sequences import day_chunk, sequence_context
 
 
 def delay_anomalies(trips: DataFrame, by: tuple[str, ...] = ("line_color",),
@@ -73,38 +74,42 @@ def delay_incidents(trips: DataFrame) -> DataFrame:
     """Maximal runs of consecutive delayed poll instants per station and line.
 
     Each (station, line, instant) is reduced to "any row delayed" and the
-    largest delay; runs are then numbered by counting the non-delayed
-    instants before each instant (gaps and islands).
+    largest delay.  An instant's run number is the count of non-delayed
+    instants up to it (gaps and islands), computed per UTC day and stitched
+    across days, so a busy station's history is spread over many tasks.
     """
     points = (trips.filter(F.col("station_abbr").isNotNull() & F.col("line_color").isNotNull())
               .groupBy("station_abbr", "line_color", "ingested_at")
               .agg(F.max(F.col("is_delayed") == F.lit("Yes")).alias("_delayed"),
-                   F.max("delay_seconds").alias("_max")))
-    w = (Window.partitionBy("station_abbr", "line_color").orderBy("ingested_at")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    numbered = points.withColumn("_run", F.sum(F.when(F.col("_delayed"), 0).otherwise(1)).over(w))
+                   F.max("delay_seconds").alias("_max"))
+              .withColumn("_calm", F.when(F.col("_delayed"), 0).otherwise(1)))
+    numbered = sequence_context(points, ["station_abbr", "line_color"], ["ingested_at"],
+                                day_chunk(F.col("ingested_at")), running=["_calm"])
     return (numbered.filter(F.col("_delayed"))
-            .groupBy("station_abbr", "line_color", "_run")
+            .groupBy("station_abbr", "line_color", "run__calm")
             .agg(F.min("ingested_at").alias("start_at"), F.max("ingested_at").alias("end_at"),
                  F.count(F.lit(1)).alias("polls"), F.max("_max").alias("max_delay"))
-            .drop("_run"))
+            .drop("run__calm"))
 
 
 def station_name_history(trips: DataFrame) -> DataFrame:
     """Periods during which each station code carried each name (type-2 dimension).
 
     Rows reduce to distinct (code, instant, name); a period is a maximal run
-    of the same name in (instant, name) order, and ends where the next begins.
+    of the same name in (instant, name) order.  The previous name is found per
+    UTC day and stitched across days; the period ends come from a window
+    over the period starts only (one row per rename).
     """
     points = (trips.filter(F.col("station_abbr").isNotNull() & F.col("station_name").isNotNull())
               .select("station_abbr", "ingested_at", "station_name").distinct())
+    seq = sequence_context(points, ["station_abbr"], ["ingested_at", "station_name"],
+                           day_chunk(F.col("ingested_at")), previous=["station_name"])
+    starts = seq.filter(F.col("prev_station_name").isNull()
+                        | (F.col("prev_station_name") != F.col("station_name")))
     w = Window.partitionBy("station_abbr").orderBy("ingested_at", "station_name")
-    starts = (points.withColumn("_prev", F.lag("station_name").over(w))
-              .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("station_name"))))
-    w2 = Window.partitionBy("station_abbr").orderBy("ingested_at", "station_name")
     return starts.select(
         "station_abbr", "station_name", F.col("ingested_at").alias("valid_from"),
-        F.lead("ingested_at").over(w2).alias("valid_to"),
+        F.lead("ingested_at").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
