@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from railpulse.functions.classify import (
     category_hex, count_delayed, line_hex, round_half_even, round_half_up,
 )
+from railpulse.operators.joins import broadcast_if_small
 from railpulse.operators.ranking import order_columns, top_k, top_k_per_group, with_position
 from railpulse.schemas import SERVING_COLUMNS
 
@@ -229,13 +230,23 @@ def station_reliability_rank(trips: DataFrame, min_obs: int = 100) -> DataFrame:
 def repeated_trip_rows(trips: DataFrame) -> DataFrame:
     """Per UTC date: rows, distinct rows (all columns, NULLs equal) and repeats.
 
-    Distinct rows are found by grouping on every column; the map-side
-    partial aggregation collapses local copies before the shuffle.
+    Rows are first counted per 64-bit hash of the whole row, so the shuffle
+    carries a date and a hash per row instead of sixteen columns.  Only rows
+    whose hash repeats - real copies or hash collisions - are grouped again
+    on their full content, which keeps the distinct count exact.
     """
-    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (copies.groupBy("ingestion_date")
-            .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-            .withColumn("repeated", F.col("rows") - F.col("distinct_rows")))
+    hashed = trips.withColumn("_h", F.xxhash64(*trips.columns))
+    per_hash = hashed.groupBy("ingestion_date", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    unique = per_hash.groupBy("ingestion_date").agg(
+        F.sum("_n").alias("rows"), F.count_if(F.col("_n") == 1).alias("_single"))
+    repeated = per_hash.filter(F.col("_n") > 1).select("ingestion_date", "_h")
+    candidates = hashed.join(broadcast_if_small(repeated), ["ingestion_date", "_h"], "left_semi")
+    exact = (candidates.groupBy(*trips.columns).agg(F.lit(1).alias("_one"))
+             .groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("_multi")))
+    joined = unique.join(exact, unique["ingestion_date"].eqNullSafe(exact["ingestion_date"]), "left")
+    distinct_rows = unique["_single"] + F.coalesce(exact["_multi"], F.lit(0))
+    return joined.select(unique["ingestion_date"], "rows", distinct_rows.alias("distinct_rows"),
+                         (F.col("rows") - distinct_rows).alias("repeated"))
 
 
 def top_delayed_trains(trips: DataFrame, k: int = 5) -> DataFrame:

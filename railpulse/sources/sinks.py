@@ -14,7 +14,14 @@ from railpulse.schemas import TRIPS
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "errorifexists") -> None:
-    writer = df.write.mode(mode)
+    """Write Parquet; partitioned writes are rebalanced on the partition columns first.
+
+    Without a shuffle every task would write a file into every partition
+    folder it holds rows for (tasks x folders small files).  The rebalance
+    hint lets adaptive execution group each folder's rows into a few
+    evenly sized tasks, splitting a folder that is too large for one.
+    """
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -26,8 +26,8 @@ def envelope_lines(envelopes: DataFrame) -> DataFrame:
 
 def land_snapshots(envelopes: DataFrame, path: str) -> None:
     """Append envelopes as JSON lines, partitioned by ``ingestion_date`` and ``feed_type``."""
-    (envelope_lines(envelopes).write.mode("append")
-     .partitionBy("ingestion_date", "feed_type").text(path))
+    lines = envelope_lines(envelopes).hint("rebalance", "ingestion_date", "feed_type")
+    lines.write.mode("append").partitionBy("ingestion_date", "feed_type").text(path)
 
 
 def read_snapshots(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
