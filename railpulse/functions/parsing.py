@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # An optional sign and digits, optionally followed by '.' and digits, with
 # white space allowed at either edge.  Group 1 is the integer part.
-NUMBER_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
+NUMBER_PATTERN = r"^\s*([+-]?\d+)(\.\d+)?\s*$"
 
 # ISO-8601 date-time with an optional fraction and an optional offset.
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"

@@ -72,10 +72,26 @@ def latest_versions(advisories: DataFrame) -> DataFrame:
     return latest.select("advisory_id", "_v.*").select(*listed.columns)
 
 
+def latest_poll_time(snapshots: DataFrame) -> Column:
+    """The greatest poll time of a snapshot table, as a scalar subquery.
+
+    Taken over all polls, including those that list no notice.
+    """
+    return snapshots.select(F.max(iso_utc_timestamp(F.col("ingested_at")))).scalar()
+
+
 def active_advisories(advisories: DataFrame, at=None) -> DataFrame:
-    """Notices in force at instant ``at`` (default: the latest poll), latest version by then."""
-    at_col = F.lit(at).cast("timestamp") if at is not None else \
-        advisories.select(F.max("ingested_at")).scalar()
+    """Notices in force at instant ``at``, each in its latest version known by then.
+
+    ``at`` is a timestamp value or a ``Column`` (such as ``latest_poll_time``
+    of the polls); it defaults to the latest listing time.
+    """
+    if at is None:
+        at_col = advisories.select(F.max("ingested_at")).scalar()
+    elif isinstance(at, Column):
+        at_col = at
+    else:
+        at_col = F.lit(at).cast("timestamp")
     known = advisories.filter(F.col("ingested_at") <= at_col)
     latest = latest_versions(known).withColumns({
         "posted_at": advisory_local_time(F.col("posted")),

@@ -43,7 +43,7 @@ def train_run_linking(trips: DataFrame, tolerance_minutes: int = 3) -> DataFrame
     runs = numbered.groupBy(*ROUTE, "_run").agg(
         F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"),
         F.max_by("_departs", "ingested_at").alias("_last_estimate"),
-        F.sum("_n").alias("observations"), F.count_distinct("ingested_at").alias("polls"),
+        F.sum("_n").alias("observations"), F.size(F.collect_set("ingested_at")).cast("bigint").alias("polls"),
         F.max("_max").alias("max_delay"), F.max("_delayed").alias("was_delayed"))
     run_id = F.xxhash64(*[F.col(c) for c in ROUTE], F.col("first_seen"))
     return runs.select(

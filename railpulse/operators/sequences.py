@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,29 +35,36 @@ def sequence_context(points: DataFrame, keys: Sequence[str], order: Sequence[str
     one).  Key columns may be NULL; NULL keys form one group.
     """
     keys, order = list(keys), list(order)
+    # Each key as (text, is-NULL) columns: equality on them is null-safe
+    # equality on the key, and the window and the join below partition on
+    # the very same columns, so the join does not shuffle the rows again.
+    part = []
     base = points.withColumn("_chunk", chunk)
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    for i, k in enumerate(keys):
+        base = base.withColumns({f"_pk{i}": F.coalesce(F.col(k).cast("string"), F.lit("")),
+                                 f"_pn{i}": F.col(k).isNull()})
+        part += [f"_pk{i}", f"_pn{i}"]
+    w = Window.partitionBy(*part, "_chunk").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     local = base.select(
         "*",
         *[F.lag(c).over(w).alias(f"_lp_{c}") for c in previous],
         *[F.sum(c).over(upto).alias(f"_lr_{c}") for c in running],
         F.lag(F.lit(1)).over(w).isNull().alias("_first"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+        F.lead(F.lit(1)).over(w).isNull().alias("_last")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Cached once: both the rows and the per-chunk table below read it, so
+    # the input is scanned and windowed a single time.
     lasts = local.filter(F.col("_last")).select(
-        *keys, "_chunk",
+        *part, "_chunk",
         *[F.col(c).alias(f"_end_{c}") for c in previous],
         *[F.col(f"_lr_{c}").alias(f"_tot_{c}") for c in running])
-    wc = Window.partitionBy(*keys).orderBy("_chunk")
+    wc = Window.partitionBy(*part).orderBy("_chunk")
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     context = lasts.select(
-        *[F.col(k).alias(f"_ck_{k}") for k in keys], F.col("_chunk").alias("_ck_chunk"),
+        *part, "_chunk",
         *[F.lag(f"_end_{c}").over(wc).alias(f"_bp_{c}") for c in previous],
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in running])
-    cond = F.col("_chunk") == F.col("_ck_chunk")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_ck_{k}"))
-    joined = local.join(context, cond, "left")
+    joined = local.join(context, [*part, "_chunk"], "left")
     return joined.select(
         *points.columns,
         *[F.when(F.col("_first"), F.col(f"_bp_{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}")

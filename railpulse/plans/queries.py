@@ -266,7 +266,8 @@ def advisory_times(spark, tables_dir):
 
 
 def active_advisories(spark, tables_dir):
-    return adv.active_advisories(_listings(spark, tables_dir))
+    polls = tables.bsa_snapshots(spark, tables_dir)
+    return adv.active_advisories(_listings(spark, tables_dir), adv.latest_poll_time(polls))
 
 
 def advisory_episodes(spark, tables_dir):

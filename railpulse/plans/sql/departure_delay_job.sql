@@ -12,11 +12,11 @@ WITH s AS (
               THEN TRY_CAST(ingested_at AS TIMESTAMPTZ) END AS ingested_at,
          station_name, station_abbr, destination, destination_abbr,
          CASE WHEN est.minutes = 'Leaving' THEN 0
-              ELSE TRY_CAST(regexp_extract(est.minutes, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS INTEGER) END
+              ELSE TRY_CAST(regexp_extract(est.minutes, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) END
            AS minutes_to_departure,
-         TRY_CAST(regexp_extract(est.delay, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS INTEGER) AS delay_seconds,
+         TRY_CAST(regexp_extract(est.delay, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) AS delay_seconds,
          est.platform AS platform, est.direction AS direction, est.color AS line_color,
-         TRY_CAST(regexp_extract(est.length, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS INTEGER) AS train_cars,
+         TRY_CAST(regexp_extract(est.length, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) AS train_cars,
          CAST(estimate_pos AS INTEGER) AS estimate_pos
   FROM x
 ), t AS (

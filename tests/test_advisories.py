@@ -97,3 +97,13 @@ def test_history_merge_is_idempotent(spark, polls, tmp_path):
     assert second is polls
     versions = {r.advisory_id: r.versions for r in jobs.advisory_table(spark, root).collect()}
     assert versions == {"101": 2, "102": 1}
+
+
+def test_default_instant_is_latest_poll_even_without_notices(spark):
+    rows = [_poll("2024-03-05T00:00:01+00:00",
+                  [("101", "ALDR", "Works", "Mon Mar 04 2024 01:15 PM PST", "Tue Mar 05 2024 04:00 PM PST")]),
+            _poll("2024-03-06T00:00:01+00:00", [])]
+    polls = spark.createDataFrame(rows, BSA_SNAPSHOT)
+    listings = adv.flatten_advisories(polls)
+    assert adv.active_advisories(listings, adv.latest_poll_time(polls)).count() == 0
+    assert adv.active_advisories(listings).count() == 1

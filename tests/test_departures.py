@@ -112,3 +112,13 @@ def test_repeated_snapshot_repeats_rows(spark, tmp_path):
 def test_no_python_evaluation_in_plans(edge_trips):
     plan = edge_trips.select(F.col("delay_category"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_lenient_integers(spark):
+    from railpulse.functions.parsing import lenient_int, parse_minutes
+    values = [" 4 ", "10 ", "1.5", "-16", "+3", "1.", ".5", "abc", "", None, "Leaving", "leaving",
+              "99999999999"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [tuple(r) for r in df.select(lenient_int(F.col("v")), parse_minutes(F.col("v"))).collect()]
+    assert [g[0] for g in got] == [4, 10, 1, -16, 3, None, None, None, None, None, None, None, None]
+    assert got[values.index("Leaving")][1] == 0 and got[values.index("leaving")][1] is None
