@@ -70,26 +70,45 @@ def round_half_even(c: Column, digits: int = 1) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def _lookup(mapping: dict[str, str], c: Column) -> Column:
+def round_metric(c: Column, half_even: bool = False, digits: int = 1) -> Column:
+    """Round a reported metric: half-up (job summaries) or ties to even (dashboard)."""
+    return round_half_even(c, digits) if half_even else round_half_up(c, digits)
+
+
+def color_code(c: Column, mapping: dict[str, str]) -> Column:
+    """Literal lookup of a display colour; NULL when the value is not mapped."""
     return F.try_element_at(F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv]), c)
 
 
 def line_hex(c: Column) -> Column:
     """Display colour of a line; NULL for unknown lines and other casings."""
-    return _lookup(LINE_COLORS, c)
+    return color_code(c, LINE_COLORS)
 
 
 def category_hex(c: Column) -> Column:
     """Display colour of a delay category; NULL for anything else."""
-    return _lookup(CATEGORY_COLORS, c)
+    return color_code(c, CATEGORY_COLORS)
+
+
+def kpi_labels(pct: Column, worst: Column, line: Column) -> Column:
+    """The dashboard's captions as a struct: delayed share, worst delay and its line."""
+    return F.struct(
+        F.when(pct.isNotNull(), F.format_string("%.1f%% of all trains", pct)).alias("delayed_caption"),
+        F.concat(worst.cast("string"), F.lit(" sec")).alias("worst_caption"),
+        F.concat(line, F.lit(" line")).alias("worst_line_caption"))
+
+
+def _local(ts: Column, tz: str | None) -> Column:
+    return ts if tz is None else F.from_utc_timestamp(ts, tz)
 
 
-def ingestion_date(ts: Column) -> Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+def ingestion_date(ts: Column, tz: str | None = None) -> Column:
+    """Calendar date of a timestamp in UTC (or in zone ``tz``), whatever the session zone."""
+    local = _local(ts, tz)
+    return F.date_from_unix_date(F.floor(F.unix_micros(local) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def ingestion_hour(ts: Column) -> Column:
-    """UTC hour (0-23) of a timestamp, whatever the session time zone."""
-    micros_of_day = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+def ingestion_hour(ts: Column, tz: str | None = None) -> Column:
+    """Hour (0-23) of a timestamp in UTC (or in zone ``tz``), whatever the session zone."""
+    micros_of_day = F.pmod(F.unix_micros(_local(ts, tz)), F.lit(MICROS_PER_DAY))
     return F.floor(micros_of_day / F.lit(MICROS_PER_HOUR)).cast("int")

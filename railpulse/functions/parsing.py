@@ -94,3 +94,24 @@ def feed_local_time(date: Column, time: Column) -> Column:
 def unwrap_text(c: Column) -> Column:
     """The ``#cdata-section`` text of a wrapped field, edge white space removed."""
     return F.regexp_replace(c.getField("#cdata-section"), r"^\s+|\s+$", "")
+
+
+def parse_payload(c: Column, schema) -> Column:
+    """Decode a JSON body with an explicit schema (NULL fields where it does not fit)."""
+    return F.from_json(c, schema)
+
+
+def encode_payload(c: Column) -> Column:
+    """Encode a struct payload back to JSON text for staging."""
+    return F.to_json(c)
+
+
+def snapshot_name(ts: Column, feed: Column) -> Column:
+    """A struct of the ISO fetch time and the staged name ``<yyyy-MM-dd>/<feed>_<HHmmss>.json``.
+
+    Formats in the session time zone, which the package keeps at UTC.
+    """
+    return F.struct(
+        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'").alias("ingested_at"),
+        F.concat(F.date_format(ts, "yyyy-MM-dd"), F.lit("/"), feed, F.lit("_"),
+                 F.date_format(ts, "HHmmss"), F.lit(".json")).alias("path"))

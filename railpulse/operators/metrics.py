@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.classify import (
-    category_hex, count_delayed, line_hex, round_half_even, round_half_up,
+    category_hex, count_delayed, kpi_labels, line_hex, round_half_even, round_half_up,
 )
 from railpulse.operators.joins import broadcast_if_small
 from railpulse.operators.ranking import order_columns, top_k, top_k_per_group, with_position
@@ -88,18 +88,75 @@ def system_kpis(trips: DataFrame) -> DataFrame:
 
 
 def total_trains(trips: DataFrame) -> DataFrame:
-    return trips.agg(F.count(F.lit(1)).alias("total_trains"))
+    """Row count (observations); also the post-load check."""
+    return system_kpis(trips).select("total_trains")
+
+
+def delayed_trains(trips: DataFrame) -> DataFrame:
+    """Count of delayed rows."""
+    return system_kpis(trips).select("delayed_trains")
+
+
+def delayed_pct(trips: DataFrame) -> DataFrame:
+    """Delayed rows as a percentage of all rows, ties-to-even 1 dp; NULL for no rows."""
+    return system_kpis(trips).select("delayed_pct")
+
+
+def avg_delay(trips: DataFrame) -> DataFrame:
+    """Mean of all non-NULL delays, zeros included, ties-to-even 1 dp."""
+    return system_kpis(trips).select("avg_delay")
+
+
+def worst_delay(trips: DataFrame) -> DataFrame:
+    """Largest delay."""
+    return system_kpis(trips).select("worst_delay")
+
+
+def worst_delay_line(trips: DataFrame) -> DataFrame:
+    """Line of the single worst row (smallest line among ties, NULL counting smallest)."""
+    return system_kpis(trips).select("worst_delay_line")
 
 
 def kpi_captions(trips: DataFrame) -> DataFrame:
     """Captions under the delayed-share and worst-delay figures."""
     k = system_kpis(trips)
-    pct, worst, line = F.col("delayed_pct"), F.col("worst_delay"), F.col("worst_delay_line")
-    return k.select(
-        F.when(pct.isNotNull(), F.format_string("%.1f%% of all trains", pct)).alias("delayed_caption"),
-        F.concat(worst.cast("string"), F.lit(" sec")).alias("worst_caption"),
-        F.concat(line, F.lit(" line")).alias("worst_line_caption"),
-    )
+    return k.select(kpi_labels(F.col("delayed_pct"), F.col("worst_delay"),
+                               F.col("worst_delay_line")).alias("c")).select("c.*")
+
+
+# Display labels the dashboard shows for result columns.
+DISPLAY_LABELS = {
+    "station_name": "Station",
+    "destination": "Destination",
+    "line_color": "Line",
+    "minutes_to_departure": "Departs In (min)",
+    "delay_seconds": "Delay (sec)",
+    "delay_category": "Status",
+    "direction": "Direction",
+    "avg_delay": "Avg Delay (sec)",
+}
+
+
+def display_columns(df: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
+    """Relabel result columns for display (only columns present are renamed)."""
+    labels = DISPLAY_LABELS if labels is None else labels
+    return df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})
+
+
+def lines_by_avg_delay(summary: DataFrame, column: str = "avg_delay_sec") -> DataFrame:
+    """Order a per-line summary by its rounded mean, highest first, ties by line."""
+    return summary.orderBy(F.col(column).desc_nulls_last(), F.col("line_color").asc_nulls_last())
+
+
+def preview_trips(trips: DataFrame, n: int = 20) -> DataFrame:
+    """Any ``n`` rows of the columns the batch job prints as a sample."""
+    return trips.select("station_name", "destination", "line_color", "minutes_to_departure",
+                        "delay_seconds", "delay_minutes", "is_delayed", "delay_category").limit(n)
+
+
+def serving_trips(trips: DataFrame) -> DataFrame:
+    """The dashboard's serving projection: 12 of the 16 trips columns."""
+    return trips.select(*SERVING_COLUMNS)
 
 
 def line_stats(trips: DataFrame) -> DataFrame:

@@ -90,6 +90,16 @@ def field_value(token: Column) -> Column:
     return F.when(quoted, unquoted).when(~token.isin(*NULL_TOKENS), token)
 
 
+def normalize_nulls(df: DataFrame, tokens=NULL_TOKENS, columns: list[str] | None = None) -> DataFrame:
+    """Turn the NULL tokens (``'NULL'``, ``'null'``, ``''``) of string columns into NULL.
+
+    Other casings such as ``'Null'`` stay text.
+    """
+    targets = columns if columns is not None else [
+        f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(~F.col(c).isin(*tokens), F.col(c)) for c in targets})
+
+
 def data_lines(extract: DataFrame) -> DataFrame:
     """Extract lines without each file's header (line 1) and without empty lines."""
     return extract.filter((F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit("")))

@@ -59,6 +59,12 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("reject_reason", reject_reason(responses))
 
 
+def drop_empty_payloads(responses: DataFrame) -> DataFrame:
+    """Discard responses whose body is NULL, not a JSON object, or an object without keys."""
+    keys = F.size(F.map_keys(_get(body_variant(F.col("body")), "$", "map<string,variant>")))
+    return responses.filter(F.coalesce(keys > 0, F.lit(False)))
+
+
 def keep_response(responses: DataFrame) -> Column:
     """Responses worth staging: HTTP 200, a known feed, a parseable time, a non-empty object."""
     v = body_variant(F.col("body"))

@@ -41,6 +41,21 @@ def replace_table(spark: SparkSession, rows: DataFrame, table_path: str, staging
     return spark.read.schema(rows.schema).parquet(table_path)
 
 
+def replace_catalog_table(spark: SparkSession, rows: DataFrame, name: str, staging_path: str) -> DataFrame:
+    """Replace catalog table ``name`` (``database.table``) with ``rows``.
+
+    Creates the database if missing.  The rows are staged in full first and
+    the table is overwritten from the staged copy, so an input that fails to
+    read leaves the previous table intact.
+    """
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    write_parquet(rows, staging_path)
+    staged = spark.read.schema(rows.schema).parquet(staging_path)
+    staged.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
 def write_clustered(trips: DataFrame, path: str) -> None:
     """Write trips partitioned by date and sorted by line, station and time.
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from railpulse.schemas import CORRUPT_RECORD, SNAPSHOT
+from railpulse.functions.parsing import iso_utc_timestamp
+from railpulse.schemas import CORRUPT_RECORD, FEEDS, SNAPSHOT
+from railpulse.sources.responses import schema_paths
 
 
 def envelope_lines(envelopes: DataFrame) -> DataFrame:
@@ -53,3 +55,29 @@ def staged_files(spark: SparkSession, path: str) -> DataFrame:
     """Staged files with their sizes (file contents are not read)."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path) \
         .select("path", "length")
+
+
+def infer_staged_schema(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Infer the merged schema of all staged files and report ``(field_path, data_type)``.
+
+    Schema inference is a distributed pass over the files; only the merged
+    schema reaches the driver, to be listed as paths.
+    """
+    inferred = spark.read.option("multiLine", multiline).json(path).schema
+    return spark.createDataFrame(schema_paths(inferred), "field_path string, data_type string")
+
+
+def validate_snapshot_records(snapshots: DataFrame) -> DataFrame:
+    """Staged envelopes with ``reject_reason``: the first of ``malformed`` (the
+    document does not fit the snapshot schema), ``bad_timestamp``,
+    ``unknown_feed`` and ``missing_payload``; NULL when valid.
+
+    A document whose ``station`` or ``estimate`` arrives as an object instead
+    of an array lands in ``_corrupt_record`` and is rejected here rather than
+    silently yielding no rows.
+    """
+    reason = (F.when(F.col(CORRUPT_RECORD).isNotNull(), F.lit("malformed"))
+              .when(iso_utc_timestamp(F.col("ingested_at")).isNull(), F.lit("bad_timestamp"))
+              .when(F.coalesce(~F.col("feed_type").isin(*FEEDS), F.lit(True)), F.lit("unknown_feed"))
+              .when(F.col("payload").isNull() | F.col("payload.root").isNull(), F.lit("missing_payload")))
+    return snapshots.withColumn("reject_reason", reason)

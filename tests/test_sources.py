@@ -153,3 +153,41 @@ def test_field_type_report_counts_each_shape(spark, response_df):
     assert report[("root.station", "array<object>")] == 2
     assert report[("root.station", "object")] == 1
     assert report[("root", "object")] == 9
+
+
+def test_staged_snapshot_validation_and_schema(spark, tmp_path):
+    import json
+    from railpulse.sources.snapshots import infer_staged_schema, validate_snapshot_records
+    folder = tmp_path / "staged"
+    folder.mkdir()
+    # Snapshot documents made up for the test, one of them with an object
+    # where the station array belongs.
+    docs = [
+        {"ingested_at": "2024-03-05T00:00:00+00:00", "feed_type": "etd", "payload": {"root": {"station": []}}},
+        {"ingested_at": "yesterday", "feed_type": "etd", "payload": {"root": {"station": []}}},
+        {"ingested_at": "2024-03-05T00:00:00+00:00", "feed_type": "xyz", "payload": {"root": {}}},
+        {"ingested_at": "2024-03-05T00:00:00+00:00", "feed_type": "etd"},
+        {"ingested_at": "2024-03-05T00:00:00+00:00", "feed_type": "etd",
+         "payload": {"root": {"station": {"abbr": "A"}}}},
+    ]
+    (folder / "part.json").write_text("\n".join(json.dumps(d) for d in docs) + "\n")
+    snaps = read_snapshots(spark, str(folder))
+    reasons = [r.reject_reason for r in validate_snapshot_records(snaps).orderBy("ingested_at").collect()]
+    assert sorted(reasons, key=str) == sorted([None, "bad_timestamp", "unknown_feed", "missing_payload",
+                                               "malformed"], key=str)
+    paths = dict((r.field_path, r.data_type) for r in infer_staged_schema(spark, str(folder)).collect())
+    assert paths["payload.root"] == "object"
+
+
+def test_null_tokens_and_display_labels(spark):
+    from railpulse.operators.metrics import display_columns
+    df = spark.createDataFrame([("NULL", "null", "", "Null", 1)], "a string, b string, c string, d string, n int")
+    row = extract.normalize_nulls(df).first()
+    assert (row.a, row.b, row.c, row.d, row.n) == (None, None, None, "Null", 1)
+    labelled = display_columns(spark.createDataFrame([(1, 2)], "minutes_to_departure int, delay_seconds int"))
+    assert labelled.columns == ["Departs In (min)", "Delay (sec)"]
+
+
+def test_empty_payloads_dropped(spark, response_df):
+    kept = {r.response_id for r in responses.drop_empty_payloads(response_df).collect()}
+    assert 3 not in kept and 4 not in kept and 5 not in kept and 2 in kept
