@@ -132,13 +132,15 @@ def advisory_episodes(advisories: DataFrame, gap_minutes: int = 15) -> DataFrame
     sightings = (advisories.filter(F.col("advisory_id").isNotNull())
                  .select("advisory_id", "ingested_at").filter(F.col("ingested_at").isNotNull())
                  .distinct())
-    seq = sequence_context(sightings, ["advisory_id"], ["ingested_at"],
-                           day_chunk(F.col("ingested_at")), previous=["ingested_at"])
-    gap = F.unix_micros("ingested_at") - F.unix_micros("prev_ingested_at")
-    starts = seq.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1)
-                            .otherwise(0))
-    numbered = sequence_context(starts, ["advisory_id"], ["ingested_at"],
-                                day_chunk(F.col("ingested_at")), running=["_new"]) \
+    limit = F.lit(gap_minutes * 60_000_000)
+
+    def new_episode() -> Column:
+        gap = F.unix_micros("ingested_at") - F.unix_micros("prev_ingested_at")
+        return F.when(gap.isNull() | (gap > limit), 1).otherwise(0)
+
+    numbered = sequence_context(sightings, ["advisory_id"], ["ingested_at"],
+                                day_chunk(F.col("ingested_at")), previous=["ingested_at"],
+                                flags={"_new": new_episode}, running=["_new"]) \
         .withColumnRenamed("run__new", "_episode")
     episodes = numbered.groupBy("advisory_id", "_episode").agg(
         F.min("ingested_at").alias("episode_start"), F.max("ingested_at").alias("episode_end"),

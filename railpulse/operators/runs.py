@@ -33,12 +33,14 @@ def train_run_linking(trips: DataFrame, tolerance_minutes: int = 3) -> DataFrame
               .agg(F.count(F.lit(1)).alias("_n"), F.max("delay_seconds").alias("_max"),
                    F.max(F.col("is_delayed") == F.lit("Yes")).alias("_delayed")))
     departs_at = F.timestamp_micros(F.col("_departs"))
-    seq = sequence_context(points, ROUTE, ["_departs", "ingested_at"], day_chunk(departs_at),
-                           previous=["_departs"])
-    gap = F.col("_departs") - F.col("prev__departs")
-    flagged = seq.withColumn(
-        "_new", F.when(gap.isNull() | (gap > F.lit(tolerance_minutes * 60_000_000)), 1).otherwise(0))
-    numbered = sequence_context(flagged, ROUTE, ["_departs", "ingested_at"], day_chunk(departs_at),
+    tolerance = F.lit(tolerance_minutes * 60_000_000)
+
+    def new_run() -> F.Column:
+        gap = F.col("_departs") - F.col("prev__departs")
+        return F.when(gap.isNull() | (gap > tolerance), 1).otherwise(0)
+
+    numbered = sequence_context(points, ROUTE, ["_departs", "ingested_at"], day_chunk(departs_at),
+                                previous=["_departs"], flags={"_new": new_run},
                                 running=["_new"]).withColumnRenamed("run__new", "_run")
     runs = numbered.groupBy(*ROUTE, "_run").agg(
         F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"),
