@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.operators.joins import broadcast_if_small
+
 
 def day_chunk(ts: Column) -> Column:
     """The UTC day number of a timestamp, as a chunk key."""
@@ -84,7 +86,9 @@ def _chunked_pass(df: DataFrame, part: list[str], order: list[str],
         *part, "_chunk",
         *[F.lag(f"_end_{c}").over(wc).alias(f"_bp_{c}") for c in previous],
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in running])
-    joined = local.join(context, [*part, "_chunk"], "left")
+    # One row per key and chunk; broadcast when its measured size allows, so
+    # the rows are joined where they are instead of being shuffled again.
+    joined = local.join(broadcast_if_small(context), [*part, "_chunk"], "left")
     return joined.select(
         *df.columns,
         *[F.when(F.col("_first"), F.col(f"_bp_{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}")
