@@ -12,7 +12,7 @@ from railpulse.schemas import TRIP_COLUMNS
 from railpulse.sources import extract, responses
 from railpulse.sources.sinks import read_trips, replace_table
 from railpulse.sources.snapshots import land_snapshots, read_snapshots
-from tests.fixtures import EDGE_SNAPSHOTS, write_snapshot_files
+from tests.fixtures import write_snapshot_files
 
 HEADER = ",".join(TRIP_COLUMNS)
 GOOD = '2025-10-20T07:15:27.185100+00:00,"Birch, ""Old"" Town",BRCH,Harbor,HRBR,5,0,1,North,BLUE,9,0.0,No,On Time,2025-10-20,7'

@@ -96,3 +96,24 @@ def test_stream_advisory_latest_ignores_late_poll(spark, tmp_path):
     _run(streams.stream_advisory_latest(spark, stream, root, cp, "availableNow"))
     table = spark.read.parquet(version_path(root, latest_version(spark, root))).collect()
     assert [(r.advisory_id, r.description) for r in table] == [("7", "newer")]
+
+
+def test_validation_stream_restart_repeats_nothing(spark, tmp_path):
+    from railpulse.schemas import POLL_RESPONSE
+    src, ok, bad, cp = (str(tmp_path / n) for n in ("src", "ok", "bad", "cp"))
+    os.makedirs(src)
+    # Responses made up for the test: one valid, one truncated body.
+    first = spark.createDataFrame([(1, "2025-10-20T07:15:27Z", "etd", 200, '{"root": {}}'),
+                                   (2, "2025-10-20T07:15:27Z", "etd", 200, '{"root": ')], POLL_RESPONSE)
+    second = spark.createDataFrame([(3, "yesterday", "bsa", 200, '{"root": {}}')], POLL_RESPONSE)
+    _write_file(first, src, "a.parquet", 1)
+    _run(streams.stream_validate_responses(spark, streams.read_stream(spark, src, POLL_RESPONSE),
+                                           ok, bad, cp, "availableNow"))
+    _write_file(second, src, "b.parquet", 2)
+    _run(streams.stream_validate_responses(spark, streams.read_stream(spark, src, POLL_RESPONSE),
+                                           ok, bad, cp, "availableNow"))
+    _run(streams.stream_validate_responses(spark, streams.read_stream(spark, src, POLL_RESPONSE),
+                                           ok, bad, cp, "availableNow"))
+    assert sorted(r.response_id for r in spark.read.parquet(ok).collect()) == [1]
+    rejected = {r.response_id: r.reject_reason for r in spark.read.parquet(bad).collect()}
+    assert rejected == {2: "malformed", 3: "bad_timestamp"}
