@@ -12,16 +12,30 @@ import duckdb
 TABLES = ("etd_snapshots", "bsa_snapshots", "poll_responses", "extract_lines", "trip_log")
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result types and the Spark types they correspond to.
+SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+               "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp", "BOOLEAN": "boolean"}
+
+
+def _connect(tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
+    return con
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = _connect(tables_dir).sql(sql)
     return rel.columns, rel.fetchall()
 
 
+def duckdb_types(tables_dir: str, sql: str) -> list[str]:
+    """The reference result's column types, as Spark type names."""
+    return [SPARK_TYPES.get(str(t), str(t)) for t in _connect(tables_dir).sql(sql).types]
+
+
 def normalize(value):
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:

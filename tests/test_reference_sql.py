@@ -6,7 +6,7 @@ import pytest
 
 from railpulse.plans import queries
 from railpulse.plans.reference_sql import reference_sql
-from tests.compare import diff_rows, duckdb_rows
+from tests.compare import diff_rows, duckdb_rows, duckdb_types
 
 SQL = reference_sql()
 
@@ -16,5 +16,6 @@ def test_query_matches_reference_sql(spark, tables_mid, name):
     df = getattr(queries, name)(spark, tables_mid)
     columns, expected = duckdb_rows(tables_mid, SQL[name])
     assert df.columns == columns
+    assert [t for _, t in df.dtypes] == duckdb_types(tables_mid, SQL[name])
     problems = diff_rows([tuple(r) for r in df.collect()], expected)
     assert not problems, "\n".join(problems)
