@@ -12,6 +12,6 @@ WITH b AS (
 )
 , k AS (SELECT * FROM l WHERE advisory_id IS NOT NULL AND ingested_at <= (SELECT max(TRY_CAST(ingested_at AS TIMESTAMPTZ)) FROM bsa_snapshots))
 , v AS (SELECT *, row_number() OVER (PARTITION BY advisory_id ORDER BY ingested_at DESC NULLS LAST, description DESC NULLS LAST) AS rn FROM k)
-, p AS (SELECT *, CASE WHEN regexp_matches(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$') THEN CAST(try_strptime(regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 1) || ' ' || regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 2) || ' ' || regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 3) || ' ' || regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 4) || ':' || regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 5) || ' ' || upper(regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 6)), '%b %d %Y %I:%M %p') + CASE regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 7) WHEN 'PDT' THEN INTERVAL 7 HOUR ELSE INTERVAL 8 HOUR END AS TIMESTAMPTZ) END AS posted_at, CASE WHEN regexp_matches(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$') THEN CAST(try_strptime(regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 1) || ' ' || regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 2) || ' ' || regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 3) || ' ' || regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 4) || ':' || regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 5) || ' ' || upper(regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 6)), '%b %d %Y %I:%M %p') + CASE regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 7) WHEN 'PDT' THEN INTERVAL 7 HOUR ELSE INTERVAL 8 HOUR END AS TIMESTAMPTZ) END AS expires_at FROM v WHERE rn = 1)
+, p AS (SELECT *, CASE WHEN regexp_matches(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$') THEN ((try_strptime(regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 1) || ' ' || regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 2) || ' ' || regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 3) || ' ' || regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 4) || ':' || regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 5) || ' ' || upper(regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 6)), '%b %d %Y %I:%M %p') + CASE regexp_extract(posted, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 7) WHEN 'PDT' THEN INTERVAL 7 HOUR ELSE INTERVAL 8 HOUR END) AT TIME ZONE 'UTC') END AS posted_at, CASE WHEN regexp_matches(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$') THEN ((try_strptime(regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 1) || ' ' || regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 2) || ' ' || regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 3) || ' ' || regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 4) || ':' || regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 5) || ' ' || upper(regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 6)), '%b %d %Y %I:%M %p') + CASE regexp_extract(expires, '^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$', 7) WHEN 'PDT' THEN INTERVAL 7 HOUR ELSE INTERVAL 8 HOUR END) AT TIME ZONE 'UTC') END AS expires_at FROM v WHERE rn = 1)
 SELECT advisory_id, station, advisory_type, description, sms_text, posted_at, expires_at, ingested_at AS version_at
 FROM p WHERE posted_at <= (SELECT max(TRY_CAST(ingested_at AS TIMESTAMPTZ)) FROM bsa_snapshots) AND (expires_at IS NULL OR (SELECT max(TRY_CAST(ingested_at AS TIMESTAMPTZ)) FROM bsa_snapshots) < expires_at)

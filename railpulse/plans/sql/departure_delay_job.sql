@@ -27,8 +27,8 @@ WITH s AS (
          CASE WHEN delay_seconds IS NULL THEN 'Severe' WHEN delay_seconds = 0 THEN 'On Time'
               WHEN delay_seconds <= 120 THEN 'Minor' WHEN delay_seconds <= 300 THEN 'Moderate'
               ELSE 'Severe' END AS delay_category,
-         CAST(ingested_at AS DATE) AS ingestion_date,
-         CAST(hour(ingested_at) AS INTEGER) AS ingestion_hour,
+         CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingestion_date,
+         CAST(hour(ingested_at AT TIME ZONE 'UTC') AS INTEGER) AS ingestion_hour,
          estimate_pos
   FROM d
 )

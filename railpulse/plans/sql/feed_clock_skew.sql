@@ -6,8 +6,8 @@ WITH r AS (
   SELECT fetched_at,
          CASE WHEN regexp_matches(d, '^\d{2}/\d{2}/\d{4}$')
                AND regexp_matches(t, '^\d{2}:\d{2}:\d{2}\s+[AaPp][Mm]\s+(PDT|PST)$')
-              THEN CAST(try_strptime(d || ' ' || substr(t, 1, 8), '%m/%d/%Y %H:%M:%S')
-                        + CASE WHEN t LIKE '%PDT' THEN INTERVAL 7 HOUR ELSE INTERVAL 8 HOUR END AS TIMESTAMPTZ)
+              THEN ((try_strptime(d || ' ' || substr(t, 1, 8), '%m/%d/%Y %H:%M:%S')
+                        + CASE WHEN t LIKE '%PDT' THEN INTERVAL 7 HOUR ELSE INTERVAL 8 HOUR END) AT TIME ZONE 'UTC')
          END AS feed_at
   FROM r
 )

@@ -5,9 +5,9 @@ WITH r AS (
   FROM poll_responses
 )
 SELECT response_id,
-       strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS ingested_at,
-       feed_type, body AS payload, CAST(ts AS DATE) AS ingestion_date,
-       strftime(ts, '%Y-%m-%d') || '/' || feed_type || '_' || strftime(ts, '%H%M%S') || '.json' AS path
+       strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS ingested_at,
+       feed_type, body AS payload, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS ingestion_date,
+       strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d') || '/' || feed_type || '_' || strftime(ts AT TIME ZONE 'UTC', '%H%M%S') || '.json' AS path
 FROM r
 WHERE http_status = 200 AND feed_type IN ('etd', 'bsa') AND ts IS NOT NULL
   AND v IS NOT NULL AND json_type(v) = 'OBJECT' AND len(json_keys(v)) > 0
