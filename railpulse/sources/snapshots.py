@@ -19,11 +19,9 @@ from railpulse.sources.responses import schema_paths
 
 def envelope_lines(envelopes: DataFrame) -> DataFrame:
     """Envelopes as JSON text lines, with the payload embedded unchanged."""
-    head = F.to_json(F.struct("ingested_at", "feed_type"))
-    value = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"payload":'),
-                     F.col("payload"), F.lit("}"))
-    return envelopes.withColumn("_head", head).select(value.alias("value"), "ingestion_date",
-                                                      "feed_type")
+    head = F.regexp_replace(F.to_json(F.struct("ingested_at", "feed_type")), r"\}$", "")
+    value = F.concat(head, F.lit(',"payload":'), F.col("payload"), F.lit("}"))
+    return envelopes.select(value.alias("value"), "ingestion_date", "feed_type")
 
 
 def land_snapshots(envelopes: DataFrame, path: str) -> None:
