@@ -125,3 +125,14 @@ def test_run_linking_separates_trains_by_headway(spark):
         [sum(1 for o in obs if o["ts"] + o["minutes"] <= 20), sum(1 for o in obs if o["ts"] + o["minutes"] > 20)])
     per_line = runs.trains_per_line(runs.train_run_linking(trips(spark, obs))).first()
     assert per_line.trains == 2 and per_line.observations == len(obs)
+
+
+def test_forecast_accuracy_scores_observed_windows(spark):
+    means = [10, 20, 40]
+    df = trips(spark, [{"ts": 30 * i + 1, "delay": m} for i, m in enumerate(means)])
+    fc = forecast.delay_forecast(df, history=1)
+    row = forecast.forecast_accuracy(fc).first()
+    # With one window of history the forecast repeats the last mean: errors 10 and 20.
+    assert row.windows_scored == 2
+    assert row.forecast_mae == pytest.approx(15.0)
+    assert row.naive_mae == pytest.approx(20.0)

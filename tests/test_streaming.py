@@ -75,6 +75,10 @@ def test_windowed_stream_drops_only_late_rows(spark, tmp_path):
     _run(streams.stream_windowed_line_summary(spark, stream, sink, cp, "availableNow"))
     got = {r.window_start: r.total_trains for r in spark.read.parquet(sink).collect()}
     assert got == {day.replace(hour=10): 1}
+    # A restart on the same checkpoint re-emits nothing.
+    restarted = streams.read_stream(spark, src, TRIPS, max_files_per_trigger=1)
+    _run(streams.stream_windowed_line_summary(spark, restarted, sink, cp, "availableNow"))
+    assert spark.read.parquet(sink).count() == 1
     batch = {r.window_start: r.total_trains
              for r in metrics.windowed_line_summary(frames[0].unionByName(frames[3])).collect()}
     assert batch == {day.replace(hour=10): 2}
