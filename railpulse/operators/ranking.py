@@ -28,13 +28,16 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """Add a 1-based ``bigint`` position in ``order`` without a single-task window.
 
     Rows equal in every sort key get consecutive positions in an arbitrary
-    order among themselves.
+    order among themselves.  A unique row id ends the sort key, so the range
+    partitioner can split even a value shared by a large share of the rows
+    (many copies of one row) over several sorted partitions.
     """
-    sorted_rows = df.orderBy(*order).select(
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    sorted_rows = tagged.orderBy(*order, F.col("_tie")).select(
         "*",
         F.spark_partition_id().alias("_part"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).alias("_row"),
-    ).persist()
+    ).drop("_tie").persist()
     offsets = (sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .select("_part", (F.sum("_n").over(Window.orderBy("_part")
                                                    .rowsBetween(Window.unboundedPreceding, -1)))

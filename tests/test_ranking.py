@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
 
 from railpulse.operators.ranking import order_columns, top_k, with_position
 
@@ -19,6 +20,19 @@ def test_positions_are_consecutive_and_ordered(spark):
     assert [(r.d, r.s) for r in got] == expected
 
 
+def test_positions_split_a_heavily_repeated_row(spark):
+    rows = [(7, "hot")] * 3000 + [(i % 50, f"s{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "d int, s string").repartition(8)
+    order = order_columns(["d"], ["s"])
+    placed = with_position(df, order).withColumn("_p", F.spark_partition_id())
+    hot_parts = placed.filter(F.col("s") == "hot").select("_p").distinct().count()
+    assert hot_parts > 1
+    got = placed.orderBy("position").collect()
+    assert [r.position for r in got] == list(range(1, len(rows) + 1))
+    expected = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert [(r.d, r.s) for r in got] == expected
+
+
 def test_top_k_keeps_ties_deterministic(spark):
     df = spark.createDataFrame([(5, "b"), (5, "a"), (3, "c"), (None, "d")], "d int, s string")
     got = top_k(df, order_columns(["d"], ["s"]), 3).orderBy("position").collect()
