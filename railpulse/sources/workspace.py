@@ -19,14 +19,21 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up if it is unset."""
+    """The shared checkpoint folder of the session, set up if it is unset.
+
+    ``spark.checkpoint.dir`` cannot be changed once the session runs, so an
+    unset folder is registered through ``SparkContext.setCheckpointDir``
+    (which also serves ``DataFrame.checkpoint``) and read back from there.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
         return root
-    root = tempfile.mkdtemp(prefix="railpulse-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="railpulse-"))
+    return context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
