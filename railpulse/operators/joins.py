@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.operators.caching import keep
+
 # Largest number of rows a derived side may have to be broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -17,7 +18,7 @@ def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     assumed, and it is computed once whichever join the planner then uses.
     Above the limit the caller's join falls back to a shuffle join.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = keep(small)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small

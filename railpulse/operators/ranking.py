@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.operators.caching import keep
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -33,11 +35,11 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     (many copies of one row) over several sorted partitions.
     """
     tagged = df.withColumn("_tie", F.monotonically_increasing_id())
-    sorted_rows = tagged.orderBy(*order, F.col("_tie")).select(
+    sorted_rows = keep(tagged.orderBy(*order, F.col("_tie")).select(
         "*",
         F.spark_partition_id().alias("_part"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).alias("_row"),
-    ).drop("_tie").persist()
+    ).drop("_tie"))
     offsets = (sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .select("_part", (F.sum("_n").over(Window.orderBy("_part")
                                                    .rowsBetween(Window.unboundedPreceding, -1)))

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.operators.caching import keep
 from railpulse.operators.joins import broadcast_if_small
 
 
@@ -68,12 +68,12 @@ def _chunked_pass(df: DataFrame, part: list[str], order: list[str],
                   previous: list[str] = (), running: list[str] = ()) -> DataFrame:
     w = Window.partitionBy(*part, "_chunk").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    local = df.select(
+    local = keep(df.select(
         "*",
         *[F.lag(c).over(w).alias(f"_lp_{c}") for c in previous],
         *[F.sum(c).over(upto).alias(f"_lr_{c}") for c in running],
         F.lag(F.lit(1)).over(w).isNull().alias("_first"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last")).persist(StorageLevel.MEMORY_AND_DISK)
+        F.lead(F.lit(1)).over(w).isNull().alias("_last")))
     # Cached once: both the rows and the per-chunk table below read it, so
     # the input is scanned and windowed a single time.
     lasts = local.filter(F.col("_last")).select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from railpulse.functions.classify import ingestion_date
 from railpulse.operators import metrics
 from railpulse.operators.advisories import ADVISORY_COLUMNS
+from railpulse.operators.caching import releasing
 from railpulse.operators.departures import departures_to_trips, select_feed
 from railpulse.operators.models import (
     FACT_KEY, MERGE_COLUMNS, dim_stations, int_trip_delays, merge_by_key, stg_trips,
@@ -41,6 +42,7 @@ class DepartureJobResult:
     extract_path: str
 
 
+@releasing
 def departure_delay_job(spark: SparkSession, snapshots: DataFrame, out_dir: str) -> DepartureJobResult:
     """Flatten departure polls into classified trips, write them by date, report per line.
 
@@ -69,6 +71,7 @@ class WarehouseLoadResult:
     top_delayed: DataFrame
 
 
+@releasing
 def warehouse_load_job(spark: SparkSession, extract: DataFrame, table_path: str,
                        out_dir: str) -> WarehouseLoadResult:
     """Load extract lines into the trips table, quarantining the lines it refuses.
@@ -116,6 +119,7 @@ class LayeredModels:
     paths: dict
 
 
+@releasing
 def layered_models_build(spark: SparkSession, snapshots: DataFrame, out_dir: str) -> LayeredModels:
     """Build staging, intermediate, station-dimension and fact tables from departure polls.
 
@@ -138,6 +142,7 @@ def layered_models_build(spark: SparkSession, snapshots: DataFrame, out_dir: str
     return LayeredModels(fact, paths)
 
 
+@releasing
 def merge_into_fact(spark: SparkSession, batch: DataFrame, table_path: str, staging_path: str) -> None:
     """Upsert one batch of fact rows into the date-partitioned fact table by key.
 
@@ -173,6 +178,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+@releasing
 def merge_advisory_batch(spark: SparkSession, listings: DataFrame, table_root: str) -> int:
     """Merge one batch of advisory listings into the versioned advisory table.
 
@@ -230,6 +236,7 @@ DASHBOARD_DATASETS = {
 }
 
 
+@releasing
 def dashboard_refresh(spark: SparkSession, trips: DataFrame, out_dir: str) -> DashboardRefresh:
     """Recompute every dashboard dataset from one cached serving projection.
 
@@ -251,6 +258,7 @@ def dashboard_refresh(spark: SparkSession, trips: DataFrame, out_dir: str) -> Da
     return DashboardRefresh(manifest, datasets)
 
 
+@releasing
 def export_trips_csv(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
     """Export trips as gzip-compressed CSV parts with a header; returns the extract read back."""
     use_utc(spark)
