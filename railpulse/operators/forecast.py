@@ -46,8 +46,10 @@ def delay_forecast(trips: DataFrame, duration_minutes: int = 30, history: int =
     a weighted mean of the line's last ``history`` observed window means
     (this one included), each weighted by its row count times
     ``decay ** age`` where age counts windows back from this one.
-    ``actual_avg_delay`` is the next window's observed mean, NULL when that
-    window has no rows yet, so forecasts can be scored on held-out windows.
+    ``last_avg_delay`` is the mean of the window the forecast is made from
+    (the naive forecast), and ``actual_avg_delay`` is the next window's
+    observed mean, NULL when that window has no rows yet, so forecasts can be
+    scored on held-out windows.
     """
     step = duration_minutes * 60_000_000
     rows = trips.filter(F.col("line_color").isNotNull() & F.col("delay_seconds").isNotNull())
@@ -66,27 +68,27 @@ def delay_forecast(trips: DataFrame, duration_minutes: int = 30, history: int =
         "line_color", "_slot",
         (num / den).alias("forecast_avg_delay"),
         F.size(hist).alias("windows_used"),
+        (F.col("_sum") / F.col("_n")).alias("last_avg_delay"),
         F.when(nxt.getField("_slot") == target,
                nxt.getField("_sum") / nxt.getField("_n")).alias("actual_avg_delay"))
     start = F.timestamp_micros((F.col("_slot") + F.lit(1)) * F.lit(step))
     return out.select(
         "line_color", start.alias("window_start"),
         F.timestamp_micros((F.col("_slot") + F.lit(2)) * F.lit(step)).alias("window_end"),
-        "forecast_avg_delay", "actual_avg_delay", "windows_used")
+        "forecast_avg_delay", "last_avg_delay", "actual_avg_delay", "windows_used")
 
 
 def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
     """Held-out accuracy of ``delay_forecast`` per line.
 
     Scores every forecast whose target window was observed: mean absolute
-    error of the forecast, and of the naive forecast that repeats the
-    previous window's mean, so the weighting can be judged against it.
+    error of the forecast, and of the naive forecast that repeats the mean of
+    the window it is made from, over the same windows, so the weighting can
+    be judged against it.  A plain aggregation per line: no window needed.
     """
-    w = Window.partitionBy("line_color").orderBy("window_start")
-    naive = F.lag("actual_avg_delay").over(w)
-    scored = forecasts.withColumn("_naive", naive).filter(F.col("actual_avg_delay").isNotNull())
+    scored = forecasts.filter(F.col("actual_avg_delay").isNotNull())
     err = F.abs(F.col("forecast_avg_delay") - F.col("actual_avg_delay"))
-    naive_err = F.abs(F.col("_naive") - F.col("actual_avg_delay"))
+    naive_err = F.abs(F.col("last_avg_delay") - F.col("actual_avg_delay"))
     return scored.groupBy("line_color").agg(
         F.count(F.lit(1)).alias("windows_scored"),
         F.avg(err).alias("forecast_mae"),

@@ -245,7 +245,7 @@ def trains_per_line(spark, tables_dir):
 
 
 def forecast_accuracy(spark, tables_dir):
-    """Held-out error of the delay forecast against a naive previous-window forecast."""
+    """Held-out error of the delay forecast against a naive forecast that repeats the latest window mean."""
     return forecast.forecast_accuracy(forecast.delay_forecast(_trips(spark, tables_dir)))
 
 

@@ -136,10 +136,27 @@ def test_forecast_accuracy_scores_observed_windows(spark):
     df = trips(spark, [{"ts": 30 * i + 1, "delay": m} for i, m in enumerate(means)])
     fc = forecast.delay_forecast(df, history=1)
     row = forecast.forecast_accuracy(fc).first()
-    # With one window of history the forecast repeats the last mean: errors 10 and 20.
+    # With one window of history the forecast repeats the last mean, which is
+    # the naive forecast too: errors 10 and 20 for both.
     assert row.windows_scored == 2
     assert row.forecast_mae == pytest.approx(15.0)
-    assert row.naive_mae == pytest.approx(20.0)
+    assert row.naive_mae == pytest.approx(15.0)
+
+
+def test_forecast_accuracy_scores_both_forecasts_on_the_same_windows(spark):
+    # Windows 0, 1, 3 and 4 observed; window 2 has no rows.
+    slots, means = [0, 1, 3, 4], [10, 20, 40, 60]
+    df = trips(spark, [{"ts": 30 * s + 1, "delay": m} for s, m in zip(slots, means)])
+    fc = forecast.delay_forecast(df, history=2, decay=0.5)
+    by_start = {r.window_start: r for r in fc.collect()}
+    after_gap = by_start[BASE + dt.timedelta(minutes=120)]
+    assert after_gap.last_avg_delay == pytest.approx(40)
+    assert after_gap.forecast_avg_delay == pytest.approx((40 + 0.25 * 20) / 1.25)
+    row = forecast.forecast_accuracy(fc).first()
+    # Scored: window 0 -> 1 and window 3 -> 4 (window 1 -> 2 has no actual).
+    assert row.windows_scored == 2
+    assert row.forecast_mae == pytest.approx((10 + (60 - 36)) / 2)
+    assert row.naive_mae == pytest.approx((10 + 20) / 2)
 
 
 def _brute_force_runs(rows, tolerance_us):
