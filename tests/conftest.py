@@ -45,6 +45,12 @@ def tables_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tables_odd() -> str:
+    """A small table set with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def workdir() -> str:
     return tempfile.mkdtemp(prefix="railpulse-run-")

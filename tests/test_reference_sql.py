@@ -19,3 +19,12 @@ def test_query_matches_reference_sql(spark, tables_mid, name):
     assert [t for _, t in df.dtypes] == duckdb_types(tables_mid, SQL[name])
     problems = diff_rows([tuple(r) for r in df.collect()], expected)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_reference_sql_on_odd_rows(spark, tables_odd, name):
+    df = getattr(queries, name)(spark, tables_odd)
+    columns, expected = duckdb_rows(tables_odd, SQL[name])
+    assert df.columns == columns
+    problems = diff_rows([tuple(r) for r in df.collect()], expected)
+    assert not problems, "\n".join(problems)
