@@ -7,11 +7,12 @@ import os
 import pytest
 
 from railpulse.operators.departures import departures_to_trips
-from railpulse.plans import jobs
+from railpulse.plans import jobs, queries
 from railpulse.schemas import TRIP_COLUMNS
-from railpulse.sources import extract, responses
+from railpulse.sources import extract, responses, tables
 from railpulse.sources.sinks import read_trips, replace_table
 from railpulse.sources.snapshots import land_snapshots, read_snapshots
+from tests.conftest import data_root
 from tests.fixtures import write_snapshot_files
 
 HEADER = ",".join(TRIP_COLUMNS)
@@ -191,3 +192,14 @@ def test_null_tokens_and_display_labels(spark):
 def test_empty_payloads_dropped(spark, response_df):
     kept = {r.response_id for r in responses.drop_empty_payloads(response_df).collect()}
     assert 3 not in kept and 4 not in kept and 5 not in kept and 2 in kept
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_exported_extract_reads_back_as_the_whole_trip_log(spark, table_set):
+    folder = os.path.join(data_root(), table_set)
+    trip_log = tables.trip_log(spark, folder)
+    back = queries.export_trips_csv(spark, folder)
+    assert back.columns == trip_log.columns
+    assert back.count() == trip_log.count()
+    assert back.exceptAll(trip_log).count() == 0
+    assert trip_log.exceptAll(back).count() == 0
