@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from railpulse.operators import models
 from railpulse.operators.departures import departures_to_trips
-from railpulse.plans import jobs
+from railpulse.plans import jobs, queries
 from railpulse.sources.snapshots import read_snapshots
+from railpulse.sources import tables
+from tests.conftest import data_root
 from tests.fixtures import EDGE_SNAPSHOTS, write_snapshot_files
 
 
@@ -48,3 +54,19 @@ def test_layered_build_writes_every_layer(spark, tmp_path):
     assert built.fact.count() == 10
     assert spark.read.parquet(built.paths["dim_stations"]).count() == 2
     assert spark.read.parquet(built.paths["quarantine"]).count() == 1
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_batch_merges_keep_one_input_row_per_key_over_whole_tables(spark, table_set):
+    folder = os.path.join(data_root(), table_set)
+    merged = queries.merge_fact_delays(spark, folder).cache()
+    rows = departures_to_trips(tables.etd_snapshots(spark, folder),
+                               keep_position=True).select(*models.MERGE_COLUMNS)
+    keys = merged.select(*models.FACT_KEY)
+    # One row per key, over exactly the keys of all departure rows.
+    assert merged.count() == keys.distinct().count()
+    assert keys.subtract(rows.select(*models.FACT_KEY)).count() == 0
+    assert rows.select(*models.FACT_KEY).subtract(keys).count() == 0
+    # Every survivor is one whole input row, never a mix of copies.
+    assert merged.subtract(rows).count() == 0
+    merged.unpersist()
