@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.functions.classify import ingestion_date
 from railpulse.operators import advisories as adv
 from railpulse.operators import forecast, metrics, models, quality, runs, windows
 from railpulse.operators.departures import departures_to_trips, flatten_departures as flatten
@@ -25,7 +26,7 @@ from railpulse.session import use_utc
 from railpulse.sources import extract as extract_src
 from railpulse.sources import responses as resp
 from railpulse.sources import tables
-from railpulse.sources.sinks import latest_version, read_trips, version_path
+from railpulse.sources.sinks import latest_version, read_trips, version_path, write_parquet
 from railpulse.sources.sinks import write_clustered as write_clustered_table
 from railpulse.sources.workspace import new_run_dir
 from railpulse.streaming import jobs as streams
@@ -402,32 +403,46 @@ def write_clustered(spark, tables_dir):
     return read_trips(spark, path)
 
 
-def _ingestion_batches(snapshots: DataFrame, batches: int = 4) -> list:
-    """Split polls into ``batches`` contiguous UTC-date ranges (date NULL goes last)."""
-    day = F.to_date(F.substring("ingested_at", 1, 10))
-    bounds = snapshots.agg(F.min(day), F.max(day)).first()
+def _poll_day() -> Column:
+    """UTC date of a poll, from its ``ingested_at`` text."""
+    return F.to_date(F.substring("ingested_at", 1, 10))
+
+
+def _ingestion_batches(rows: DataFrame, day: Column, batches: int = 4) -> list:
+    """Split rows into ``batches`` contiguous ranges of ``day`` (date NULL goes last)."""
+    bounds = rows.agg(F.min(day), F.max(day)).first()
     if bounds[0] is None:
-        return [snapshots]
+        return [rows]
     lo, hi = bounds
     span = (hi - lo).days + 1
     step = max(1, -(-span // batches))
     out = []
     for i in range(0, span, step):
         first, after = F.date_add(F.lit(lo), i), F.date_add(F.lit(lo), i + step)
-        out.append(snapshots.filter((day >= first) & (day < after)))
-    out.append(snapshots.filter(day.isNull()))
+        out.append(rows.filter((day >= first) & (day < after)))
+    out.append(rows.filter(day.isNull()))
     return out
 
 
 def merge_fact_delays(spark, tables_dir):
-    """Upserts departure rows batch by batch (one batch replayed) into the fact by key."""
-    snapshots = _etd(spark, tables_dir)
+    """Upserts departure rows batch by batch (one batch replayed) into the fact by key.
+
+    The polls are flattened once into a landing table partitioned by UTC
+    date; each batch then reads only its own dates from it (partition
+    pruning), the way daily deliveries arrive, instead of rescanning and
+    reparsing the raw polls for every batch.
+    """
     run = new_run_dir(spark, "merge_fact_delays")
     table = os.path.join(run, "fact")
-    batches = _ingestion_batches(snapshots)
+    landing = os.path.join(run, "landing")
+    rows = departures_to_trips(_etd(spark, tables_dir), keep_position=True) \
+        .select(*models.MERGE_COLUMNS).withColumn("ingestion_date", ingestion_date(F.col("ingested_at")))
+    write_parquet(rows, landing, ["ingestion_date"])
+    landed = spark.read.schema(rows.schema).parquet(landing)
+    batches = _ingestion_batches(landed, F.col("ingestion_date"))
     for i, batch in enumerate(batches + batches[:1]):
-        rows = departures_to_trips(batch, keep_position=True).select(*models.MERGE_COLUMNS)
-        jobs.merge_into_fact(spark, rows, table, os.path.join(run, f"staging-{i}"))
+        jobs.merge_into_fact(spark, batch.select(*models.MERGE_COLUMNS), table,
+                             os.path.join(run, f"staging-{i}"))
     return spark.read.parquet(table).select(*models.MERGE_COLUMNS)
 
 
@@ -436,7 +451,7 @@ def advisory_history_merge(spark, tables_dir):
     use_utc(spark)
     snapshots = tables.bsa_snapshots(spark, tables_dir)
     root = os.path.join(new_run_dir(spark, "advisory_history_merge"), "advisories")
-    batches = _ingestion_batches(snapshots)
+    batches = _ingestion_batches(snapshots, _poll_day())
     for batch in batches + batches[:1]:
         jobs.merge_advisory_batch(spark, adv.flatten_advisories(batch), root)
     return jobs.advisory_table(spark, root)
