@@ -3,8 +3,10 @@
 Jobs that write tables or keep streaming state need a folder every executor
 can reach.  The cluster names it in ``spark.checkpoint.dir``; each job run
 takes a fresh sub-folder there, so runs never overwrite each other.  Only
-when the setting is unset (a local session, as in tests) is a private
-temporary folder created and registered as the session's checkpoint folder.
+when the setting is unset in a local session (as in tests) is a private
+temporary folder created and registered as the session's checkpoint folder;
+a cluster session without the setting is an error, since a machine-local
+folder is not visible to other executors and is lost with its machine.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current:
         return current
+    if not context.master.startswith("local"):
+        raise ValueError(
+            f"{CHECKPOINT_DIR_KEY} is unset; set it to a folder shared by all executors")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="railpulse-"))
     return context.getCheckpointDir()
 
