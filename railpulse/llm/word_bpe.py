@@ -34,7 +34,7 @@ SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 LATIN = regex.compile("[!-~\u00c0-\u024f]+")
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Longer words are not kept, and a full cache starts anew, which bounds a worker's memory.
-CACHED_CHARS, CACHED_WORDS = 64, 400_000
+CACHED_CHARS, CACHED_WORDS = 64, 800_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
