@@ -24,7 +24,7 @@ ZONE_OFFSETS = {"PDT": "-07:00", "PST": "-08:00"}
 # Advisory times such as 'Mon Oct 27 2025 09:42 PM PDT': weekday, month,
 # day, year, 12-hour clock, AM/PM and zone.
 ADVISORY_TIME_PATTERN = (
-    r"^\s*[A-Za-z]{3}\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2})\s+([AaPp][Mm])\s+(PDT|PST)\s*$"
+    r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{4}) (\d{2}):(\d{2}) ([AP]M) (PDT|PST)$"
 )
 
 # The feed clock: date 'MM/dd/yyyy', time 'HH:mm:ss AM|PM ZZZ' with a
@@ -62,7 +62,9 @@ def iso_utc_timestamp(c: Column) -> Column:
 
     Returns NULL for anything that is not an ISO-8601 date-time.
     """
-    with_zone = F.when(c.rlike(ISO_OFFSET_PATTERN), c).otherwise(F.concat(c, F.lit("Z")))
+    # Spark parses an offset only after seconds
+    timed = F.regexp_replace(c, r"^(.{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
+    with_zone = F.when(c.rlike(ISO_OFFSET_PATTERN), timed).otherwise(F.concat(timed, F.lit("Z")))
     return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(with_zone))
 
 

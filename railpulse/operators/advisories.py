@@ -15,7 +15,7 @@ from railpulse.functions.classify import count_delayed, ingestion_date
 from railpulse.functions.parsing import (
     advisory_local_time, feed_local_time, iso_utc_timestamp, unwrap_text,
 )
-from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.joins import measured
 from railpulse.operators.sequences import day_chunk, sequence_context
 
 ADVISORY_COLUMNS = ["advisory_id", "station", "advisory_type", "description", "sms_text",
@@ -64,6 +64,8 @@ def latest_versions(advisories: DataFrame) -> DataFrame:
     therefore never gathers all its listings on one task.
     """
     listed = advisories.filter(F.col("advisory_id").isNotNull())
+    # the feed's clock differs in every poll, so it is no part of a version
+    listed = listed.drop("feed_date", "feed_time")
     fields = [c for c in listed.columns if c not in ("advisory_id", "ingested_at")]
     versions = listed.groupBy("advisory_id", *fields).agg(F.max("ingested_at").alias("ingested_at"))
     order = F.struct(F.col("ingested_at"), F.col("description"))
@@ -175,7 +177,7 @@ def advisory_station_delays(advisories: DataFrame, trips: DataFrame) -> DataFram
     spans = notices.filter(F.col("_to") >= F.col("_from")).select(
         "advisory_id", "station", "_from", "_to", "_closed",
         F.explode(F.sequence(ingestion_date(F.col("_from")), ingestion_date(F.col("_to")))).alias("_date"))
-    spans = broadcast_if_small(spans)
+    spans = measured(spans)
     t = trips.select("station_abbr", "ingestion_date", "ingested_at", "is_delayed", "delay_seconds")
     inside = (F.col("ingested_at") >= F.col("_from")) & F.when(
         F.col("_closed"), F.col("ingested_at") <= F.col("_to")).otherwise(F.col("ingested_at") < F.col("_to"))

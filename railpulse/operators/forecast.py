@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.joins import measured
 
 DEFAULT_CUTOFF = "2025-11-10T00:00:00Z"
 
@@ -25,7 +25,7 @@ def fitted_delay_baseline(trips: DataFrame, cutoff: str = DEFAULT_CUTOFF,
     fitted = rows.filter(F.col("ingested_at") < at).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("train_rows"), F.avg("delay_seconds").alias("train_mean"),
         F.stddev_samp("delay_seconds").alias("train_sd"))
-    fitted = broadcast_if_small(fitted)
+    fitted = measured(fitted)
     scoring = rows.filter(F.col("ingested_at") >= at).join(fitted, keys)
     sd = F.col("train_sd")
     far = (sd.isNotNull() & (sd != 0)

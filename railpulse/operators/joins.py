@@ -1,24 +1,18 @@
-"""Joins against small derived tables, broadcast only behind a size check."""
+"""Joins against derived tables that may be small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railpulse.operators.caching import keep
 
-# Largest number of rows a derived side may have to be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
 
+def measured(side: DataFrame) -> DataFrame:
+    """Cache ``side`` in full, so that the planner knows its size in bytes.
 
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast when it has at most ``max_rows`` rows.
-
-    The side is persisted and counted first, so its size is measured, not
-    assumed, and it is computed once whichever join the planner then uses.
-    Above the limit the caller's join falls back to a shuffle join.
+    Spark then broadcasts it below ``spark.sql.autoBroadcastJoinThreshold`` and
+    shuffles above; the side is computed once either way.
     """
-    small = keep(small)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    side = keep(side)
+    side.count()
+    return side

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from railpulse.functions.classify import (
     category_hex, count_delayed, kpi_labels, line_hex, round_half_even, round_half_up,
 )
-from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.joins import measured
 from railpulse.operators.ranking import order_columns, top_k, top_k_per_group, with_position
 from railpulse.schemas import SERVING_COLUMNS
 
@@ -131,7 +131,7 @@ DISPLAY_LABELS = {
     "line_color": "Line",
     "minutes_to_departure": "Departs In (min)",
     "delay_seconds": "Delay (sec)",
-    "delay_category": "Status",
+    "delay_category": "Category",
     "direction": "Direction",
     "avg_delay": "Avg Delay (sec)",
 }
@@ -297,7 +297,7 @@ def repeated_trip_rows(trips: DataFrame) -> DataFrame:
     unique = per_hash.groupBy("ingestion_date").agg(
         F.sum("_n").alias("rows"), F.count_if(F.col("_n") == 1).alias("_single"))
     repeated = per_hash.filter(F.col("_n") > 1).select("ingestion_date", "_h")
-    candidates = hashed.join(broadcast_if_small(repeated), ["ingestion_date", "_h"], "left_semi")
+    candidates = hashed.join(measured(repeated), ["ingestion_date", "_h"], "left_semi")
     exact = (candidates.groupBy(*trips.columns).agg(F.lit(1).alias("_one"))
              .groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("_multi")))
     joined = unique.join(exact, unique["ingestion_date"].eqNullSafe(exact["ingestion_date"]), "left")
@@ -395,11 +395,12 @@ def approx_distinct_stations_per_day(trips: DataFrame, lg_config_k: int = 14) ->
     HyperLogLog sketches are built per partition and merged, so each date
     carries a fixed-size state through the shuffle whatever its row count.
     Small counts stay exact (the sketch keeps a list of hashes until it
-    fills).  A connection is encoded unambiguously as length-prefixed codes.
+    fills).  A connection is encoded unambiguously as length-prefixed codes;
+    station codes get a prefix because sketches pass over empty text.
     """
     s, d = F.col("station_abbr"), F.col("destination_abbr")
     pair = F.when(s.isNotNull() & d.isNotNull(),
                   F.concat(F.length(s).cast("string"), F.lit(":"), s, d))
     return trips.groupBy("ingestion_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(s, lg_config_k)).alias("stations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), s), lg_config_k)).alias("stations"),
         F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_config_k)).alias("connections"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.parsing import iso_utc_timestamp
 from railpulse.operators.departures import enrich_delays, flatten_departures
-from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.joins import measured
 from railpulse.schemas import FEEDS, TRIP_COLUMNS
 
 FACT_KEY = ["ingested_at", "station_abbr", "destination_abbr", "estimate_pos"]
@@ -76,7 +76,7 @@ def dim_stations(rows: DataFrame) -> DataFrame:
 
 def with_current_station_name(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Replace ``station_name`` with the dimension's current name for the row's code."""
-    names = broadcast_if_small(stations.select("station_abbr", F.col("station_name").alias("_name")))
+    names = measured(stations.select("station_abbr", F.col("station_name").alias("_name")))
     columns = [F.col("_name").alias("station_name") if c == "station_name" else F.col(c)
                for c in rows.columns]
     return rows.join(names, "station_abbr", "left").select(*columns)

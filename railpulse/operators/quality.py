@@ -10,7 +10,7 @@ from railpulse.functions.parsing import (
     feed_local_time, is_parseable_number, iso_utc_timestamp,
 )
 from railpulse.operators.departures import raw_estimates
-from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.joins import measured
 from railpulse.operators.sequences import day_chunk, sequence_context
 
 
@@ -35,7 +35,7 @@ def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
     columns = snapshots.columns
     hashed = snapshots.withColumn("_h", F.xxhash64(*columns))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    candidates = hashed.join(broadcast_if_small(repeated.select("_h")), "_h", "left_semi")
+    candidates = hashed.join(measured(repeated.select("_h")), "_h", "left_semi")
     groups = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).filter(
         F.col("copies") > 1)
     first = F.try_element_at(F.col("payload.root.station"), F.lit(1))

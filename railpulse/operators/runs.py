@@ -47,7 +47,7 @@ def train_run_linking(trips: DataFrame, tolerance_minutes: int = 3) -> DataFrame
         F.max_by("_departs", "ingested_at").alias("_last_estimate"),
         F.sum("_n").alias("observations"), F.size(F.collect_set("ingested_at")).cast("bigint").alias("polls"),
         F.max("_max").alias("max_delay"), F.max("_delayed").alias("was_delayed"))
-    run_id = F.xxhash64(*[F.col(c) for c in ROUTE], F.col("first_seen"))
+    run_id = F.xxhash64(*[F.coalesce(F.col(c), F.lit("")) for c in ROUTE], *[F.col(c).isNull() for c in ROUTE], F.col("_run"))
     return runs.select(
         run_id.alias("run_id"), *ROUTE, "first_seen", "last_seen",
         F.timestamp_micros("_last_estimate").alias("departs_at"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.operators.caching import keep
-from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.joins import measured
 
 
 def day_chunk(ts: Column) -> Column:
@@ -88,7 +88,7 @@ def _chunked_pass(df: DataFrame, part: list[str], order: list[str],
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in running])
     # One row per key and chunk; broadcast when its measured size allows, so
     # the rows are joined where they are instead of being shuffled again.
-    joined = local.join(broadcast_if_small(context), [*part, "_chunk"], "left")
+    joined = local.join(measured(context), [*part, "_chunk"], "left")
     return joined.select(
         *df.columns,
         *[F.when(F.col("_first"), F.col(f"_bp_{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}")

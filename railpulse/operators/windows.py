@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.classify import MICROS_PER_HOUR, count_delayed, round_half_up
-from railpulse.operators.joins import broadcast_if_small
+from railpulse.operators.joins import measured
 from railpulse.operators.sequences import day_chunk, sequence_context
 
 
@@ -28,7 +28,7 @@ def delay_anomalies(trips: DataFrame, by: tuple[str, ...] = ("line_color",),
     keys = [f"_key{i}" for i in range(len(by))]
     stats = trips.groupBy(*[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(
         F.avg("delay_seconds").alias("_mean"), F.stddev_samp("delay_seconds").alias("_sd"))
-    stats = broadcast_if_small(stats)
+    stats = measured(stats)
     cond = None
     for column, key in zip(by, keys):
         c = F.col(column).eqNullSafe(F.col(key))

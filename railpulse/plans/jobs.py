@@ -25,12 +25,13 @@ from railpulse.operators.models import (
 )
 from railpulse.schemas import SERVING_COLUMNS, TRIP_COLUMNS
 from railpulse.session import use_utc
-from railpulse.sources.extract import data_lines, export_csv, load_csv, parse_lines
-from railpulse.sources.responses import wrap_envelopes
+from railpulse.sources.extract import data_lines, export_csv, load_csv, parse_lines, read_export
+from railpulse.sources.responses import departure_reject_reason, wrap_envelopes
 from railpulse.sources.sinks import (
     latest_version, read_trips, replace_table, version_path, write_parquet,
 )
-from railpulse.sources.snapshots import land_snapshots
+from railpulse.sources.snapshots import land_snapshots, read_snapshots
+from railpulse.sources.workspace import path_exists
 
 
 @dataclass
@@ -63,6 +64,23 @@ def departure_delay_job(spark: SparkSession, snapshots: DataFrame, out_dir: str)
                               summary_path, extract_path)
 
 
+@releasing
+def responses_to_trips_job(spark: SparkSession, responses: DataFrame, out_dir: str) -> DepartureJobResult:
+    """Stage departure responses as files and make the trips table from the files.
+
+    Responses that cannot be used go to ``quarantine`` with their reason, the
+    others in snapshot envelopes to ``staging`` by date and feed.  All later
+    steps read the staged files, as a job on another machine would.
+    """
+    use_utc(spark)
+    staging = os.path.join(out_dir, "staging")
+    checked = responses.withColumn("reject_reason", departure_reject_reason(responses))
+    write_parquet(checked.filter(F.col("reject_reason").isNotNull()), os.path.join(out_dir, "quarantine"))
+    used = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    land_snapshots(wrap_envelopes(used), staging)
+    return departure_delay_job(spark, read_snapshots(spark, staging), out_dir)
+
+
 @dataclass
 class WarehouseLoadResult:
     table: DataFrame
@@ -132,13 +150,14 @@ def layered_models_build(spark: SparkSession, snapshots: DataFrame, out_dir: str
     valid = valid_departure_poll()
     write_parquet(snapshots.filter(~F.coalesce(valid, F.lit(False))), paths["quarantine"])
     write_parquet(stg_trips(snapshots), paths["stg_trips"])
-    stg = spark.read.parquet(paths["stg_trips"])
+    stg = spark.read.schema(stg_trips(snapshots).schema).parquet(paths["stg_trips"])
     write_parquet(int_trip_delays(stg), paths["int_trip_delays"], ["ingestion_date"])
-    delays = spark.read.parquet(paths["int_trip_delays"]).select(*TRIP_COLUMNS, "estimate_pos")
+    delays = spark.read.schema(int_trip_delays(stg).schema).parquet(paths["int_trip_delays"]).select(*TRIP_COLUMNS, "estimate_pos")
     write_parquet(dim_stations(delays), paths["dim_stations"])
-    stations = spark.read.parquet(paths["dim_stations"])
-    write_parquet(with_current_station_name(delays, stations), paths["fact_delays"], ["ingestion_date"])
-    fact = spark.read.parquet(paths["fact_delays"]).select(*TRIP_COLUMNS, "estimate_pos")
+    stations = spark.read.schema(dim_stations(delays).schema).parquet(paths["dim_stations"])
+    current = with_current_station_name(delays, stations)
+    write_parquet(current, paths["fact_delays"], ["ingestion_date"])
+    fact = spark.read.schema(current.schema).parquet(paths["fact_delays"]).select(*TRIP_COLUMNS, "estimate_pos")
     return LayeredModels(fact, paths)
 
 
@@ -172,12 +191,6 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, table_path: str, stag
     batch.unpersist()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 @releasing
 def merge_advisory_batch(spark: SparkSession, listings: DataFrame, table_root: str) -> int:
     """Merge one batch of advisory listings into the versioned advisory table.
@@ -264,8 +277,7 @@ def export_trips_csv(spark: SparkSession, trips: DataFrame, out_dir: str) -> Dat
     use_utc(spark)
     path = os.path.join(out_dir, "extract")
     export_csv(trips, path, compression="gzip")
-    rows, _ = load_csv(spark, path)
-    return rows
+    return read_export(spark, path)
 
 
 def departures_from_snapshots(snapshots: DataFrame) -> DataFrame:

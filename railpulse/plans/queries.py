@@ -31,8 +31,6 @@ from railpulse.sources.sinks import write_clustered as write_clustered_table
 from railpulse.sources.workspace import new_run_dir
 from railpulse.streaming import jobs as streams
 
-STREAM_TIMEOUT_SECONDS = 1800
-
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -41,7 +39,7 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _etd(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return tables.spread(tables.etd_snapshots(spark, tables_dir))
+    return tables.etd_snapshots(spark, tables_dir)
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +348,7 @@ def infer_feed_schema(spark, tables_dir):
 def extract_rejects(spark, tables_dir):
     """Extract lines the trips load refuses, with the reason."""
     use_utc(spark)
-    return extract_src.extract_rejects(tables.spread(tables.extract_lines(spark, tables_dir)))
+    return extract_src.extract_rejects(tables.extract_lines(spark, tables_dir))
 
 
 # Jobs that write tables.
@@ -365,7 +363,7 @@ def warehouse_load_job(spark, tables_dir):
     """Loads the CSV extract into the trips table with quarantine; returns the table."""
     use_utc(spark)
     run = new_run_dir(spark, "warehouse_load_job")
-    result = jobs.warehouse_load_job(spark, tables.spread(tables.extract_lines(spark, tables_dir)),
+    result = jobs.warehouse_load_job(spark, tables.extract_lines(spark, tables_dir),
                                      os.path.join(run, "trips"), run)
     return result.table
 
@@ -378,6 +376,13 @@ def ingest_responses_job(spark, tables_dir):
                                      os.path.join(run, "staging"))
 
 
+def responses_to_trips_job(spark, tables_dir):
+    """Stages raw departure responses as files, then turns the staged files into the trips table."""
+    use_utc(spark)
+    return jobs.responses_to_trips_job(spark, tables.poll_responses(spark, tables_dir),
+                                       new_run_dir(spark, "responses_to_trips_job")).trips
+
+
 def layered_models_build(spark, tables_dir):
     """Writes staging, intermediate, station and fact tables; returns the fact."""
     return jobs.layered_models_build(spark, _etd(spark, tables_dir),
@@ -443,7 +448,7 @@ def merge_fact_delays(spark, tables_dir):
     for i, batch in enumerate(batches + batches[:1]):
         jobs.merge_into_fact(spark, batch.select(*models.MERGE_COLUMNS), table,
                              os.path.join(run, f"staging-{i}"))
-    return spark.read.parquet(table).select(*models.MERGE_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(table).select(*models.MERGE_COLUMNS)
 
 
 def advisory_history_merge(spark, tables_dir):
@@ -460,12 +465,8 @@ def advisory_history_merge(spark, tables_dir):
 # Streams, run until caught up over the stored tables.
 
 def _run(query) -> None:
-    query.awaitTermination(STREAM_TIMEOUT_SECONDS)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not catch up in time")
-    if query.exception() is not None:
-        raise query.exception()
+    """Wait until the stream has caught up, however long that takes; its failure is raised here."""
+    query.awaitTermination()
 
 
 def stream_trips(spark, tables_dir):

@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse.functions.parsing import ISO_TIMESTAMP_PATTERN
+from railpulse.operators.caching import keep
 from railpulse.schemas import TRIP_COLUMNS, TRIPS
-from railpulse.sources.tables import spread
 
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,"]*)(?=,|$)'
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)(?=,|$)'
 NULL_TOKENS = ("", "NULL", "null")
 INT_PATTERN = r"^[+-]?\d+$"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 OFFSET_TIMESTAMP_PATTERN = ISO_TIMESTAMP_PATTERN.replace(")?$", ")$")
+EXPORT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Stands for an empty field without quotes while an extract is read.
+NO_VALUE = "\x01"
 HEADER = ",".join(TRIP_COLUMNS)
 
 
@@ -85,7 +88,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def field_value(token: Column) -> Column:
     """A raw field's value: quotes removed and doubled quotes undone; NULL tokens NULL."""
     quoted = F.startswith(token, F.lit('"'))
-    inner = F.regexp_replace(F.substring(token, 2, 1_000_000_000), F.lit('"$'), F.lit(""))
+    inner = F.regexp_replace(F.substr(token, F.lit(2)), F.lit('"$'), F.lit(""))
     unquoted = F.regexp_replace(inner, F.lit('""'), F.lit('"'))
     return F.when(quoted, unquoted).when(~token.isin(*NULL_TOKENS), token)
 
@@ -135,28 +138,51 @@ def load_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Load extract files into typed trips rows; returns ``(rows, rejects)``."""
     lines = read_extract_files(spark, path)
     body = lines.filter(F.col("line_no").isNull() & (F.col("line") != F.lit("")))
-    parsed = parse_lines(body).persist()
+    parsed = keep(parse_lines(body))
     rows = parsed.filter(F.col("reason").isNull()).select(*TRIP_COLUMNS)
     rejects = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line", "reason")
     return rows, rejects
 
 
+def csv_field(name: str, kind: str) -> Column:
+    """A column as extract text: texts in quotes, NULL as an empty field without quotes.
+
+    Quotes keep the texts ``NULL``, ``null`` and ``''`` apart from a missing value.
+    """
+    value = F.col(name)
+    if kind == "t":
+        value = F.date_format(value, EXPORT_TIMESTAMP)
+    elif kind == "s":
+        value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
 def export_csv(trips: DataFrame, path: str, compression: str | None = None,
                single_file: bool = False) -> None:
-    """Write trips as CSV with a header, quoting with doubled quotes.
+    """Write trips as CSV, each part file with a header.
 
     Writes in parallel, one part per partition; ``single_file`` funnels the
     write through one task and is only meant for small extracts.  Timestamps
     keep microseconds and their UTC offset.
     """
     out = trips.select(*TRIP_COLUMNS)
-    out = out.repartition(1) if single_file else spread(out)
-    writer = (out.write.mode("errorifexists")
-              .option("header", True).option("escape", '"').option("quote", '"')
-              .option("nullValue", "").option("emptyValue", '""')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-              .option("dateFormat", "yyyy-MM-dd"))
+    out = out.repartition(1) if single_file else out
+    record = F.concat_ws(",", *[csv_field(field.name, kind) for field, kind in zip(TRIPS.fields, KINDS)])
+    # the low 33 bits of the id count the rows of a partition
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    text = out.select(F.when(first, F.concat(F.lit(HEADER + "\n"), record)).otherwise(record).alias("value"))
+    writer = text.write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
-    writer.csv(path)
+    writer.text(path)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Trips rows of an extract that ``export_csv`` wrote.
+
+    Records are read whole, so texts may hold line breaks; a record that does
+    not fit the trips columns fails the read instead of going missing.
+    """
+    return (spark.read.schema(TRIPS).option("header", True).option("multiLine", True).option("lineSep", "\n")
+            .option("escape", '"').option("nullValue", NO_VALUE).option("emptyValue", "").option("mode", "FAILFAST")
+            .option("timestampFormat", EXPORT_TIMESTAMP).option("dateFormat", "yyyy-MM-dd").csv(path))

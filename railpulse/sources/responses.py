@@ -27,8 +27,13 @@ def _is_object(v: Column, path: str = "$") -> Column:
 
 
 def body_variant(body: Column) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, NULL when it is not one JSON value.
+
+    As the only element of an array, a value cannot be followed by other text
+    or by a second value, which the parser would pass over.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(F.size(_get(alone, "$", "array<variant>")) == 1, _get(alone, "$[0]", "variant"))
 
 
 def misplaced_objects(v: Column) -> Column:
@@ -54,6 +59,13 @@ def reject_reason(responses: DataFrame) -> Column:
             .when(missing, F.lit(REJECT_REASONS[3])))
 
 
+def departure_reject_reason(responses: DataFrame) -> Column:
+    """Why a response gives no departures, or NULL: ``reject_reason``'s, ``http_status`` or ``other_feed``."""
+    return F.coalesce(reject_reason(responses),
+                      F.when(~F.col("http_status").eqNullSafe(200), F.lit("http_status"))
+                      .when(F.col("feed_type") != F.lit("etd"), F.lit("other_feed")))
+
+
 def validate_responses(responses: DataFrame) -> DataFrame:
     """Every response with ``reject_reason`` (NULL when valid); valid + rejected = input."""
     return responses.withColumn("reject_reason", reject_reason(responses))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from railpulse.functions.parsing import iso_utc_timestamp
 from railpulse.schemas import CORRUPT_RECORD, FEEDS, SNAPSHOT
@@ -18,9 +17,13 @@ from railpulse.sources.responses import schema_paths
 
 
 def envelope_lines(envelopes: DataFrame) -> DataFrame:
-    """Envelopes as JSON text lines, with the payload embedded unchanged."""
+    """Envelopes as JSON text, one per line.
+
+    Line breaks in a valid payload stand only between its tokens, so a space
+    does for them; all else is embedded unchanged.
+    """
     head = F.regexp_replace(F.to_json(F.struct("ingested_at", "feed_type")), r"\}$", "")
-    value = F.concat(head, F.lit(',"payload":'), F.col("payload"), F.lit("}"))
+    value = F.concat(head, F.lit(',"payload":'), F.regexp_replace("payload", r"[\r\n]+", " "), F.lit("}"))
     return envelopes.select(value.alias("value"), "ingestion_date", "feed_type")
 
 
@@ -35,18 +38,12 @@ def read_snapshots(spark: SparkSession, path: str, multiline: bool = False) -> D
 
     ``multiline=False`` reads JSON lines (what ``land_snapshots`` writes);
     ``True`` reads one indented document per file.  An existing folder with
-    no files gives an empty typed frame rather than an error.
+    no files gives an empty typed frame; a missing one is an error.
     """
     reader = (spark.read.schema(SNAPSHOT).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
               .option("multiLine", multiline).option("recursiveFileLookup", False))
-    try:
-        df = reader.json(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame([], SNAPSHOT)
-    return df.select(*SNAPSHOT.fieldNames())
+    return reader.json(path).select(*SNAPSHOT.fieldNames())
 
 
 def staged_files(spark: SparkSession, path: str) -> DataFrame:

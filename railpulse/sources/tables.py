@@ -41,20 +41,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer partitions.
-
-    Small inputs stored as one file with a single row group scan as one task,
-    which serialises CPU-heavy unnesting and parsing.  Large inputs already
-    have at least as many splits as cores, so for them this is a no-op and
-    adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def trip_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TRIP_LOG)
 

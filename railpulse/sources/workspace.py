@@ -45,3 +45,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The path's file system, which may be any that Spark reaches, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()

@@ -27,6 +27,7 @@ from railpulse.operators.departures import departures_to_trips, select_feed
 from railpulse.session import use_utc
 from railpulse.sources.responses import reject_reason
 from railpulse.sources.sinks import latest_version, version_path, write_parquet
+from railpulse.sources.workspace import is_folder
 
 AVAILABLE_NOW = "availableNow"
 
@@ -41,12 +42,12 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A file source as a stream, with an explicit schema.
 
-    ``path`` may be a folder or a single file; a single file is watched
-    through its folder with a file-name filter, since a file stream source
-    lists folders.
+    ``path`` may be a folder, whatever its name, or a single file; a single
+    file is watched through its folder with a file-name filter, since a file
+    stream source lists folders.
     """
     reader = spark.readStream.schema(schema).format(fmt)
-    if os.path.splitext(path)[1]:
+    if not is_folder(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     if max_files_per_trigger:
