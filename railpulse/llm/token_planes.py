@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from railpulse.llm.word_bpe import SEPARATORS, WordCache, tokenizer_definition
+from railpulse.llm.word_bpe import CACHED_WORDS, SEPARATORS, WordCache, tokenizer_definition
 
 CHUNKS = """part int, chunk int, chunk_start long, n_ids long, block_ids int, doc_ids array<long>, lengths array<int>,
     planes array<int>, plane_bytes array<int>, data binary"""
@@ -44,7 +44,7 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordCache(self.encode_whole)
+        self.words = WordCache(self.encode_whole, 2 * CACHED_WORDS)
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from railpulse.llm.order_minhash import sketch_text
 from railpulse.llm.texts import filter_texts, map_texts
+from railpulse.llm.word_bpe import WordCache
 
 #: Letters that a symbol may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -117,20 +118,26 @@ def restore(token: str, scores: list, separator: str = "") -> str:
     return max((score + scores[first][second][0], text) for (first, second), (score, text) in best.items())[1]
 
 
-def restored_words(text: str, scores: list) -> set[str]:
-    """All words of a text in small letters, and the likeliest readings of disguised ones."""
-    low = text.lower()
+def token_words(token: str, scores: list) -> set[str]:
+    """The words of text without white space in small letters, and its likeliest reading if it is disguised."""
+    low = token.lower()
     words = set(LETTERS.findall(low))
-    for token in set(low.split()):
-        if not token.isalpha():
-            token = token.rstrip(EDGES).lstrip(EDGES)
-        if DISGUISED.search(token):
-            words.add(restore(token, scores))
-    for run in SPACED.finditer(low):
-        words.add(restore(run[0], scores, run[1]))
+    if not low.isalpha():
+        low = low.strip(EDGES)
+    if DISGUISED.search(low):
+        words.add(restore(low, scores))
     return words
 
 
+def spaced_words(text: str, scores: list) -> set[str]:
+    """The likeliest readings of words whose letters stand apart."""
+    return {restore(run[0], scores, run[1]) for run in SPACED.finditer(text)}
+
+
+def restored_words(text: str, scores: list) -> set[str]:
+    return spaced_words(text, scores).union(*[token_words(token, scores) for token in set(text.split())])
+
+
 def features(words: set[str]) -> set[str]:
     """The words, and the beginnings of longer ones marked by a hyphen."""
     found = set(words)
@@ -139,9 +146,8 @@ def features(words: set[str]) -> set[str]:
     return found
 
 
-def feature_hashes(text: str, scores: list) -> np.ndarray:
-    found = features(restored_words(text, scores))
-    return np.array(sorted({zlib.crc32(x.encode(errors="replace")) for x in found}), "<u4")
+def feature_hashes(words: set[str]) -> set[int]:
+    return {zlib.crc32(x.encode(errors="replace")) for x in features(words)}
 
 
 @dataclass
@@ -151,12 +157,13 @@ class Scorer:
     base: float
     telling: dict[int, float] = field(default_factory=dict)
 
-    def score(self, found: set[int]) -> float:
-        return max((self.telling[x] for x in found & self.telling.keys()), default=self.base)
+    def telling_score(self, words: set[str]) -> float:
+        """The score of the most telling of the words' features, or 0."""
+        return max((self.telling[x] for x in feature_hashes(words) & self.telling.keys()), default=0.0)
 
 
 def fit_scorer(toxic: np.ndarray, held: list[np.ndarray], least_share: float = 0.9) -> Scorer:
-    """The features that tell toxic texts, from the sorted feature hashes of labelled texts.
+    """The features that tell toxic texts, from the distinct feature hashes of labelled texts.
 
     A feature tells if at least ``least_share`` of its texts are toxic and so
     many would not be by chance for any of all features.  Its score is that
@@ -165,17 +172,20 @@ def fit_scorer(toxic: np.ndarray, held: list[np.ndarray], least_share: float = 0
     if not held:
         return Scorer(0.0)
     share = (toxic.sum() + 0.5) / (len(toxic) + 10)
-    names, columns, counts = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
-    rows = np.repeat(np.arange(len(held)), [len(x) for x in held])
-    hits = np.bincount(columns, toxic[rows], len(names))
+    everywhere = np.concatenate(held)
+    everywhere.sort()
+    # only features of toxic texts can tell
+    in_toxic = [x for x, label in zip(held, toxic) if label] or [everywhere[:0]]
+    names, hits = np.unique(np.concatenate(in_toxic), return_counts=True)
+    counts = np.searchsorted(everywhere, names, "right") - np.searchsorted(everywhere, names, "left")
+    different = 1 + np.count_nonzero(everywhere[1:] != everywhere[:-1])
     # Chernoff's bound on the chance of so many toxic texts, over all features
     rate = np.clip(hits / counts, 1e-9, 1 - 1e-9)
     surprise = counts * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
-    tells = (rate >= least_share) & (surprise >= math.log(len(names)))
+    tells = (rate >= least_share) & (surprise >= math.log(different))
     scores = (hits + 2 * share) / (counts + 2)
-    explained = np.zeros(len(toxic), bool)
-    explained[rows[tells[columns]]] = True
-    base = (toxic[~explained].sum() + 0.5) / ((~explained).sum() + 10)
+    unexplained = [label for x, label in zip(held, toxic) if not np.isin(names[tells], x).any()]
+    base = (sum(unexplained) + 0.5) / (len(unexplained) + 10)
     return Scorer(float(base), dict(zip(names[tells].tolist(), scores[tells].tolist())))
 
 
@@ -195,7 +205,8 @@ def learn_scorer(docs: DataFrame, labels: DataFrame, scores: np.ndarray, sample_
 
     def start():
         def of_text(text: str) -> tuple:
-            return feature_hashes(text, table).tobytes(), sketch_text(text)[3]
+            hashes = feature_hashes(restored_words(text, table))
+            return np.fromiter(hashes, "<u4", len(hashes)).tobytes(), sketch_text(text)[3]
         return of_text
 
     sampled = map_texts(texts, ["toxic"], "hashes binary, bands array<long>", start).toArrow()
@@ -214,7 +225,16 @@ def text_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[], Callable[[st
     """What starts the scoring function in a task, with models learned from ``docs`` and ``labels``."""
     scores = trigram_scores(docs)
     scorer, table = learn_scorer(docs, labels, scores), scores.tolist()
-    return lambda: lambda text: scorer.score(set(feature_hashes(text, table).tolist()))
+
+    def start():
+        tokens = WordCache(lambda token: scorer.telling_score(token_words(token, table)))
+
+        def score_of(text: str) -> float:
+            return max(max(map(tokens.__getitem__, text.split()), default=0.0),
+                       scorer.telling_score(spaced_words(text, table))) or scorer.base
+        return score_of
+
+    return start
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -34,7 +34,7 @@ SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 LATIN = regex.compile("[!-~\u00c0-\u024f]+")
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Longer words are not kept, and a full cache starts anew, which bounds a worker's memory.
-CACHED_CHARS, CACHED_WORDS = 64, 800_000
+CACHED_CHARS, CACHED_WORDS = 64, 400_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -49,14 +49,14 @@ def split_words(text: str) -> list[str]:
 class WordCache(dict):
     """Results of a function of a word, each computed when it is first asked for."""
 
-    def __init__(self, of_word: Callable[[str], object]) -> None:
+    def __init__(self, of_word: Callable[[str], object], most: int = CACHED_WORDS) -> None:
         super().__init__()
-        self.of_word = of_word
+        self.of_word, self.most = of_word, most
 
     def __missing__(self, word: str) -> object:
         result = self.of_word(word)
         if len(word) <= CACHED_CHARS:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= self.most:
                 self.clear()
             self[word] = result
         return result
