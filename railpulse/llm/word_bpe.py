@@ -14,10 +14,10 @@ import hashlib
 import heapq
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -81,7 +81,8 @@ class WordBpe:
         model = tokenizer["model"]
         self.ids = {marked(token): i for token, i in model["vocab"].items()}
         self.special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
-        self.tokens = {i: token for token, i in (model["vocab"] | self.special).items()}
+        names = {i: token for token, i in (model["vocab"] | self.special).items()}
+        self.tokens = np.array([names.get(i) for i in range(max(names) + 1)], dtype=object)
         pairs = (tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"])
         self.ranks = {(marked(left), marked(right)): rank for rank, (left, right) in enumerate(pairs)}
         pattern = tokenizer["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -89,7 +90,7 @@ class WordBpe:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.library = Tokenizer.from_str(definition)
         self.letters = byte_letters()
-        self.cache = WordCache(self.encode_word)
+        self.cache = WordCache(self.encode_word, 2 * CACHED_WORDS)
         self.merged: dict[str, Sequence[int]] = {}
 
     def merge(self, piece: str) -> Sequence[int]:
@@ -144,8 +145,8 @@ class WordBpe:
                 offer(starts.get(start))
         return [text[start:end] for start, end in sorted(ends.items())]
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """The ids of text without white space."""
+    def encode_word(self, word: str) -> bytes:
+        """The ids of text without white space, as unsigned 32-bit integers."""
         if len(self.merged) >= CACHED_WORDS:
             self.merged.clear()
         ids: list[int] = []
@@ -164,14 +165,14 @@ class WordBpe:
             for piece in pieces:
                 known = self.merged.get(piece)
                 ids += self.merge(piece) if known is None else known
-        return tuple(ids)
+        return np.array(ids, np.uint32).tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.cache.__getitem__, split_words(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.cache.__getitem__, split_words(text))), np.uint32)
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Tokens joined by spaces: files of this kind define no decoder that would join words."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        return " ".join(self.tokens[ids].tolist())
 
 
 @lru_cache(maxsize=1)
@@ -199,7 +200,7 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
 
         def of_text(text: str) -> tuple:
             ids = bpe.encode(text)
-            return ids, bpe.decode(ids)
+            return ids.view(np.int32), bpe.decode(ids)
         return of_text
 
     return map_texts(docs, ["doc_id"], "ids array<int>, decoded string", start)
@@ -215,11 +216,11 @@ def encoding_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def start():
         bpe = loaded(definition)
-        decimal = {i: str(i) for i in bpe.tokens}
+        decimal = np.array([str(i) for i in range(len(bpe.tokens))], dtype=object)
 
         def of_text(text: str) -> tuple:
             ids = bpe.encode(text)
-            return (len(ids), hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest(),
+            return (len(ids), hashlib.sha256(" ".join(decimal[ids].tolist()).encode()).hexdigest(),
                     hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
         return of_text
 

@@ -36,8 +36,8 @@ def test_own_merges_equal_the_library(library):
     texts = ["".join(draw.choice(CHARACTERS) for _ in range(draw.randint(0, 14))) for _ in range(4000)]
     for text in texts + [text or "" for text in TEXTS]:
         ids = ids_of(library, text)
-        assert bpe.encode(text) == ids
-        assert bpe.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert bpe.encode(text).tolist() == ids
+        assert bpe.decode(bpe.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_documents_encode_and_decode(docs, library):
