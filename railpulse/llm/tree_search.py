@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.llm.storage import stored
 from railpulse.llm.vectors import (best, first_copies, search_in_blocks, stacked, top_rows,
                                    usable_vectors)
 
@@ -26,7 +27,7 @@ LONGEST = (1 << 63) - 1
 class BoxTree:
     """Median splits over rows, with the bounding box of each node."""
 
-    def __init__(self, rows: np.ndarray, leaf_rows: int = 64) -> None:
+    def __init__(self, rows: np.ndarray, leaf_rows: int = 256) -> None:
         self.rows, self.children, self.members = rows, [], []
         low, high, waiting = [], [], [np.arange(len(rows))]
         while waiting:
@@ -130,7 +131,8 @@ def highest_inner_products(rows: DataFrame, every: int, k: int = 5, scale: int =
     start = queries.withColumn("reach", F.lit(float("-inf")))
     if sizes["rows"] > shard_rows:
         first = best(search_in_blocks(candidates, start, search, only_shard=0, **sizes), k, highest=True)
-        kth = first.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("reach"))
+        kth = stored(first.where(F.col("rank") == k)
+                     .select("query_id", F.col("score").cast("double").alias("reach")), "kth-scores")
         start = (queries.join(kth, "query_id", "left")
                  .withColumn("reach", F.coalesce("reach", F.lit(float("-inf")))))
     found = search_in_blocks(candidates, start, search, **sizes)

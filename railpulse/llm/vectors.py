@@ -72,6 +72,8 @@ def search_in_blocks(vectors: DataFrame, queries: DataFrame,
     held = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = (queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
              .withColumn("shard", F.explode(wanted)))
+    # both sides come from the same rows: new column identities keep them apart
+    asked = asked.select(*[F.col(name).alias(name) for name in asked.columns])
 
     def one(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
