@@ -16,10 +16,12 @@ def map_texts(docs: DataFrame, keep: list[str], schema: str,
     """Columns ``keep`` and what a function of the text returns for each row.
 
     ``start()`` runs once per task and returns that function; NULL texts count
-    as empty.  ``schema`` names the function's results.
+    as empty.  ``schema`` names the function's results.  The column may hold
+    binary values too.
     """
     added = StructType.fromDDL(schema)
-    chosen = docs.select(*keep, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    empty = F.lit("").cast(docs.schema[text_col].dataType)
+    chosen = docs.select(*keep, F.coalesce(F.col(text_col), empty).alias("text"))
     result = StructType(chosen.schema.fields[:-1] + added.fields)
     arrow = to_arrow_schema(result)
 
