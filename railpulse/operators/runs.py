@@ -1,57 +1,100 @@
-"""Linking observations into train runs.
-
-The feeds carry no train identifier.  A train waiting to leave a station is
-reported in every poll of that station until it departs, each time with the
-minutes left.  Adding those minutes to the poll time gives an estimated
-departure instant that stays nearly constant for one train and jumps by a
-headway between trains.  A run is therefore a maximal chain of observations
-of one (station, destination, line, direction) whose estimated departures
-lie within ``tolerance_minutes`` of the previous one.
+"""Linking observations into train runs, and figures per train.
+
+The feeds carry no train identifier, and a train is listed at many stations
+and in many polls.  Its timetable identifies it all the same: the expected
+departure, less the delay and less the timetabled minutes from the first stop
+to the station, is the time at which the train was due to start.  That time is
+the same, to about a minute, wherever and whenever the train is seen, while
+the trains of a route are due many minutes apart.  A run is therefore a route's
+observations whose due starts follow each other without a larger break.
+
+``stops`` lists the stops of every route in travel order (``line_color,
+direction, destination_abbr, station_abbr, stop_no, minutes_from_start``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.operators.sequences import day_chunk, sequence_context
+from railpulse.operators.caching import keep
+from railpulse.operators.sequences import day_chunk
+
+ROUTE = ["line_color", "direction", "destination_abbr"]
+MINUTE = 60_000_000
+
+
+def recognised_stops(stops: DataFrame) -> DataFrame:
+    """Each stop by its route and station, also with parts of the route NULL where only one stop fits.
+
+    The columns to match are ``seen_<column>``; the table is a few times the timetable.
+    """
+    # each number from 0 hides another subset of the route's columns
+    forms = stops.withColumn("hidden", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(ROUTE) - 1)))).select(
+        *stops.columns, F.col("station_abbr").alias("seen_station_abbr"),
+        *[F.when(F.col("hidden").bitwiseAND(2 ** bit) == 0, F.col(name)).alias(f"seen_{name}")
+          for bit, name in enumerate(ROUTE)])
+    keys = [f"seen_{name}" for name in [*ROUTE, "station_abbr"]]
+    return (forms.groupBy(*keys).agg(F.count(F.lit(1)).alias("fits"), *[
+        F.first(name).alias(name) for name in [*ROUTE, "stop_no", "minutes_from_start"]])
+        .where("fits = 1").drop("fits"))
+
 
-ROUTE = ["station_abbr", "destination_abbr", "line_color", "direction"]
+def departure(ingested_at: Column, minutes: Column) -> Column:
+    """The announced departure in microseconds."""
+    return F.unix_micros(ingested_at) + minutes.cast("bigint") * F.lit(MINUTE)
 
 
-def train_run_linking(trips: DataFrame, tolerance_minutes: int = 3) -> DataFrame:
-    """One row per linked train run at an origin station.
+def linked_observations(trips: DataFrame, stops: DataFrame, break_minutes: int = 4) -> DataFrame:
+    """The observations of trains with their ``run_id``, ``due_start``, ``stop_no`` and ``departs`` (microseconds).
 
-    Observations first reduce to one row per route, poll and estimated
-    departure (map-side combined); runs are then numbered by gaps in
-    departure time, per departure day and stitched across days.
-    Rows without minutes to departure cannot be placed and are left out.
+    A NULL in the route is filled in where the timetable leaves one choice.  A
+    NULL delay stays NULL; to place its row, the delay of the station's nearest
+    departure of the route on that UTC day is used.  Rows without a station on
+    the route, minutes to departure or any delay to go by belong to no run.
+    Repeated rows stay.
     """
-    departs = F.unix_micros("ingested_at") + F.col("minutes_to_departure").cast("bigint") * F.lit(60_000_000)
-    points = (trips.filter(F.col("minutes_to_departure").isNotNull() & F.col("ingested_at").isNotNull())
-              .groupBy(*ROUTE, "ingested_at", departs.alias("_departs"))
-              .agg(F.count(F.lit(1)).alias("_n"), F.max("delay_seconds").alias("_max"),
-                   F.max(F.col("is_delayed") == F.lit("Yes")).alias("_delayed")))
-    departs_at = F.timestamp_micros(F.col("_departs"))
-    tolerance = F.lit(tolerance_minutes * 60_000_000)
-
-    def new_run() -> F.Column:
-        gap = F.col("_departs") - F.col("prev__departs")
-        return F.when(gap.isNull() | (gap > tolerance), 1).otherwise(0)
-
-    numbered = sequence_context(points, ROUTE, ["_departs", "ingested_at"], day_chunk(departs_at),
-                                previous=["_departs"], flags={"_new": new_run},
-                                running=["_new"]).withColumnRenamed("run__new", "_run")
-    runs = numbered.groupBy(*ROUTE, "_run").agg(
+    rows = trips.where("minutes_to_departure IS NOT NULL AND station_abbr IS NOT NULL AND ingested_at IS NOT NULL")
+    known = recognised_stops(stops)
+    match = reduce(Column.__and__, [rows[name].eqNullSafe(known[f"seen_{name}"]) for name in [*ROUTE, "station_abbr"]])
+    placed = rows.join(known, match).select(
+        *[known[name] for name in ROUTE], *[rows[name] for name in trips.columns if name not in ROUTE],
+        "stop_no", "minutes_from_start", departure(F.col("ingested_at"), F.col("minutes_to_departure")).alias("departs"))
+
+    at_station = Window.partitionBy(*ROUTE, "station_abbr", day_chunk(F.timestamp_micros("departs")))
+    known_delay = F.when(F.col("delay_seconds").isNotNull(), F.struct("departs", "delay_seconds"))
+    earlier = F.last(known_delay, ignorenulls=True).over(at_station.orderBy("departs"))
+    later = F.last(known_delay, ignorenulls=True).over(at_station.orderBy(F.desc("departs")))
+    filled = placed.withColumns({"_earlier": earlier, "_later": later})
+    nearest = F.when(F.col("_later").isNull() | (F.col("departs") - F.col("_earlier.departs")
+                                                 <= F.col("_later.departs") - F.col("departs")),
+                     F.col("_earlier.delay_seconds")).otherwise(F.col("_later.delay_seconds"))
+    delay = F.coalesce("delay_seconds", nearest).cast("bigint")
+    due = F.col("departs") - delay * F.lit(1_000_000) - F.col("minutes_from_start") * F.lit(MINUTE)
+    filled = filled.withColumn("_due", F.date_trunc("minute", F.timestamp_micros(due))).drop("_earlier", "_later")
+    filled = keep(filled)  # read for the runs and again for their rows
+
+    # One row per route and minute in which a start falls: as many as the timetable has, whatever the number of polls.
+    in_order = Window.partitionBy(*ROUTE).orderBy("_due")
+    follows = F.col("_due") <= F.lag("_due").over(in_order) + F.make_dt_interval(mins=F.lit(break_minutes))
+    runs = (filled.where("_due IS NOT NULL").select(*ROUTE, "_due").distinct()
+            .withColumn("_first", F.when(~F.coalesce(follows, F.lit(False)), F.col("_due")))
+            .withColumn("due_start", F.last("_first", ignorenulls=True).over(in_order)).drop("_first"))
+    run_id = F.concat_ws("-", *ROUTE, F.date_format("due_start", "yyyyMMddHHmm"))
+    return filled.join(runs, [*ROUTE, "_due"]).withColumn("run_id", run_id).drop("_due", "minutes_from_start")
+
+
+def train_run_linking(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """One row per train: when it was due to start, where and how often it was seen, and how late it was."""
+    per_poll = linked_observations(trips, stops).groupBy("run_id", *ROUTE, "due_start", "ingested_at", "stop_no").agg(
+        F.count(F.lit(1)).alias("n"), F.max("delay_seconds").alias("delay"),
+        F.max(F.col("is_delayed") == "Yes").alias("delayed"))
+    return per_poll.groupBy("run_id", *ROUTE, "due_start").agg(
         F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"),
-        F.max_by("_departs", "ingested_at").alias("_last_estimate"),
-        F.sum("_n").alias("observations"), F.size(F.collect_set("ingested_at")).cast("bigint").alias("polls"),
-        F.max("_max").alias("max_delay"), F.max("_delayed").alias("was_delayed"))
-    run_id = F.xxhash64(*[F.coalesce(F.col(c), F.lit("")) for c in ROUTE], *[F.col(c).isNull() for c in ROUTE], F.col("_run"))
-    return runs.select(
-        run_id.alias("run_id"), *ROUTE, "first_seen", "last_seen",
-        F.timestamp_micros("_last_estimate").alias("departs_at"),
-        "observations", "polls", "max_delay", "was_delayed")
+        F.count_distinct("stop_no").alias("stations"), F.count_distinct("ingested_at").alias("polls"),
+        F.sum("n").alias("observations"), F.max("delay").alias("max_delay"), F.max("delayed").alias("was_delayed"))
 
 
 def trains_per_line(runs: DataFrame) -> DataFrame:
@@ -59,3 +102,54 @@ def trains_per_line(runs: DataFrame) -> DataFrame:
     return runs.groupBy("line_color").agg(
         F.count(F.lit(1)).alias("trains"), F.sum("observations").alias("observations"),
         F.count_if(F.col("was_delayed")).alias("delayed_trains"))
+
+
+def sighting() -> Column:
+    """An observation as a value; the greatest of a train at a station is its last sighting there."""
+    return F.struct("ingested_at", (-F.col("minutes_to_departure")).alias("minus_minutes"), "delay_seconds", "departs")
+
+
+def station_departures(linked: DataFrame, within_minutes: int = 5) -> DataFrame:
+    """One row per train and station it has left: the last sighting's ``departs`` and ``delay_seconds``.
+
+    A train has left if it was last seen at most ``within_minutes`` before its departure.
+    """
+    last = linked.groupBy("run_id", *ROUTE, "station_abbr", "stop_no").agg(F.max(sighting()).alias("last"))
+    return (last.where(F.col("last.minus_minutes") >= -within_minutes)
+            .select("run_id", *ROUTE, "station_abbr", "stop_no", "last.departs", "last.delay_seconds"))
+
+
+def service_gaps(trips: DataFrame, stops: DataFrame, within_minutes: int = 5) -> DataFrame:
+    """Per route and station: departures, and the mean and longest minutes between consecutive ones."""
+    key = [*ROUTE, "station_abbr"]
+    # one row per train and station, so a window holds a route's trains and not their observations
+    previous = F.lag("departs").over(Window.partitionBy(*key).orderBy("departs"))
+    departures = station_departures(linked_observations(trips, stops), within_minutes)
+    gaps = departures.withColumn("gap", (F.col("departs") - previous) / F.lit(MINUTE))
+    return gaps.groupBy(*key).agg(F.count(F.lit(1)).alias("trains"), F.avg("gap").alias("avg_gap"),
+                                  F.max("gap").alias("max_gap"))
+
+
+def segment_delays(trips: DataFrame, stops: DataFrame, within_minutes: int = 5) -> DataFrame:
+    """Per pair of consecutive stops: the trains that left both, and the mean seconds of delay gained between them."""
+    travel = Window.partitionBy("run_id").orderBy("stop_no")
+    here = F.struct("stop_no", "station_abbr", "delay_seconds")
+    pairs = station_departures(linked_observations(trips, stops), within_minutes).withColumn(
+        "next", F.lead(here).over(travel)).where("next.stop_no = stop_no + 1")
+    return pairs.groupBy(*ROUTE, F.col("station_abbr").alias("from_station"),
+                         F.col("next.station_abbr").alias("to_station")).agg(
+        F.count(F.lit(1)).alias("trains"), F.avg(F.col("next.delay_seconds") - F.col("delay_seconds")).alias("avg_gained"))
+
+
+def departure_estimate_accuracy(trips: DataFrame, stops: DataFrame, within_minutes: int = 5) -> DataFrame:
+    """Per line and minutes ahead: announced departures against the last sighting's, and trains missed by them.
+
+    ``missed`` counts announcements whose train left more than a minute before the announced time.
+    """
+    last = F.max(sighting()).over(Window.partitionBy("run_id", "station_abbr"))
+    early = (F.col("departs") - F.col("last.departs")) / F.lit(MINUTE)
+    estimates = linked_observations(trips, stops).withColumn("last", last).where(
+        (F.col("last.minus_minutes") >= -within_minutes) & (F.col("ingested_at") < F.col("last.ingested_at")))
+    return estimates.groupBy("line_color", F.col("minutes_to_departure").alias("minutes_ahead")).agg(
+        F.count(F.lit(1)).alias("estimates"), F.avg(F.abs(early)).alias("avg_error"),
+        F.count_if(early > 1).alias("missed"))

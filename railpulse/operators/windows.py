@@ -113,8 +113,8 @@ def station_name_history(trips: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def delay_digest(trips: DataFrame, duration: str = "30 minutes") -> DataFrame:
-    """The half-hourly report: worst and best line per window, with texts.
+def worst_and_best_lines(trips: DataFrame, duration: str) -> DataFrame:
+    """Per window ``_w``: the figures of its ``worst`` and its ``best`` line.
 
     One aggregation per (window, line, delay value) keeps the smallest
     station name seen with each delay; a second per (window, line) rolls it
@@ -132,9 +132,14 @@ def delay_digest(trips: DataFrame, duration: str = "30 minutes") -> DataFrame:
         F.max("delay_seconds").alias("peak"),
         F.max_by("_station", "delay_seconds").alias("peak_station"))
     line_facts = F.struct("line_color", "mean", "peak", "peak_station", "delayed", "total")
-    per_window = per_line.groupBy("_w").agg(
+    return per_line.groupBy("_w").agg(
         F.min_by(line_facts, F.struct(-F.col("mean"), F.col("line_color"))).alias("worst"),
         F.min_by(line_facts, F.struct(F.col("mean"), F.col("line_color"))).alias("best"))
+
+
+def delay_digest(trips: DataFrame, duration: str = "30 minutes") -> DataFrame:
+    """The half-hourly report: worst and best line per window, with texts."""
+    per_window = worst_and_best_lines(trips, duration)
     worst, best = F.col("worst"), F.col("best")
     avg = round_half_up(worst.getField("mean"), 1)
     report = per_window.select(
@@ -157,3 +162,30 @@ def delay_digest(trips: DataFrame, duration: str = "30 minutes") -> DataFrame:
             "Expect delays on the %s line; the %s line is running best with %d delayed trains.",
             F.col("worst_line"), F.col("best_line"), F.col("best_delayed")),
     })
+
+
+def delay_digest_texts(trips: DataFrame, duration: str = "30 minutes") -> DataFrame:
+    """The half-hourly report in fixed wording for riders and operators, one row per window.
+
+    Without a named peak station the update leaves the place out; where one
+    line is both worst and best, the texts speak of that line alone.
+    """
+    def text(*parts: str | Column) -> Column:
+        return F.concat(*[F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts])
+
+    worst, best = F.col("worst"), F.col("best")
+    line, other = worst["line_color"], best["line_color"]
+    near = F.coalesce(text(" near ", worst["peak_station"]), F.lit(""))
+    average = round_half_up(worst["mean"], 0).cast("bigint")
+    update = text("The ", line, " line is experiencing the worst delays system-wide, averaging ", average,
+                  " seconds with a peak delay of ", worst["peak"], " seconds", near, ".")
+    tip = text("Add 10-15 minutes to ", line, " line journeys")
+    return worst_and_best_lines(trips, duration).select(
+        F.col("_w.start").alias("window_start"),
+        F.when(line == other, update).otherwise(text(update, " The ", other, " line is performing well."))
+        .alias("commuter_update"),
+        text("PRIORITY: ", line, " line requires immediate attention - ", worst["delayed"], " of ", worst["total"],
+             " trains delayed.").alias("operations_alert"),
+        F.when(line == other, text(tip, ".")).otherwise(text(
+            tip, " or consider switching to the ", other, " line which has only ", best["delayed"], " delayed trains."))
+        .alias("tip"))

@@ -37,6 +37,12 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.trip_log(spark, tables_dir)
 
 
+def _network(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The densely polled trips and the stops of their routes."""
+    use_utc(spark)
+    return tables.network_trips(spark, tables_dir), tables.line_stops(spark, tables_dir)
+
+
 def _etd(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return tables.etd_snapshots(spark, tables_dir)
@@ -233,14 +239,34 @@ def delay_forecast(spark, tables_dir):
     return forecast.delay_forecast(_trips(spark, tables_dir))
 
 
+def delay_digest_texts(spark, tables_dir):
+    """The half-hourly report's update, alert and tip in fixed wording."""
+    return windows.delay_digest_texts(_trips(spark, tables_dir))
+
+
 def train_run_linking(spark, tables_dir):
-    """Observations linked into train runs at each origin station."""
-    return runs.train_run_linking(_trips(spark, tables_dir))
+    """Observations linked into train runs across stations and polls."""
+    return runs.train_run_linking(*_network(spark, tables_dir))
 
 
 def trains_per_line(spark, tables_dir):
     """Per line, linked train runs against raw observations."""
-    return runs.trains_per_line(runs.train_run_linking(_trips(spark, tables_dir)))
+    return runs.trains_per_line(runs.train_run_linking(*_network(spark, tables_dir)))
+
+
+def service_gaps(spark, tables_dir):
+    """Per route and station, the time between consecutive trains."""
+    return runs.service_gaps(*_network(spark, tables_dir))
+
+
+def segment_delays(spark, tables_dir):
+    """Per pair of consecutive stops, the delay that trains gain between them."""
+    return runs.segment_delays(*_network(spark, tables_dir))
+
+
+def departure_estimate_accuracy(spark, tables_dir):
+    """Per line and minutes ahead, how far announced departures were off."""
+    return runs.departure_estimate_accuracy(*_network(spark, tables_dir))
 
 
 def forecast_accuracy(spark, tables_dir):

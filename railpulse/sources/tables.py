@@ -18,6 +18,8 @@ BSA_SNAPSHOTS = "bsa_snapshots"
 POLL_RESPONSES = "poll_responses"
 EXTRACT_LINES = "extract_lines"
 TRIP_LOG = "trip_log"
+NETWORK_TRIPS = "network_trips"
+LINE_STOPS = "line_stops"
 
 _SCHEMAS = {
     ETD_SNAPSHOTS: schemas.ETD_SNAPSHOT,
@@ -25,6 +27,7 @@ _SCHEMAS = {
     POLL_RESPONSES: schemas.POLL_RESPONSE,
     EXTRACT_LINES: schemas.EXTRACT_LINE,
     TRIP_LOG: schemas.TRIPS,
+    NETWORK_TRIPS: schemas.TRIPS,
 }
 
 
@@ -59,3 +62,11 @@ def poll_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, EXTRACT_LINES)
+
+
+def network_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, NETWORK_TRIPS)
+
+
+def line_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, LINE_STOPS)

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from railpulse.operators import forecast, runs, windows
+from railpulse.operators import forecast, windows
 from railpulse.sources import tables
 from tests.conftest import data_root
 from tests.tripdata import BASE, trips
@@ -114,23 +114,6 @@ def test_forecast_matches_weighted_history(spark):
     assert rows[0].window_start == BASE + dt.timedelta(minutes=30)
 
 
-def test_run_linking_separates_trains_by_headway(spark):
-    # Two trains 15 minutes apart, each reported over several polls; the
-    # estimated departure drifts by a minute for the same train.
-    obs = []
-    for poll in range(0, 12, 2):
-        for departs in (14, 29):
-            left = departs - poll + (1 if poll == 4 else 0)
-            if left >= 0:
-                obs.append({"ts": poll, "minutes": left, "delay": 60 if departs == 29 else 0})
-    got = runs.train_run_linking(trips(spark, obs)).collect()
-    assert len(got) == 2
-    assert sorted(r.observations for r in got) == sorted(
-        [sum(1 for o in obs if o["ts"] + o["minutes"] <= 20), sum(1 for o in obs if o["ts"] + o["minutes"] > 20)])
-    per_line = runs.trains_per_line(runs.train_run_linking(trips(spark, obs))).first()
-    assert per_line.trains == 2 and per_line.observations == len(obs)
-
-
 def test_forecast_accuracy_scores_observed_windows(spark):
     means = [10, 20, 40]
     df = trips(spark, [{"ts": 30 * i + 1, "delay": m} for i, m in enumerate(means)])
@@ -157,55 +140,3 @@ def test_forecast_accuracy_scores_both_forecasts_on_the_same_windows(spark):
     assert row.windows_scored == 2
     assert row.forecast_mae == pytest.approx((10 + (60 - 36)) / 2)
     assert row.naive_mae == pytest.approx((10 + 20) / 2)
-
-
-def _brute_force_runs(rows, tolerance_us):
-    """Runs by direct chaining of estimated departures per route."""
-    points = {}
-    for r in rows:
-        if r.minutes_to_departure is None or r.ts is None:
-            continue
-        route = (r.station_abbr, r.destination_abbr, r.line_color, r.direction)
-        key = (route, r.ts, r.ts + r.minutes_to_departure * 60_000_000)
-        p = points.setdefault(key, {"n": 0, "max": None, "delayed": None})
-        p["n"] += 1
-        if r.delay_seconds is not None:
-            p["max"] = r.delay_seconds if p["max"] is None else max(p["max"], r.delay_seconds)
-        if r.is_delayed is not None:
-            p["delayed"] = bool(p["delayed"]) or r.is_delayed == "Yes"
-    by_route = {}
-    for (route, ts, departs), p in points.items():
-        by_route.setdefault(route, []).append((departs, ts, p))
-    found = []
-    for route, seq in by_route.items():
-        seq.sort(key=lambda x: (x[0], x[1]))
-        chains, prev = [], None
-        for departs, ts, p in seq:
-            if prev is None or departs - prev > tolerance_us:
-                chains.append([])
-            chains[-1].append((departs, ts, p))
-            prev = departs
-        for chain in chains:
-            maxes = [p["max"] for _, _, p in chain if p["max"] is not None]
-            flags = [p["delayed"] for _, _, p in chain if p["delayed"] is not None]
-            found.append((route, min(t for _, t, _ in chain), max(t for _, t, _ in chain),
-                          sum(p["n"] for _, _, p in chain), len({t for _, t, _ in chain}),
-                          max(maxes) if maxes else None, any(flags) if flags else None))
-    return sorted(found, key=repr)
-
-
-@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
-def test_run_linking_matches_brute_force_on_tables(spark, table_set):
-    trip_log = tables.trip_log(spark, os.path.join(data_root(), table_set))
-    got = runs.train_run_linking(trip_log).select(
-        "station_abbr", "destination_abbr", "line_color", "direction",
-        F.unix_micros("first_seen").alias("first"), F.unix_micros("last_seen").alias("last"),
-        "observations", "polls", "max_delay", "was_delayed").collect()
-    rows = trip_log.select("station_abbr", "destination_abbr", "line_color", "direction",
-                           F.unix_micros("ingested_at").alias("ts"), "minutes_to_departure",
-                           "delay_seconds", "is_delayed").collect()
-    expected = _brute_force_runs(rows, 3 * 60_000_000)
-    actual = sorted(((tuple(r[:4]), r["first"], r["last"], r.observations, r.polls, r.max_delay,
-                      r.was_delayed) for r in got), key=repr)
-    assert len(actual) == len(expected)
-    assert actual == expected

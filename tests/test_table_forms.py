@@ -84,7 +84,7 @@ def test_missing_staging_root_is_an_error(spark, workdir):
 @pytest.mark.parametrize("query", [queries.layered_models_build, queries.merge_fact_delays,
                                    queries.responses_to_trips_job, queries.train_run_linking])
 def test_empty_tables_give_typed_empty_results(spark, tables_small, workdir, query):
-    for name in ("etd_snapshots", "poll_responses", "trip_log"):
+    for name in ("etd_snapshots", "poll_responses", "trip_log", "network_trips", "line_stops"):
         tables.read_table(spark, tables_small, name).limit(0).write.parquet(f"{workdir}/{name}.parquet")
     found = query(spark, workdir)
     assert found.isEmpty() and [t for _, t in found.dtypes] == [t for _, t in query(spark, tables_small).dtypes]
@@ -100,11 +100,6 @@ def test_time_forms(spark):
         {int(datetime(2025, 10, 20, 7, 15, tzinfo=timezone.utc).timestamp())}
 
 
-def test_runs_have_ids_of_their_own(spark, tables_small):
-    runs = queries.train_run_linking(spark, tables_small)
-    assert runs.select("run_id").distinct().count() == runs.count() > 0
-
-
 def test_empty_codes_count_as_stations(spark):
     trips = spark.createDataFrame([("2025-10-20", "", "b"), ("2025-10-20", "a", "")],
                                   "ingestion_date string, station_abbr string, destination_abbr string")
