@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from railpulse.operators import forecast, windows
-from railpulse.sources import tables
-from tests.conftest import data_root
 from tests.tripdata import BASE, trips
 
 
