@@ -4,9 +4,10 @@ The page becomes a tree of elements without the parts that never hold an
 article (menus, forms, scripts, adverts and so on).  Every block of running
 text passes points for its length and its commas to its ancestors, half as
 many with each step up; an ancestor's points are discounted by the share of
-its text that stands in links.  The element with most points holds the
-article.  Its siblings are kept if they score well too or read like
-paragraphs of the same article.
+its text that stands in links.  The element with most points lies in the
+article, and all text of the article element around it is kept.  A page without
+one keeps the text of the highest element with few links, except for lists of
+links.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising banner bre
     sponsored subscribe subscription toolbar widget""".split())
 WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 SPACES = re.compile(r"\s+")
-#: A sibling is kept from this share of the best score on.
-SIBLING_SHARE = 0.2
+#: The most of an element's text that may stand in links if it is to hold an article.
+FEW_LINKS = 0.25
 
 
 class Node:
@@ -177,16 +178,18 @@ def main_text(html: str) -> str:
         return node.score * (1 - min(1, linked / total))
 
     top = max(characters, key=score)
-    kept = {top}
-    for sibling in top.parent.children if top.parent else ():
-        if isinstance(sibling, Node) and sibling in characters:
-            total, linked = characters[sibling]
-            paragraph = sibling.tag in ("p", "h1", "h2", "pre", "blockquote") and linked < total / 4
-            if paragraph or sibling.score and score(sibling) >= SIBLING_SHARE * score(top):
-                kept.add(sibling)
+    above = [top]
+    while above[-1].parent:
+        above.append(above[-1].parent)
+    articles = [node for node in above if node.tag == "article"] or [node for node in above if node.tag == "main"]
+    whole = articles[-1] if articles else [
+        node for node in above if node is top or characters[node][1] <= FEW_LINKS * characters[node][0]][-1]
+    inner = {top, whole}
 
     def is_kept(node: Node | None) -> bool:
-        while node and node not in kept:
+        while node and node not in inner:
+            if not articles and characters[node][1] > characters[node][0] / 2 and node not in above:
+                return False
             node = node.parent
         return node is not None
 

@@ -19,6 +19,20 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+LONG = "<p>" + "A long paragraph, with commas, about one thing. " * 8 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<article><header><h1>Title</h1></header><div>Lead.</div><section>{}</section><section><p>Short.</p></section></article>",
+    "<main><div>{}</div><div><h3>More</h3><table><tr><td>cells<td>here</table><ul><li>item</ul></div></main>",
+    "<body><div><div>Lead.</div><div>{}</div><div><p>Short.</p></div></div><div><a href=/>Home</a> <a href=/b>B</a></div>"])
+def test_short_parts_beside_a_long_one_are_kept(page):
+    text = main_text(page.format(LONG * 10))
+    for part in ("Title", "Lead.", "Short.", "More", "cells here", "item"):
+        assert (part in text) == (part.split()[0] in page), part
+    assert text.count("A long") == 80 and "Home" not in text
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "a"), (2, None, "<p>é" + "x" * 100_000, "b"), (2, None, "<p>y", "b")],
                                   "page_id long, url string, html string, text string")
