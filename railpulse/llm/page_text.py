@@ -1,13 +1,14 @@
 """Main text of web pages by tree scoring.
 
-The page becomes a tree of elements without the parts that never hold an
-article (menus, forms, scripts, adverts and so on).  Every block of running
-text passes points for its length and its commas to its ancestors, half as
-many with each step up; an ancestor's points are discounted by the share of
-its text that stands in links.  The element with most points lies in the
-article, and all text of the article element around it is kept.  A page without
-one keeps the text of the highest element with few links, except for lists of
-links.
+The page becomes a tree of elements without the parts around an article
+(menus, forms, scripts, adverts and so on).  An element that is marked as such
+a part stays if it holds the article itself, as a wrapper named after its
+sidebar does.  Every block of running text passes points for its length and
+its commas to its ancestors, half as many with each step up; an ancestor's
+points are discounted by the share of its text that stands in links.  The
+element with most points lies in the article, and all text of the article
+element around it is kept.  A page without one keeps the text of the highest
+element with few links, except for lists of links.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from pyspark.sql import DataFrame
 from railpulse.llm.texts import map_texts
 
 #: Elements that hold no article text.
-DROPPED = frozenset("""head title script style noscript template nav aside form button select textarea input
-    iframe object svg canvas audio video dialog menu footer""".split())
+DROPPED = frozenset("""head title script style noscript template button select textarea input iframe object svg
+    canvas audio video""".split())
+#: Elements around an article, unless they hold it.
+OUTER = frozenset("nav aside form dialog menu footer".split())
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand within a block of text.
@@ -39,6 +42,11 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising banner bre
     complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter
     notice notices notification popup promo promoted related replies reply search share sharing sidebar social sponsor
     sponsored subscribe subscription toolbar widget""".split())
+#: Those of them, and elements, that often hold articles or long texts besides the page's own.
+OTHERS = frozenset("aside comment comments disqus footer nav related replies reply".split())
+PARAGRAPHS = frozenset("p pre blockquote".split())
+#: Text outside of paragraph elements counts as a paragraph from so many characters on.
+LONG_TEXT = 80
 WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 SPACES = re.compile(r"\s+")
 #: The most of an element's text that may stand in links if it is to hold an article.
@@ -46,12 +54,14 @@ FEW_LINKS = 0.25
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "score")
+    __slots__ = ("tag", "parent", "children", "dropped", "score", "others", "articles", "paragraphs")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Node | str] = []
         self.score = 0.0
+        # whether it is of a kind in OTHERS; the article elements and the characters in paragraphs that it holds
+        self.others, self.articles, self.paragraphs = False, int(tag in ("article", "main")), 0
 
 
 class TreeBuilder(HTMLParser):
@@ -60,6 +70,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("root", None)
+        self.nodes: list[Node] = []
 
     def close_to(self, tags: tuple[str, ...], stops: tuple[str, ...]) -> None:
         node = self.at
@@ -75,25 +86,48 @@ class TreeBuilder(HTMLParser):
         if tag in ITEMS:
             self.close_to(("dt", "dd") if tag in ("dt", "dd") else ("td", "th") if tag in ("td", "th") else (tag,),
                           ITEMS[tag])
-        node = Node(tag, self.at, tag in DROPPED or self.is_around(tag, attrs))
+        node = Node(tag, self.at, tag in DROPPED)
+        if not node.dropped and (marks := self.marks(tag, attrs)):
+            node.dropped, node.others = True, not OTHERS.isdisjoint(marks)
+        self.nodes.append(node)
         self.at.children.append(node)
         if tag not in EMPTY:
             self.at = node
 
-    def is_around(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """What marks an element as a part around an article."""
         if tag in ("html", "body", "article", "main"):
-            return False
+            return set()
         if tag == "header":
-            return not self.inside("article", "main")
+            return set() if self.inside("article", "main") else {tag}
+        found = {tag} & OUTER
         for name, value in attrs:
             if name in ("hidden", "aria-hidden") and value != "false":
-                return True
-            if name == "style" and value and re.search(r"display\s*:\s*none", value, re.I):
-                return True
-            if name in ("class", "id", "role") and value:
-                if any(word.lower() in AROUND for word in WORDS.findall(value)):
-                    return True
-        return False
+                found.add("hidden")
+            elif name == "style" and value and re.search(r"display\s*:\s*none", value, re.I):
+                found.add("hidden")
+            elif name in ("class", "id", "role") and value:
+                found.update(AROUND.intersection(map(str.lower, WORDS.findall(value))))
+        return found
+
+    def keep_wrappers(self) -> None:
+        """Keep marked elements that hold the page's article or most of its paragraphs.
+
+        Comments and the like can hold articles and long texts of their own, so
+        they stay only if there is next to nothing else.
+        """
+        # children come after their parents
+        for node in reversed(self.nodes):
+            if not node.others and node.tag not in DROPPED:
+                node.parent.articles += node.articles
+                node.parent.paragraphs += node.paragraphs
+        page = self.root
+        for node in self.nodes:
+            if node.dropped and node.tag not in DROPPED:
+                if node.others:
+                    node.dropped = page.articles > 0 or node.paragraphs <= 10 * page.paragraphs
+                else:
+                    node.dropped = not node.articles and 2 * node.paragraphs <= page.paragraphs
 
     def inside(self, *tags: str) -> bool:
         node = self.at
@@ -114,6 +148,11 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.at.children.append(data)
+        node = self.at
+        while node.tag in INLINE and node.tag != "a":
+            node = node.parent
+        if node.tag in PARAGRAPHS or len(data) >= LONG_TEXT and node.tag != "a":
+            node.paragraphs += len(data)
 
 
 def blocks(node: Node) -> Iterator[tuple[Node, str, int]]:
@@ -155,6 +194,7 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    builder.keep_wrappers()
     found = list(blocks(builder.root))
     if not found:
         return ""

@@ -33,6 +33,16 @@ def test_short_parts_beside_a_long_one_are_kept(page):
     assert text.count("A long") == 80 and "Home" not in text
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='has-sidebar'>", "</div>"), ("<div id='content-sidebar-wrap'><div class='search-results-page'>", "</div></div>"),
+    ("<form action=/page>", "</form>")])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_marked_wrappers_keep_the_article(start, end, tag):
+    comments = "<div class=comments><article><p>I, for one, disagree</p></article></div>"
+    text = main_text(f"{start}<{tag}>{LONG}</{tag}><div class=sidebar><p>Most read</p></div>{end}{comments}<footer>us</footer>")
+    assert text.startswith("A long") and text.endswith("one thing.")
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "a"), (2, None, "<p>é" + "x" * 100_000, "b"), (2, None, "<p>y", "b")],
                                   "page_id long, url string, html string, text string")
