@@ -9,7 +9,11 @@ then measures how many words must change to turn one into the other.
 
 Documents with the same words form one class before anything is compared.  A
 bucket of equal sketches gives pairs of its first document with each other one,
-never all pairs, and links are closed to classes by passing on the smallest id.
+never all pairs.  Where the first document is unlike a member, as when many
+documents share a passage, the bucket's members are sketched again by the
+k-mers that its first document lacks, and meet in new buckets with first
+documents of their own, until no first document is unlike a member.  Links are
+closed to classes by passing on the smallest id.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from railpulse.llm.texts import map_texts
 
 WORD = re.compile(r"\w+")
 KMER_WORDS, SKETCHES = 5, 16
+#: Sketches of the k-mers that first documents lack, by one k-mer each: near copies may have a third of these in common.
+REST_SKETCHES = 32
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                 0xA0761D6478BD642F], dtype=np.uint64)
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -73,6 +79,14 @@ def sketches(kmers: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def rest_sketches(kmers: np.ndarray, turn: int) -> list[int]:
+    """One hash per sketch of its smallest k-mer; every turn has sketches of its own."""
+    if not len(kmers):
+        return []
+    seeds = np.random.default_rng((5, turn)).integers(1, 1 << 63, REST_SKETCHES, dtype=np.uint64) | np.uint64(1)
+    return [int(kmers[mixed(kmers * seed).argmin()].view(np.int64)) for seed in seeds]
+
+
 def sketch_text(text: str) -> tuple:
     """``words, n_words, codes, bands``: a digest of the words, their number, 16-bit codes and sketches."""
     words = WORD.findall(text.lower())
@@ -112,6 +126,8 @@ def similarity(left: np.ndarray, right: np.ndarray, least: float) -> float:
     """The share of the longer text's words that an alignment leaves unchanged, or 0 if below ``least``."""
     longest = max(len(left), len(right))
     most = int(longest * (1 - least) + 1e-9)
+    if longest - min(len(left), len(right)) > most:
+        return 0.0
     shared = np.minimum(np.bincount(left, minlength=1 << 16), np.bincount(right, minlength=1 << 16)).sum()
     if longest - shared > most:
         return 0.0
@@ -119,18 +135,83 @@ def similarity(left: np.ndarray, right: np.ndarray, least: float) -> float:
     return 0.0 if edits is None else 1 - edits / longest
 
 
-def verified(pairs: DataFrame, least: float) -> DataFrame:
-    """``left, right`` of the pairs whose word codes align well enough."""
-    schema = pa.schema([("left", pa.int64()), ("right", pa.int64())])
+def compared(pairs: DataFrame, least: float) -> DataFrame:
+    """``left, right, near, common`` of the pairs.
+
+    ``near`` tells whether their word codes align well enough, and the bits of
+    ``common`` which k-mers of ``right`` are in ``left`` too.
+    """
+    schema = pa.schema([("left", pa.int64()), ("right", pa.int64()), ("near", pa.bool_()), ("common", pa.binary())])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fine = [similarity(np.frombuffer(a.as_py(), "<u2"), np.frombuffer(b.as_py(), "<u2"), least) >= least
-                    for a, b in zip(batch.column(2), batch.column(3))]
-            kept = batch.select([0, 1]).filter(pa.array(fine, pa.bool_()))
-            yield pa.RecordBatch.from_arrays(kept.columns, schema=schema)
+            near, common = [], []
+            for a, b in zip(batch.column(2), batch.column(3)):
+                left, right = np.frombuffer(a.as_py(), "<u2"), np.frombuffer(b.as_py(), "<u2")
+                near.append(similarity(left, right, least) >= least)
+                common.append(np.packbits(np.isin(code_kmers(right), code_kmers(left))).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near, pa.bool_()),
+                                              pa.array(common, pa.binary())], schema=schema)
+
+    return pairs.select("left", "right", "left_codes", "right_codes").mapInArrow(
+        check, "left long, right long, near boolean, common binary")
+
 
-    return pairs.select("left", "right", "left_codes", "right_codes").mapInArrow(check, "left long, right long")
+def code_kmers(codes: np.ndarray) -> np.ndarray:
+    return labelled_kmers(codes.astype(np.uint64))
+
+
+def sketched_rests(members: DataFrame, turn: int) -> DataFrame:
+    """``id, common, bands``: the union of a member's ``commons`` and the sketches of its k-mers outside of it."""
+    schema = pa.schema([("id", pa.int64()), ("common", pa.binary()), ("bands", pa.list_(pa.int64()))])
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common, bands = [], []
+            for codes, found in zip(batch.column(1), batch.column(2)):
+                kmers = code_kmers(np.frombuffer(codes.as_py(), "<u2"))
+                bits = np.zeros((len(kmers) + 7) // 8, np.uint8)
+                for some in found.as_py():
+                    # rows that repeat an id with another text have bits of another length
+                    if len(some) == len(bits):
+                        bits |= np.frombuffer(some, np.uint8)
+                common.append(bits.tobytes())
+                bands.append(rest_sketches(kmers[np.unpackbits(bits, count=len(kmers)) == 0], turn))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(common, pa.binary()),
+                                              pa.array(bands, pa.list_(pa.int64()))], schema=schema)
+
+    return members.select("id", "codes", "commons").mapInArrow(sketch, "id long, common binary, bands array<long>")
+
+
+def near_links(sketched: DataFrame, codes: DataFrame, least: float) -> DataFrame:
+    """``left, right`` of near documents, from the ``id, bands`` of distinct ones and the ``id, codes`` of all.
+
+    Members of a bucket whose first document is unlike one of them go on to the
+    next turn without the k-mers of that first document.  They lose some each
+    turn, so the turns come to an end, and no pair is compared twice.
+    """
+    links, before, turn = None, None, 0
+    while True:
+        banded = sketched.select("id", F.posexplode("bands").alias("sketch", "band"))
+        firsts = (banded.groupBy("sketch", "band").agg(F.min("id").alias("left"), F.count("*").alias("n"))
+                  .where(F.col("n") > 1).drop("n"))
+        pairs = (banded.join(firsts, ["sketch", "band"]).where(F.col("id") != F.col("left"))
+                 .select("left", F.col("id").alias("right")).distinct())
+        with_codes = (pairs.join(codes.select(F.col("id").alias("right"), F.col("codes").alias("right_codes")), "right")
+                      .join(codes.select(F.col("id").alias("left"), F.col("codes").alias("left_codes")), "left"))
+        found = stored(compared(with_codes, least), "compared")
+        near = found.where("near").select("left", "right")
+        links = links.unionByName(near) if links else near
+        unlike = found.where(~F.col("near"))
+        if unlike.isEmpty():
+            return links
+        again = (found.join(unlike.select("left").distinct(), "left", "left_semi")
+                 .select(F.col("right").alias("id"), "common", F.lit(True).alias("goes_on")))
+        if before:
+            again = again.unionByName(before.select("id", "common", F.lit(False).alias("goes_on")))
+        turn += 1
+        members = again.groupBy("id").agg(F.collect_list("common").alias("commons"), F.max("goes_on").alias("goes_on"))
+        sketched = before = stored(sketched_rests(members.where("goes_on").join(codes, "id"), turn), "rests")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -167,18 +248,10 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), "text"), ["doc_id"],
         "words binary, n_words int, codes binary, bands array<long>", lambda: sketch_text), "sketches")
     # equal words give equal sketches, so any row's will do
-    distinct = stored(sketched.groupBy("words").agg(F.min("doc_id").alias("id"), F.first("n_words").alias("n_words"),
-                                                    F.first("bands").alias("bands")), "distinct-texts")
-    banded = distinct.select("id", "n_words", F.posexplode("bands").alias("sketch", "band"))
-    firsts = (banded.groupBy("sketch", "band").agg(F.min(F.struct("id", "n_words")).alias("first"), F.count("*").alias("n"))
-              .where(F.col("n") > 1).drop("n"))
-    near = F.least("n_words", "first.n_words") >= F.lit(least) * F.greatest("n_words", "first.n_words") - 1e-6
-    pairs = (banded.join(firsts, ["sketch", "band"]).where((F.col("id") != F.col("first.id")) & near)
-             .select(F.col("first.id").alias("left"), F.col("id").alias("right")).distinct())
-    codes = sketched.select("doc_id", "codes")
-    with_codes = (pairs.join(codes.select(F.col("doc_id").alias("right"), F.col("codes").alias("right_codes")), "right")
-                  .join(codes.select(F.col("doc_id").alias("left"), F.col("codes").alias("left_codes")), "left"))
-    classes = connected(verified(with_codes, least)).withColumnRenamed("class_id", "linked")
+    distinct = stored(sketched.groupBy("words").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")),
+                      "distinct-texts")
+    links = near_links(distinct, sketched.select(F.col("doc_id").alias("id"), "codes"), least)
+    classes = connected(links).withColumnRenamed("class_id", "linked")
     texts = distinct.select("words", "id").join(classes, "id", "left").select(
         "words", F.coalesce("linked", "id").alias("class_id"))
     return sketched.select("doc_id", "words").join(texts, "words").select("doc_id", "class_id")

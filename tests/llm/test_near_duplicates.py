@@ -65,6 +65,17 @@ def test_classes(spark):
     assert near_duplicates(docs.limit(0)).isEmpty() and drop_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_near_copies_among_unlike_texts_with_a_common_passage(spark):
+    draw = random.Random(6)
+    passage, rows = words(draw, 156), []
+    for i in range(150):
+        own = words(draw, 44)
+        rows += [(i, " ".join(passage + own)), (1000 + i, " ".join(passage + own[:27] + words(draw, 17)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(row["doc_id"], row["class_id"]) for row in near_duplicates(docs).collect()} == {
+        (i, i % 1000) for i, _ in rows}
+
+
 def test_long_text_sketches():
     from railpulse.llm.order_minhash import SKETCHES, labelled_kmers, sketches
     codes = np.arange(300_000, dtype=np.uint64)
