@@ -35,8 +35,8 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 #: out, one of two equal letters that is left out, a symbol that stands for nothing.
 AS_LETTER, AS_REPEAT, AS_DOUBLE, AS_STRAY = -1.0, -1.0, -5.0, -12.0
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Tokens with a symbol beside a letter, or with a letter three times in a row.
-DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+(<€£]+[^\W\d_]|^[0-9@$|+(<€£]+[^\W\d_]|[^\W\d_][0-9$]$|([^\W\d_])\1\1")
+#: Tokens with a letter and a look-alike symbol, or with a letter three times in a row.
+DISGUISED = re.compile(r"[^\W\d_].*[0-9@$!|+(<€£]|[0-9@$!|+(<€£].*[^\W\d_]|([^\W\d_])\1\1", re.S)
 RUN = re.compile(r"(.)\1\1")
 #: Single characters, each apart from the next by the same separator.
 SPACED = re.compile(r"(?<!\S)\S([ .\-_*])\S(?:\1\S)+(?!\S)")

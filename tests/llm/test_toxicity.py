@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from railpulse.llm.toxicity import drop_toxic, restore, score_toxicity, trigram_scores
+from railpulse.llm.toxicity import drop_toxic, restore, score_toxicity, token_words, trigram_scores
 
 CLEAN = "the river runs past green hills and old stone walls where people walk in morning light talking about their gardens".split()
 BAD = ["blorgful", "snavity", "kretchin"]
@@ -30,6 +30,12 @@ def test_disguised_words_are_restored(texts):
     assert restore("kreeeetch1n", scores) == "kretchin"
 
 
+def test_symbols_at_the_end(texts):
+    scores = trigram_scores(texts).tolist()
+    for token, word in [("blorgfu|", "blorgful"), ("snavi+y", "snavity"), ("wa11", "wall"), ("ligh+", "light")]:
+        assert word in token_words(token, scores), token
+
+
 def test_held_out_scores(texts):
     labels = texts.where("doc_id < 600 and doc_id % 4 <> 1").select("doc_id", "toxic")
     scored = {row["doc_id"]: row for row in score_toxicity(texts.drop("toxic"), labels).collect()}
