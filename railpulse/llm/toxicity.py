@@ -4,7 +4,8 @@ Writers hide words by look-alike symbols, spacing and repeated letters.  Each
 disguised token is a noisy channel's output: a lattice holds the letters that
 every character may stand for, and a Viterbi search picks the path that a
 character trigram model finds likeliest.  The model is counted over all
-documents.  Ordinary words are their own only path and need no search.
+documents.  Ordinary words are their own only path and need no search.  Words
+that run together are also read apart wherever the model allows for a break.
 
 The restored words and their beginnings then decide: labelled texts show which
 of them stand almost only in toxic texts, and more often than chance has it.
@@ -34,16 +35,23 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 #: Log-probabilities of the channel: a symbol for a letter, a letter of a run of three or more that is left
 #: out, one of two equal letters that is left out, a symbol that stands for nothing.
 AS_LETTER, AS_REPEAT, AS_DOUBLE, AS_STRAY = -1.0, -1.0, -5.0, -12.0
+#: The same for look-alike symbols that may also stand between words.
+AS_BREAK = {"!": -1.0, "(": -1.0, "|": -6.0, "+": -6.0, "<": -6.0}
+#: A break between two letters is possible if the text is at most so much less likely with it, as a log-probability.
+POSSIBLE_BREAK = -3.0
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Tokens with a letter and a look-alike symbol, or with a letter three times in a row.
 DISGUISED = re.compile(r"[^\W\d_].*[0-9@$!|+(<€£]|[0-9@$!|+(<€£].*[^\W\d_]|([^\W\d_])\1\1", re.S)
 RUN = re.compile(r"(.)\1\1")
 #: Single characters, each apart from the next by the same separator.
 SPACED = re.compile(r"(?<!\S)\S([ .\-_*])\S(?:\1\S)+(?!\S)")
+#: Symbols that stand for no letter, and those at the edges of a token that belong to no word.
+BETWEEN = re.compile(r"[^\w@$!|+(<€£]+|_+")
 EDGES = ".,;:!?\"'()[]{}*&%#~`-_=/\\«»„“”…"
 #: Letter classes of the trigram model: 0 between words, 1 to 26 for a to z, 27 for other letters.
 CLASSES = 28
-LONGEST_TOKEN = 64
+#: No word has more letters.
+LONGEST_WORD = 64
 #: Beginnings of words that count as features, in letters.
 BEGINNINGS = (4, 5, 6)
 
@@ -93,45 +101,86 @@ def trigram_scores(docs: DataFrame) -> np.ndarray:
 
 
 def restore(token: str, scores: list, separator: str = "") -> str:
-    """The likeliest reading of a disguised token, by Viterbi search over pairs of letters."""
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    """The likeliest reading of a disguised token, by Viterbi search over pairs of letters; may have several words."""
+    # a path is its last letter and the path before it
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     before, letters = "", folded(token).replace(separator, "") if separator else folded(token)
     in_runs = {run[1] for run in RUN.finditer(letters)}
-    for character in letters[:LONGEST_TOKEN]:
+    for character in letters:
         options = [(character, 0.0)] if character.isalpha() else [
             (letter, AS_LETTER) for letter in LOOKALIKES.get(character, "")]
+        if character in AS_BREAK:
+            options.append((" ", AS_BREAK[character]))
         if character == before:
-            options.append(("", AS_REPEAT if character in in_runs else AS_DOUBLE))
+            options.append(("", AS_REPEAT if character in in_runs else AS_DOUBLE if character.isalpha() else AS_STRAY))
         elif not character.isalpha():
             options.append(("", AS_STRAY))
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (first, second), (score, text) in best.items():
+        reached: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (first, second), (score, path) in best.items():
             for letter, cost in options:
                 state, total = (first, second), score + cost
                 if letter:
-                    third = ord(letter) - 96 if "a" <= letter <= "z" else 27
+                    third = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
                     state, total = (second, third), total + scores[first][second][third]
                 if state not in reached or total > reached[state][0]:
-                    reached[state] = (total, text + letter)
+                    reached[state] = (total, (letter, path) if letter else path)
         best = reached
         before = character
-    return max((score + scores[first][second][0], text) for (first, second), (score, text) in best.items())[1]
+    path = max(((score + scores[first][second][0], path) for (first, second), (score, path) in best.items()),
+               key=lambda end: end[0])[1]
+    found = []
+    while path:
+        letter, path = path
+        found.append(letter)
+    return "".join(reversed(found)).strip()
+
+
+def words_apart(letters: str, scores: list) -> set[str]:
+    """The words that letters without breaks may hold, between any two places where a break is possible."""
+    classes = [0, 0, *(ord(x) - 96 if "a" <= x <= "z" else 27 for x in letters), 0]
+    breaks = [0]
+    for at in range(1, len(letters)):
+        a, b, c, d = classes[at:at + 4]
+        if (scores[a][b][0] + scores[b][0][c] + scores[0][c][d]
+                - scores[a][b][c] - scores[b][c][d]) >= POSSIBLE_BREAK:
+            breaks.append(at)
+    breaks.append(len(letters))
+    words = {letters}
+    for i, start in enumerate(breaks):
+        for end in breaks[i + 1:i + 1 + LONGEST_WORD]:
+            if end - start > LONGEST_WORD:
+                break
+            words.add(letters[start:end])
+    return words
+
+
+def readings(token: str, scores: list, separator: str = "") -> set[str]:
+    """The words of a disguised token's likeliest reading, as they stand and apart."""
+    plain = set(LETTERS.findall(token))
+    return set().union(*[{word} if word in plain else words_apart(word, scores)
+                         for word in restore(token, scores, separator).split()])
 
 
 def token_words(token: str, scores: list) -> set[str]:
-    """The words of text without white space in small letters, and its likeliest reading if it is disguised."""
+    """The words of text without white space in small letters, and those of its likeliest readings if it is disguised.
+
+    Symbols that look like no letter may part words or stand within one, and
+    those at the edges may be letters or not, so both are read.
+    """
     low = token.lower()
     words = set(LETTERS.findall(low))
     if not low.isalpha():
-        low = low.strip(EDGES)
-    if DISGUISED.search(low):
-        words.add(restore(low, scores))
+        for part in {low.strip(EDGES), *BETWEEN.split(low)}:
+            if DISGUISED.search(part):
+                words |= readings(part, scores)
+    elif DISGUISED.search(low):
+        words |= readings(low, scores)
     return words
 
 
 def spaced_words(text: str, scores: list) -> set[str]:
-    """The likeliest readings of words whose letters stand apart."""
-    return {restore(run[0], scores, run[1]) for run in SPACED.finditer(text)}
+    """The words of the likeliest readings of runs whose letters stand apart."""
+    return set().union(*[readings(run[0], scores, run[1]) for run in SPACED.finditer(text)])
 
 
 def restored_words(text: str, scores: list) -> set[str]:

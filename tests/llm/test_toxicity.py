@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from railpulse.llm.toxicity import drop_toxic, restore, score_toxicity, token_words, trigram_scores
+from railpulse.llm.toxicity import drop_toxic, restore, score_toxicity, spaced_words, token_words, trigram_scores
 
 CLEAN = "the river runs past green hills and old stone walls where people walk in morning light talking about their gardens".split()
 BAD = ["blorgful", "snavity", "kretchin"]
@@ -30,10 +30,13 @@ def test_disguised_words_are_restored(texts):
     assert restore("kreeeetch1n", scores) == "kretchin"
 
 
-def test_symbols_at_the_end(texts):
+def test_symbols_at_the_end_and_joined_words(texts):
     scores = trigram_scores(texts).tolist()
-    for token, word in [("blorgfu|", "blorgful"), ("snavi+y", "snavity"), ("wa11", "wall"), ("ligh+", "light")]:
+    for token, word in [("blorgfu|", "blorgful"), ("snavi+y", "snavity"), ("snav1+y!", "snavity"), ("wa11", "wall"),
+                        ("ligh+", "light"), ("!n", "in"), ("past-sn4vity", "snavity"), ("walking" * 20 + "-bl0rgful", "blorgful")]:
         assert word in token_words(token, scores), token
+    assert "blorgful" in spaced_words("and " + " ".join("the" + "blorgful"), scores)
+    assert "snavity" in spaced_words(" ".join("walk in morning light ".replace(" ", "") * 10 + "snavity"), scores)
 
 
 def test_held_out_scores(texts):
