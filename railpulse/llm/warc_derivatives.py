@@ -64,12 +64,21 @@ def joined_chunks(body: bytes) -> bytes:
 
 
 def unpacked(body: bytes) -> bytes:
-    """A gzip or zlib body unpacked, as far as it is whole; any other body as it is."""
-    unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    """A gzip body with all its members, or a deflate one, unpacked as far as it is whole; any other body as it is."""
+    parts, rest = [], body
     try:
-        return unpacker.decompress(body)
+        while rest:
+            unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+            parts.append(unpacker.decompress(rest))
+            rest = unpacker.unused_data
     except zlib.error:
-        return body
+        # some servers send deflate without its header; plain text could pass for that, but has no high bytes
+        if not parts and not body.isascii():
+            try:
+                return zlib.decompressobj(-zlib.MAX_WBITS).decompress(body) or body
+            except zlib.error:
+                return body
+    return b"".join(parts) or body
 
 
 def decoded(body: bytes, names: list[bytes]) -> tuple[str, str]:

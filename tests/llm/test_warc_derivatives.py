@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 
 import pytest
 
@@ -29,6 +30,8 @@ def test_visible_text(page, text):
     (response("<meta charset=cp1252>é".encode("cp1252")), "cp1252", "é"),
     (response(b"a\r\nb\rc", "Content-Type: text/plain; charset=undefined"), "utf-8", "a\nb\nc"),
     (response(gzip.compress(b"packed"), "Content-Encoding: gzip"), "utf-8", "packed"),
+    (response(gzip.compress(b"packed ") + gzip.compress(b"twice"), "Content-Encoding: gzip"), "utf-8", "packed twice"),
+    (response(zlib.compress(b"bare " * 9)[2:-4], "Content-Encoding: deflate"), "utf-8", " ".join(["bare"] * 9)),
     (response(b"3\r\none\r\n4;x\r\n two\r\n0\r\n\r\n", "Transfer-Encoding: chunked"), "utf-8", "one two"),
     (response(b"not chunked", "Transfer-Encoding: chunked"), "utf-8", "not chunked"),
     (response(b"\x89PNG", "Content-Type: image/png"), None, None)])
