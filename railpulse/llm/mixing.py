@@ -124,10 +124,12 @@ def repeat_documents(docs: DataFrame, seed: int = 11, **options: object) -> Data
     """The documents of the mix: each as often as the mix takes it, rounded up or down by a seeded draw.
 
     Whole documents stay whole, and a document whose every word is taken once
-    or more is never left out.
+    or more is never left out.  Documents without words weigh nothing in the mix
+    and are taken once.
     """
     taken = mix_documents(docs, seed=seed, **options).select(
-        F.col("doc_id").alias("of_doc"), (F.col("taken") / F.greatest("size", F.lit(1))).alias("passes"))
+        F.col("doc_id").alias("of_doc"), F.when(F.col("size") == 0, 1.0).otherwise(
+            F.col("taken") / F.greatest("size", F.lit(1))).alias("passes"))
     draw = F.pmod(F.xxhash64(F.lit(seed + 2), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     times = F.floor(F.col("passes") + draw).cast("int")
     per_doc = taken.groupBy("of_doc").agg(F.avg("passes").alias("passes"))

@@ -44,4 +44,5 @@ def test_repeats_follow_the_mix(docs):
     words = sum(len((row["text"] or "").split()) for row in mixed.collect())
     whole = sum(len((row["text"] or "").split()) for row in docs.collect())
     assert words == pytest.approx(1.5 * whole, rel=0.1)
+    assert mixed.where("doc_id = 2").count() == 1
     assert mix_documents(docs.limit(0)).isEmpty() and repeat_documents(docs.limit(0)).isEmpty()
