@@ -241,6 +241,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Documents are linked if an alignment leaves at least the share ``least`` of
     the longer one's words unchanged; letter case and punctuation do not count.
+    Pairs are found almost surely if they share 80% of all their runs of five
+    words.  Single changed words spread over a text break more runs: of pairs
+    with 90% unchanged words about 5% are missed, with 85% about a quarter.
     Texts without words are one class only if they are equal, NULL counting as
     empty.  Rows with a NULL id stay out of all classes.
     """
