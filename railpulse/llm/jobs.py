@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import (hashing_search, mixing, order_minhash, page_text, secrets, token_planes, toxicity,
-                           tree_search, word_bpe)
+from railpulse.llm import (hashing_search, mixing, order_minhash, page_text, secrets, string_kernel, token_planes,
+                           toxicity, tree_search, word_bpe)
 from railpulse.sources.workspace import new_run_dir
 
 
@@ -40,8 +40,12 @@ def training_labels(labels: DataFrame) -> DataFrame:
     return labels.where(~is_held_out())
 
 
+def id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return id_checksum() % 4 == 2
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +78,10 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mixing.mix_documents(table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; a third, by the checksum of the id, is held out of learning."""
+    docs, held_out = table(spark, tables_dir, "documents"), id_checksum() % 3 == 1
+    predicted = string_kernel.predict_languages(docs, string_kernel.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
