@@ -1,16 +1,19 @@
 """One job per operator, as a function of ``(spark, tables_dir)``.
 
 Tables are Parquet datasets in ``tables_dir``: ``documents``, ``labels``,
-``embeddings`` and ``pages``.
+``benchmark``, ``embeddings`` and ``pages``.  Where SQL can state a job's result,
+``sql/<job>.sql`` does so in DuckDB's dialect, for the tests to compare.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import (hashing_search, mixing, order_minhash, page_text, secrets, string_kernel, token_planes,
-                           toxicity, tree_search, word_bpe)
+from railpulse.llm import (hashing_search, lexical_search, mixing, order_minhash, page_text, secrets,
+                           string_kernel, token_planes, toxicity, tree_search, word_bpe)
 from railpulse.sources.workspace import new_run_dir
 
 
@@ -18,6 +21,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def reference_sql(job: str) -> str:
+    """The result of a job as DuckDB SQL over views named after the tables."""
+    return (resources.files(__package__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest other vectors found for every vector whose id 100 divides."""
     return hashing_search.nearest_neighbours(table(spark, tables_dir, "embeddings"), every=100, k=10)
@@ -85,3 +93,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = table(spark, tables_dir, "documents"), id_checksum() % 3 == 1
     predicted = string_kernel.predict_languages(docs, string_kernel.fit_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def item_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that share the most telling terms with each benchmark item."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
