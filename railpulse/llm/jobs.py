@@ -12,8 +12,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import (hashing_search, lexical_search, mixing, order_minhash, page_text, secrets,
-                           string_kernel, token_planes, toxicity, tree_search, word_bpe)
+from railpulse.llm import (collocations, hashing_search, lexical_search, mixing, order_minhash, page_text,
+                           secrets, string_kernel, token_planes, toxicity, tree_search, word_bpe)
 from railpulse.sources.workspace import new_run_dir
 
 
@@ -98,3 +98,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 documents that share the most telling terms with each benchmark item."""
     return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(table(spark, tables_dir, "documents"), least=30, most=2000)
