@@ -6,29 +6,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from railpulse.functions.parsing import iso_utc_timestamp
 from railpulse.operators.departures import enrich_delays, flatten_departures
 from railpulse.operators.joins import measured
-from railpulse.schemas import FEEDS, TRIP_COLUMNS
+from railpulse.schemas import FEEDS, TRIP_COLUMNS, TRIPS
 
 FACT_KEY = ["ingested_at", "station_abbr", "destination_abbr", "estimate_pos"]
 FACT_COLUMNS = ["ingested_at", "station_abbr", "destination_abbr", "estimate_pos",
                 "station_name", "line_color", "delay_seconds", "is_delayed", "delay_category"]
 MERGE_COLUMNS = ["ingested_at", "station_abbr", "destination_abbr", "estimate_pos",
                  "line_color", "delay_seconds"]
+MERGED_ROWS = StructType([StructField("estimate_pos", IntegerType()) if name == "estimate_pos" else TRIPS[name]
+                          for name in [*MERGE_COLUMNS, "ingestion_date"]])
 
 
-def valid_departure_poll() -> Column:
-    """True for departure polls fit for staging: departure feed, parseable time, a payload."""
-    return ((F.col("feed_type") == F.lit(FEEDS[0]))
-            & iso_utc_timestamp(F.col("ingested_at")).isNotNull()
-            & F.col("payload").isNotNull())
+def departure_poll_reject_reason() -> Column:
+    """Why a poll is unfit for staging: ``other_feed``, ``bad_timestamp`` or ``missing_payload``; NULL when it is fit."""
+    return (F.when(~F.col("feed_type").eqNullSafe(FEEDS[0]), F.lit("other_feed"))
+            .when(iso_utc_timestamp(F.col("ingested_at")).isNull(), F.lit("bad_timestamp"))
+            .when(F.col("payload.root").isNull(), F.lit("missing_payload")))
 
 
 def valid_departure_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Only the polls ``valid_departure_poll`` accepts."""
-    return snapshots.filter(valid_departure_poll())
+    """Only the polls without a ``departure_poll_reject_reason``."""
+    return snapshots.filter(departure_poll_reject_reason().isNull())
 
 
 def stg_trips(snapshots: DataFrame) -> DataFrame:

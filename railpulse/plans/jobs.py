@@ -7,7 +7,9 @@ lineage of a long job is cut at each written table.
 
 from __future__ import annotations
 
+import datetime
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,21 +19,22 @@ from pyspark.sql import functions as F
 from railpulse.functions.classify import ingestion_date
 from railpulse.operators import metrics
 from railpulse.operators.advisories import ADVISORY_COLUMNS
-from railpulse.operators.caching import releasing
+from railpulse.operators.caching import keep, releasing
 from railpulse.operators.departures import departures_to_trips, select_feed
 from railpulse.operators.models import (
-    FACT_KEY, MERGE_COLUMNS, dim_stations, int_trip_delays, merge_by_key, stg_trips,
-    valid_departure_poll, with_current_station_name,
+    FACT_KEY, MERGE_COLUMNS, MERGED_ROWS, dim_stations, int_trip_delays, merge_by_key, stg_trips,
+    departure_poll_reject_reason, with_current_station_name,
 )
-from railpulse.schemas import SERVING_COLUMNS, TRIP_COLUMNS
+from railpulse.operators.rollups import DATASETS, FIGURES, daily_figures
+from railpulse.schemas import SERVING_COLUMNS, TRIP_COLUMNS, TRIPS
 from railpulse.session import use_utc
+from railpulse.sources.dated import read_dates, replace_dates
 from railpulse.sources.extract import data_lines, export_csv, load_csv, parse_lines, read_export
-from railpulse.sources.responses import departure_reject_reason, wrap_envelopes
+from railpulse.sources.responses import departure_reject_reason, validate_responses, wrap_envelopes
 from railpulse.sources.sinks import (
     latest_version, read_trips, replace_table, version_path, write_parquet,
 )
 from railpulse.sources.snapshots import land_snapshots, read_snapshots
-from railpulse.sources.workspace import path_exists
 
 
 @dataclass
@@ -104,7 +107,7 @@ def warehouse_load_job(spark: SparkSession, extract: DataFrame, table_path: str,
     write_parquet(parsed.filter(F.col("reason").isNotNull())
                   .select("file_name", "line_no", "line", "reason"), rejects_path)
     rows = parsed.filter(F.col("reason").isNull()).select(*TRIP_COLUMNS)
-    table = replace_table(spark, rows, table_path, os.path.join(out_dir, "staged_rows"))
+    table = replace_table(spark, rows, table_path)
     parsed.unpersist()
     loaded = table.count()
     return WarehouseLoadResult(table, spark.read.parquet(rejects_path), loaded,
@@ -118,7 +121,7 @@ def warehouse_load_files(spark: SparkSession, extract_path: str, table_path: str
     rows, rejects = load_csv(spark, extract_path)
     rejects_path = os.path.join(out_dir, "quarantine")
     write_parquet(rejects, rejects_path)
-    table = replace_table(spark, rows, table_path, os.path.join(out_dir, "staged_rows"))
+    table = replace_table(spark, rows, table_path)
     return WarehouseLoadResult(table, spark.read.parquet(rejects_path), table.count(),
                                metrics.top_delayed_trains(table, 5))
 
@@ -126,11 +129,29 @@ def warehouse_load_files(spark: SparkSession, extract_path: str, table_path: str
 def ingest_responses_job(spark: SparkSession, responses: DataFrame, staging_dir: str) -> DataFrame:
     """Stage kept responses as envelopes, appended by date and feed; returns the envelopes."""
     use_utc(spark)
-    envelopes = wrap_envelopes(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    envelopes = wrap_envelopes(responses)
     land_snapshots(envelopes, staging_dir)
     return envelopes
 
 
+@dataclass
+class CheckedResponses:
+    valid: DataFrame
+    quarantine: DataFrame
+
+
+@releasing
+def validate_snapshots_job(spark: SparkSession, responses: DataFrame, out_dir: str) -> CheckedResponses:
+    """Write rejected responses with their ``reject_reason`` to ``quarantine`` and the others, unchanged, to ``valid``."""
+    use_utc(spark)
+    checked = keep(validate_responses(responses))  # bodies are parsed once for both tables
+    valid, quarantine = os.path.join(out_dir, "valid"), os.path.join(out_dir, "quarantine")
+    write_parquet(checked.where("reject_reason IS NULL").drop("reject_reason"), valid)
+    write_parquet(checked.where("reject_reason IS NOT NULL"), quarantine)
+    return CheckedResponses(spark.read.schema(responses.schema).parquet(valid),
+                            spark.read.schema(checked.schema).parquet(quarantine))
+
+
 @dataclass
 class LayeredModels:
     fact: DataFrame
@@ -141,14 +162,14 @@ class LayeredModels:
 def layered_models_build(spark: SparkSession, snapshots: DataFrame, out_dir: str) -> LayeredModels:
     """Build staging, intermediate, station-dimension and fact tables from departure polls.
 
-    Invalid polls go to a quarantine table; each layer is written and read
+    Invalid polls go to a quarantine table with their reason; each layer is written and read
     back before the next is built from it.
     """
     use_utc(spark)
     paths = {name: os.path.join(out_dir, name) for name in
              ("quarantine", "stg_trips", "int_trip_delays", "dim_stations", "fact_delays")}
-    valid = valid_departure_poll()
-    write_parquet(snapshots.filter(~F.coalesce(valid, F.lit(False))), paths["quarantine"])
+    rejected = snapshots.withColumn("reject_reason", departure_poll_reject_reason()).where("reject_reason IS NOT NULL")
+    write_parquet(rejected, paths["quarantine"])
     write_parquet(stg_trips(snapshots), paths["stg_trips"])
     stg = spark.read.schema(stg_trips(snapshots).schema).parquet(paths["stg_trips"])
     write_parquet(int_trip_delays(stg), paths["int_trip_delays"], ["ingestion_date"])
@@ -162,33 +183,52 @@ def layered_models_build(spark: SparkSession, snapshots: DataFrame, out_dir: str
 
 
 @releasing
-def merge_into_fact(spark: SparkSession, batch: DataFrame, table_path: str, staging_path: str) -> None:
-    """Upsert one batch of fact rows into the date-partitioned fact table by key.
+def merge_into_fact(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
+    """Upsert one batch of fact rows into the fact table by key.
 
-    Only the date partitions the batch touches are read, merged and
-    rewritten (dynamic partition overwrite from a staged copy); a key's date
-    follows from its poll time, so a key never spans partitions.
+    Only the dates that the batch touches are read, merged and written anew; a
+    key's date follows from its poll time, so a key never spans dates.
     """
-    batch = batch.select(*MERGE_COLUMNS).withColumn(
-        "ingestion_date", ingestion_date(F.col("ingested_at"))).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = keep(batch.select(*MERGE_COLUMNS).withColumn("ingestion_date", ingestion_date(F.col("ingested_at"))))
     # One row per touched date: bounded by the dates a batch spans.
-    dates = [r[0] for r in batch.select("ingestion_date").distinct().collect()]
-    merged_cols = MERGE_COLUMNS + ["ingestion_date"]
-    if not path_exists(spark, table_path):
-        current = None
-    else:
-        known = [d for d in dates if d is not None]
-        touched = F.col("ingestion_date").isin(known) if known else F.lit(False)
-        if None in dates:
-            touched = touched | F.col("ingestion_date").isNull()
-        current = spark.read.schema(batch.schema).parquet(table_path).filter(touched) \
-            .select(*merged_cols)
-    merged = merge_by_key(current, batch.select(*merged_cols), FACT_KEY).select(*merged_cols)
-    write_parquet(merged, staging_path, ["ingestion_date"])
-    staged = spark.read.schema(merged.schema).parquet(staging_path).select(*merged_cols)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingestion_date").parquet(table_path))
-    batch.unpersist()
+    dates = [row[0] for row in batch.select("ingestion_date").distinct().collect()]
+    touched = F.col("ingestion_date").isin([date for date in dates if date is not None])
+    if None in dates:
+        touched = touched | F.col("ingestion_date").isNull()
+    current = read_dates(spark, table_path, batch.schema).where(touched)
+    replace_dates(merge_by_key(current, batch, FACT_KEY), table_path)
+
+
+def fact_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The fact rows merged so far, with their ``ingestion_date``."""
+    return read_dates(spark, table_path, MERGED_ROWS)
+
+
+def reprocess_dates(spark: SparkSession, snapshots: DataFrame, table_path: str, dates: Sequence[str]) -> DataFrame:
+    """Rebuild the given UTC dates of the trips table from staged departure polls; returns the whole table.
+
+    A date for which the polls give no row keeps its old rows, and all other
+    dates keep their files.  A second run changes nothing.
+    """
+    use_utc(spark)
+    days = [datetime.date.fromisoformat(date) for date in dates]
+    replace_dates(departures_to_trips(select_feed(snapshots, "etd")).where(F.col("ingestion_date").isin(days)), table_path)
+    return read_dates(spark, table_path, TRIPS)
+
+
+def add_daily_figures(spark: SparkSession, trips: DataFrame, table_path: str) -> DataFrame:
+    """Store the dashboard figures of the trips' dates, replacing those dates; returns the figures of all dates."""
+    use_utc(spark)
+    replace_dates(daily_figures(trips), table_path)
+    return read_dates(spark, table_path, FIGURES)
+
+
+def write_rollup_datasets(figures: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the dashboard's datasets from stored figures alone; returns their paths."""
+    paths = {name: os.path.join(out_dir, name) for name in DATASETS}
+    for name, build in DATASETS.items():
+        write_parquet(build(figures), paths[name])
+    return paths
 
 
 @releasing

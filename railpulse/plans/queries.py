@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.classify import ingestion_date
 from railpulse.operators import advisories as adv
-from railpulse.operators import forecast, metrics, models, quality, runs, windows
+from railpulse.operators import forecast, metrics, models, quality, risk, runs, windows
 from railpulse.operators.departures import departures_to_trips, flatten_departures as flatten
 from railpulse.operators.departures import select_station
-from railpulse.plans import jobs
+from railpulse.plans import jobs, refresh
 from railpulse.schemas import POLL_RESPONSE, TRIPS
 from railpulse.session import use_utc
 from railpulse.sources import extract as extract_src
 from railpulse.sources import responses as resp
 from railpulse.sources import tables
+from railpulse.sources.dated import replace_dates
 from railpulse.sources.sinks import latest_version, read_trips, version_path, write_parquet
 from railpulse.sources.sinks import write_clustered as write_clustered_table
 from railpulse.sources.workspace import new_run_dir
@@ -239,6 +240,11 @@ def delay_forecast(spark, tables_dir):
     return forecast.delay_forecast(_trips(spark, tables_dir))
 
 
+def delay_risk_model(spark, tables_dir, cutoff=forecast.DEFAULT_CUTOFF):
+    """Per line, station, direction and hour after the cut-off, the risk of a delay learned from the weeks before."""
+    return risk.delay_risk_model(_trips(spark, tables_dir), cutoff)
+
+
 def delay_digest_texts(spark, tables_dir):
     """The half-hourly report's update, alert and tip in fixed wording."""
     return windows.delay_digest_texts(_trips(spark, tables_dir))
@@ -359,10 +365,11 @@ def advisory_station_delays(spark, tables_dir):
 # Raw responses and the CSV extract.
 
 def validate_snapshots(spark, tables_dir):
-    """Every raw response with its reject reason (NULL when valid)."""
+    """Writes valid responses and, with its reason, every rejected one to its table; returns all with their reason."""
     use_utc(spark)
-    return resp.validate_responses(tables.poll_responses(spark, tables_dir)).select(
-        "response_id", "reject_reason")
+    checked = jobs.validate_snapshots_job(spark, tables.poll_responses(spark, tables_dir), new_run_dir(spark, "validate_snapshots"))
+    valid = checked.valid.select("response_id", F.lit(None).cast("string").alias("reject_reason"))
+    return valid.unionByName(checked.quarantine.select("response_id", "reject_reason"))
 
 
 def infer_feed_schema(spark, tables_dir):
@@ -434,6 +441,30 @@ def write_clustered(spark, tables_dir):
     return read_trips(spark, path)
 
 
+def reprocess_dates_job(spark, tables_dir, dates=("2025-11-02", "2025-11-09")):
+    """Rebuilds the given UTC dates of a trips table by date from the staged polls; returns the whole table."""
+    trips, table = _trips(spark, tables_dir), os.path.join(new_run_dir(spark, "reprocess_dates_job"), "trips")
+    replace_dates(trips, table)
+    return jobs.reprocess_dates(spark, _etd(spark, tables_dir), table, dates)
+
+
+def dashboard_rollup_job(spark, tables_dir):
+    """Stores dashboard figures per date, adds the latest date from its trips alone, and writes the datasets; returns the figures."""
+    trips, run = _trips(spark, tables_dir), new_run_dir(spark, "dashboard_rollup_job")
+    table, latest = os.path.join(run, "figures"), trips.agg(F.max("ingestion_date")).first()[0]
+    day = F.col("ingestion_date")
+    jobs.add_daily_figures(spark, trips.where(day < F.lit(latest)), table)
+    figures = jobs.add_daily_figures(spark, trips.where(day == F.lit(latest)), table)
+    jobs.write_rollup_datasets(figures, run)
+    return figures
+
+
+def scheduled_refresh_job(spark, tables_dir):
+    """Runs the scheduled flow once per week of responses, each run receiving the week before again; returns its figures."""
+    use_utc(spark)
+    return refresh.weekly_runs(spark, tables.poll_responses(spark, tables_dir), new_run_dir(spark, "scheduled_refresh_job"))
+
+
 def _poll_day() -> Column:
     """UTC date of a poll, from its ``ingested_at`` text."""
     return F.to_date(F.substring("ingested_at", 1, 10))
@@ -471,10 +502,9 @@ def merge_fact_delays(spark, tables_dir):
     write_parquet(rows, landing, ["ingestion_date"])
     landed = spark.read.schema(rows.schema).parquet(landing)
     batches = _ingestion_batches(landed, F.col("ingestion_date"))
-    for i, batch in enumerate(batches + batches[:1]):
-        jobs.merge_into_fact(spark, batch.select(*models.MERGE_COLUMNS), table,
-                             os.path.join(run, f"staging-{i}"))
-    return spark.read.schema(rows.schema).parquet(table).select(*models.MERGE_COLUMNS)
+    for batch in batches + batches[:1]:
+        jobs.merge_into_fact(spark, batch, table)
+    return jobs.fact_table(spark, table).select(*models.MERGE_COLUMNS)
 
 
 def advisory_history_merge(spark, tables_dir):
@@ -543,6 +573,16 @@ def stream_validate_snapshots(spark, tables_dir):
     return ok.unionByName(bad)
 
 
+def stream_station_board(spark, tables_dir):
+    """Streams departure polls into the live board of every station's latest poll; returns the board."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_station_board")
+    root = os.path.join(run, "board")
+    source = streams.snapshot_stream(spark, tables.table_path(tables_dir, tables.ETD_SNAPSHOTS), "etd")
+    _run(streams.stream_station_board(spark, source, root, os.path.join(run, "checkpoint"), streams.AVAILABLE_NOW))
+    return streams.station_board(spark, root)
+
+
 def stream_advisory_latest(spark, tables_dir):
     """Streams advisory polls into the latest version of each notice; returns the table."""
     use_utc(spark)

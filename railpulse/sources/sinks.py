@@ -1,8 +1,8 @@
 """Table writers.
 
-Plain Parquet folders have no atomic overwrite, so every writer here follows
-two rules: never overwrite a path the same plan reads, and materialise new
-content completely before replacing old content.
+Plain Parquet folders have no atomic overwrite, so a table that is replaced
+keeps numbered versions: new content goes to a folder of its own and counts from
+the moment it is complete.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.schemas import TRIPS
+from railpulse.sources.workspace import folder_names, path_exists
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -27,32 +28,31 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def replace_table(spark: SparkSession, rows: DataFrame, table_path: str, staging_path: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``table_path`` with ``rows``, staging them first.
+def replace_table(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Write ``rows`` as the next version of the table at ``root`` and return them read back.
 
-    ``rows`` is written in full to ``staging_path`` before the table is
-    touched, so a failure while reading the input leaves the table intact,
-    and the overwrite then reads the staged copy, never the table itself.
+    Rows are written once, and an input that fails to read leaves the current
+    version as it is.
     """
-    write_parquet(rows, staging_path, partition_by)
-    staged = spark.read.schema(rows.schema).parquet(staging_path)
-    write_parquet(staged, table_path, partition_by, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(table_path)
+    path = version_path(root, max(versions(spark, root), default=-1) + 1)
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def replace_catalog_table(spark: SparkSession, rows: DataFrame, name: str, staging_path: str) -> DataFrame:
-    """Replace catalog table ``name`` (``database.table``) with ``rows``.
+def replace_catalog_table(spark: SparkSession, rows: DataFrame, name: str, root: str) -> DataFrame:
+    """``replace_table`` at ``root`` for catalog table ``name`` (``database.table``), which then points to the new version.
 
-    Creates the database if missing.  The rows are staged in full first and
-    the table is overwritten from the staged copy, so an input that fails to
-    read leaves the previous table intact.
+    Creates the database and the table if missing.
     """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    write_parquet(rows, staging_path)
-    staged = spark.read.schema(rows.schema).parquet(staging_path)
-    staged.write.mode("overwrite").format("parquet").saveAsTable(name)
+    replace_table(spark, rows, root)
+    location = version_path(root, max(versions(spark, root)))
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet", schema=rows.schema)
     return spark.table(name)
 
 
@@ -74,23 +74,16 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRIPS).parquet(path).select(*TRIPS.fieldNames())
 
 
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the ``v=<n>`` folders under ``root`` that hold a completed write."""
+    return [int(name[2:]) for name in folder_names(spark, root)
+            if name.startswith("v=") and path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS")]
+
+
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """The highest ``v=<n>`` folder under ``root`` holding a completed write (``n < below``)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            number = int(name[2:])
-            if below is None or number < below:
-                versions.append(number)
-    return max(versions) if versions else None
+    """The highest complete version under ``root`` (``n < below``), or None."""
+    return max((n for n in versions(spark, root) if below is None or n < below), default=None)
 
 
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
-

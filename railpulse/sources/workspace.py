@@ -34,7 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current:
         return current
-    if not context.master.startswith("local"):
+    if not (context.master == "local" or context.master.startswith("local[")):
         raise ValueError(
             f"{CHECKPOINT_DIR_KEY} is unset; set it to a folder shared by all executors")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="railpulse-"))
@@ -62,3 +62,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     files, hadoop_path = _file_system(spark, path)
     return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder; none if it does not exist."""
+    files, hadoop_path = _file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(hadoop_path)] if files.exists(hadoop_path) else []

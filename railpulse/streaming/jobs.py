@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railpulse import schemas
 from railpulse.functions.classify import count_delayed, round_half_up
 from railpulse.operators.advisories import ADVISORY_COLUMNS, flatten_advisories
+from railpulse.operators.boards import covered_departures, latest_departures, shown
 from railpulse.operators.departures import departures_to_trips, select_feed
 from railpulse.session import use_utc
 from railpulse.sources.responses import reject_reason
@@ -164,6 +165,32 @@ def stream_advisory_latest(spark: SparkSession, snapshots: DataFrame, table_root
     return _with_trigger(writer, trigger).start()
 
 
+def stream_station_board(spark: SparkSession, snapshots: DataFrame, table_root: str, checkpoint: str,
+                         trigger: str = "5 minutes") -> StreamingQuery:
+    """Keep each station's departures from its latest poll in a versioned table (``boards.covered_departures``).
+
+    A newer poll replaces a station's rows; a late one never does.  Batch ``n``
+    is merged into the newest version below ``n`` and written as version ``n``,
+    so a batch that is run again after a failure changes nothing.
+    """
+    use_utc(spark)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = covered_departures(batch)
+        base = latest_version(spark, table_root, below=batch_id)
+        if base is not None:
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(version_path(table_root, base)))
+        write_parquet(latest_departures(rows), version_path(table_root, batch_id), mode="overwrite")
+
+    writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
+    return _with_trigger(writer, trigger).start()
+
+
+def station_board(spark: SparkSession, table_root: str) -> DataFrame:
+    """The live departure board as ``stream_station_board`` last wrote it."""
+    return shown(spark.read.parquet(version_path(table_root, latest_version(spark, table_root))))
+
+
 def snapshot_stream(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A stream of stored snapshot rows of one feed (``'etd'`` or ``'bsa'``)."""
     schema = schemas.ETD_SNAPSHOT if feed == "etd" else schemas.BSA_SNAPSHOT

@@ -40,20 +40,24 @@ def test_fact_merge_never_doubles(spark, tmp_path):
     rows = departures_to_trips(snaps, keep_position=True).select(*models.MERGE_COLUMNS)
     assert rows.count() == 19
     table = str(tmp_path / "fact")
-    jobs.merge_into_fact(spark, rows, table, str(tmp_path / "st1"))
-    jobs.merge_into_fact(spark, rows, table, str(tmp_path / "st2"))
-    merged = spark.read.parquet(table)
+    jobs.merge_into_fact(spark, rows, table)
+    jobs.merge_into_fact(spark, rows, table)
+    merged = jobs.fact_table(spark, table)
     assert merged.count() == 10
     assert merged.select(*models.FACT_KEY).distinct().count() == 10
 
 
 def test_layered_build_writes_every_layer(spark, tmp_path):
-    folder = write_snapshot_files(str(tmp_path / "s"))
+    # made-up polls that are unfit for staging, each for another reason
+    unfit = [{"ingested_at": "yesterday", "feed_type": "etd", "payload": EDGE_SNAPSHOTS[0]["payload"]},
+             {"ingested_at": "2024-03-05T00:00:00Z", "feed_type": "etd", "payload": {"root": None}}]
+    folder = write_snapshot_files(str(tmp_path / "s"), EDGE_SNAPSHOTS + unfit)
     snaps = read_snapshots(spark, f"{folder}/*/*.json", multiline=True)
     built = jobs.layered_models_build(spark, snaps.drop("_corrupt_record"), str(tmp_path / "out"))
     assert built.fact.count() == 10
     assert spark.read.parquet(built.paths["dim_stations"]).count() == 2
-    assert spark.read.parquet(built.paths["quarantine"]).count() == 1
+    reasons = [row["reject_reason"] for row in spark.read.parquet(built.paths["quarantine"]).collect()]
+    assert sorted(reasons) == ["bad_timestamp", "missing_payload", "other_feed"]
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])

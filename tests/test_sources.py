@@ -8,9 +8,9 @@ import pytest
 
 from railpulse.operators.departures import departures_to_trips
 from railpulse.plans import jobs, queries
-from railpulse.schemas import TRIP_COLUMNS
+from railpulse.schemas import POLL_RESPONSE, TRIP_COLUMNS
 from railpulse.sources import extract, responses, tables
-from railpulse.sources.sinks import read_trips, replace_table
+from railpulse.sources.sinks import latest_version, read_trips, replace_catalog_table, replace_table, version_path
 from railpulse.sources.snapshots import land_snapshots, read_snapshots
 from tests.conftest import data_root
 from tests.fixtures import write_snapshot_files
@@ -56,12 +56,27 @@ def test_replace_table_keeps_table_when_input_is_missing(spark, tmp_path):
     folder = write_snapshot_files(str(tmp_path / "staged"))
     trips = departures_to_trips(read_snapshots(spark, f"{folder}/*/*.json", multiline=True))
     table = str(tmp_path / "table")
-    replace_table(spark, trips, table, str(tmp_path / "s1"))
-    replace_table(spark, trips, table, str(tmp_path / "s2"))
-    assert read_trips(spark, table).count() == 10
+    replace_table(spark, trips.limit(3), table)
+    assert replace_table(spark, trips, table).count() == 10
+    assert read_trips(spark, version_path(table, latest_version(spark, table))).count() == 10
     with pytest.raises(Exception):
         jobs.warehouse_load_files(spark, str(tmp_path / "missing"), table, str(tmp_path / "out"))
-    assert read_trips(spark, table).count() == 10
+    assert read_trips(spark, version_path(table, latest_version(spark, table))).count() == 10
+
+
+def test_catalog_table_points_to_its_latest_version(spark, tmp_path):
+    for rows in ([(1, "a")], [(2, "b"), (3, None)]):
+        table = replace_catalog_table(spark, spark.createDataFrame(rows, "n int, t string"), "replaced.pairs", str(tmp_path / "t"))
+        assert sorted(map(tuple, table.collect())) == rows
+
+
+def test_rejected_responses_are_kept_with_their_reason(spark, tmp_path):
+    rows = spark.createDataFrame([row[:5] for row in RESPONSES], POLL_RESPONSE)
+    checked = jobs.validate_snapshots_job(spark, rows, str(tmp_path / "out"))
+    reasons = {row[0]: row[5] for row in RESPONSES}
+    assert {row["response_id"]: row["reject_reason"] for row in checked.quarantine.collect()} == {
+        number: reason for number, reason in reasons.items() if reason}
+    assert checked.valid.exceptAll(rows).isEmpty() and checked.valid.count() == list(reasons.values()).count(None)
 
 
 # Response bodies below are made up for the tests, including deliberately broken ones.

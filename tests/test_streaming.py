@@ -121,3 +121,27 @@ def test_validation_stream_restart_repeats_nothing(spark, tmp_path):
     assert sorted(r.response_id for r in spark.read.parquet(ok).collect()) == [1]
     rejected = {r.response_id: r.reject_reason for r in spark.read.parquet(bad).collect()}
     assert rejected == {2: "malformed", 3: "bad_timestamp"}
+
+
+def test_station_board_keeps_the_latest_poll_whatever_the_order(spark, tmp_path):
+    src, root, cp = (str(tmp_path / name) for name in ("src", "board", "cp"))
+    os.makedirs(src)
+
+    def poll(at, *delays, station="ALDR"):
+        estimates = [{"minutes": "5", "delay": delay} for delay in delays]
+        payload = {"root": {"station": [{"abbr": station, "etd": [{"abbreviation": "HRBR", "estimate": estimates}]}]}}
+        return spark.createDataFrame([(f"2024-03-05T{at}:00+00:00", "etd", payload)], ETD_SNAPSHOT)
+
+    def board():
+        source = streams.read_stream(spark, src, ETD_SNAPSHOT, max_files_per_trigger=1)
+        _run(streams.stream_station_board(spark, source, root, cp, "availableNow"))
+        return sorted((row.station_abbr, row.delay_seconds, row.estimate_pos) for row in streams.station_board(spark, root).collect())
+
+    _write_file(poll("01:00", "10", "20"), src, "a.parquet", 1)
+    _write_file(poll("00:30", "99").unionByName(poll("00:30", "7", station="BRCH")), src, "b.parquet", 2)
+    assert board() == [("ALDR", 10, 0), ("ALDR", 20, 1), ("BRCH", 7, 0)]
+    # after a restart: a poll stored twice, a poll at the same instant, and a newer one without departures
+    _write_file(poll("01:00", "10", "20").unionByName(poll("01:00", "30")), src, "c.parquet", 3)
+    _write_file(poll("02:00", station="BRCH"), src, "d.parquet", 4)
+    _write_file(poll("01:30", "8", station="BRCH"), src, "e.parquet", 5)
+    assert board() == [("ALDR", 10, 0), ("ALDR", 20, 1), ("ALDR", 30, 0)]
