@@ -6,7 +6,7 @@ departure, less the delay and less the timetabled minutes from the first stop
 to the station, is the time at which the train was due to start.  That time is
 the same, to about a minute, wherever and whenever the train is seen, while
 the trains of a route are due many minutes apart.  A run is therefore a route's
-observations whose due starts follow each other without a larger break.
+observations whose starts follow each other without a larger break.
 
 ``stops`` lists the stops of every route in travel order (``line_color,
 direction, destination_abbr, station_abbr, stop_no, minutes_from_start``).
@@ -14,32 +14,14 @@ direction, destination_abbr, station_abbr, stop_no, minutes_from_start``).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.operators.caching import keep
-from railpulse.operators.sequences import day_chunk
+from railpulse.functions.classify import DELAYED_AFTER
 
 ROUTE = ["line_color", "direction", "destination_abbr"]
-MINUTE = 60_000_000
-
-
-def recognised_stops(stops: DataFrame) -> DataFrame:
-    """Each stop by its route and station, also with parts of the route NULL where only one stop fits.
-
-    The columns to match are ``seen_<column>``; the table is a few times the timetable.
-    """
-    # each number from 0 hides another subset of the route's columns
-    forms = stops.withColumn("hidden", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(ROUTE) - 1)))).select(
-        *stops.columns, F.col("station_abbr").alias("seen_station_abbr"),
-        *[F.when(F.col("hidden").bitwiseAND(2 ** bit) == 0, F.col(name)).alias(f"seen_{name}")
-          for bit, name in enumerate(ROUTE)])
-    keys = [f"seen_{name}" for name in [*ROUTE, "station_abbr"]]
-    return (forms.groupBy(*keys).agg(F.count(F.lit(1)).alias("fits"), *[
-        F.first(name).alias(name) for name in [*ROUTE, "stop_no", "minutes_from_start"]])
-        .where("fits = 1").drop("fits"))
+RUN = [*ROUTE, "start_at"]
+SECOND, MINUTE = 1_000_000, 60_000_000
 
 
 def departure(ingested_at: Column, minutes: Column) -> Column:
@@ -47,61 +29,45 @@ def departure(ingested_at: Column, minutes: Column) -> Column:
     return F.unix_micros(ingested_at) + minutes.cast("bigint") * F.lit(MINUTE)
 
 
-def linked_observations(trips: DataFrame, stops: DataFrame, break_minutes: int = 4) -> DataFrame:
-    """The observations of trains with their ``run_id``, ``due_start``, ``stop_no`` and ``departs`` (microseconds).
+def linked_observations(trips: DataFrame, stops: DataFrame, break_minutes: int = 5) -> DataFrame:
+    """The observations of trains with their run (``ROUTE`` and its ``start_at``), ``stop_no`` and ``departs`` (microseconds).
 
-    A NULL in the route is filled in where the timetable leaves one choice.  A
-    NULL delay stays NULL; to place its row, the delay of the station's nearest
-    departure of the route on that UTC day is used.  Rows without a station on
-    the route, minutes to departure or any delay to go by belong to no run.
+    Rows whose route and station are no stop of the timetable, or that lack
+    minutes to departure or a delay, belong to no run.  A start more than
+    ``break_minutes`` (1 or more) after the one before it begins a new run.
     Repeated rows stay.
     """
-    rows = trips.where("minutes_to_departure IS NOT NULL AND station_abbr IS NOT NULL AND ingested_at IS NOT NULL")
-    known = recognised_stops(stops)
-    match = reduce(Column.__and__, [rows[name].eqNullSafe(known[f"seen_{name}"]) for name in [*ROUTE, "station_abbr"]])
-    placed = rows.join(known, match).select(
-        *[known[name] for name in ROUTE], *[rows[name] for name in trips.columns if name not in ROUTE],
-        "stop_no", "minutes_from_start", departure(F.col("ingested_at"), F.col("minutes_to_departure")).alias("departs"))
-
-    at_station = Window.partitionBy(*ROUTE, "station_abbr", day_chunk(F.timestamp_micros("departs")))
-    known_delay = F.when(F.col("delay_seconds").isNotNull(), F.struct("departs", "delay_seconds"))
-    earlier = F.last(known_delay, ignorenulls=True).over(at_station.orderBy("departs"))
-    later = F.last(known_delay, ignorenulls=True).over(at_station.orderBy(F.desc("departs")))
-    filled = placed.withColumns({"_earlier": earlier, "_later": later})
-    nearest = F.when(F.col("_later").isNull() | (F.col("departs") - F.col("_earlier.departs")
-                                                 <= F.col("_later.departs") - F.col("departs")),
-                     F.col("_earlier.delay_seconds")).otherwise(F.col("_later.delay_seconds"))
-    delay = F.coalesce("delay_seconds", nearest).cast("bigint")
-    due = F.col("departs") - delay * F.lit(1_000_000) - F.col("minutes_from_start") * F.lit(MINUTE)
-    filled = filled.withColumn("_due", F.date_trunc("minute", F.timestamp_micros(due))).drop("_earlier", "_later")
-    filled = keep(filled)  # read for the runs and again for their rows
-
-    # One row per route and minute in which a start falls: as many as the timetable has, whatever the number of polls.
-    in_order = Window.partitionBy(*ROUTE).orderBy("_due")
-    follows = F.col("_due") <= F.lag("_due").over(in_order) + F.make_dt_interval(mins=F.lit(break_minutes))
-    runs = (filled.where("_due IS NOT NULL").select(*ROUTE, "_due").distinct()
-            .withColumn("_first", F.when(~F.coalesce(follows, F.lit(False)), F.col("_due")))
-            .withColumn("due_start", F.last("_first", ignorenulls=True).over(in_order)).drop("_first"))
-    run_id = F.concat_ws("-", *ROUTE, F.date_format("due_start", "yyyyMMddHHmm"))
-    return filled.join(runs, [*ROUTE, "_due"]).withColumn("run_id", run_id).drop("_due", "minutes_from_start")
-
-
-def train_run_linking(trips: DataFrame, stops: DataFrame) -> DataFrame:
-    """One row per train: when it was due to start, where and how often it was seen, and how late it was."""
-    per_poll = linked_observations(trips, stops).groupBy("run_id", *ROUTE, "due_start", "ingested_at", "stop_no").agg(
-        F.count(F.lit(1)).alias("n"), F.max("delay_seconds").alias("delay"),
-        F.max(F.col("is_delayed") == "Yes").alias("delayed"))
-    return per_poll.groupBy("run_id", *ROUTE, "due_start").agg(
-        F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"),
-        F.count_distinct("stop_no").alias("stations"), F.count_distinct("ingested_at").alias("polls"),
-        F.sum("n").alias("observations"), F.max("delay").alias("max_delay"), F.max("delayed").alias("was_delayed"))
+    known = trips.where("minutes_to_departure IS NOT NULL AND delay_seconds IS NOT NULL")
+    departs = departure(F.col("ingested_at"), F.col("minutes_to_departure"))
+    start = F.col("departs") - F.col("delay_seconds").cast("bigint") * SECOND - F.col("minutes_from_start") * F.lit(MINUTE)
+    placed = known.join(stops, [*ROUTE, "station_abbr"]).withColumn("departs", departs).withColumn("start", start).withColumn(
+        "minute", F.floor(F.col("start") / F.lit(MINUTE))).drop("minutes_from_start")
+
+    # Starts within one minute belong together, so breaks are sought between minutes: one row per route and
+    # minute in which a start falls, as many as the timetable has, whatever the number of polls.
+    in_order = Window.partitionBy(*ROUTE).orderBy("minute")
+    follows = F.col("first") - F.lag("last").over(in_order) <= break_minutes * MINUTE
+    minutes = (placed.groupBy(*ROUTE, "minute").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+               .withColumn("begins", F.when(~F.coalesce(follows, F.lit(False)), F.col("first")))
+               .select(*ROUTE, "minute", F.timestamp_micros(F.last("begins", ignorenulls=True).over(in_order)).alias("start_at")))
+    return placed.join(minutes, [*ROUTE, "minute"]).drop("minute", "start")
+
+
+def train_runs(linked: DataFrame) -> DataFrame:
+    """One row per run: how often, where and when the train was seen, and its largest delay."""
+    per_stop = linked.groupBy(*RUN, "station_abbr").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"),
+        F.max("delay_seconds").alias("delay"))
+    return per_stop.groupBy(*RUN).agg(
+        F.sum("n").alias("observations"), F.count(F.lit(1)).alias("stations"), F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"), F.max("delay").alias("max_delay"))
 
 
 def trains_per_line(runs: DataFrame) -> DataFrame:
     """Per line: linked runs (trains) against raw observations."""
     return runs.groupBy("line_color").agg(
         F.count(F.lit(1)).alias("trains"), F.sum("observations").alias("observations"),
-        F.count_if(F.col("was_delayed")).alias("delayed_trains"))
+        F.count_if(F.col("max_delay") > DELAYED_AFTER).alias("delayed_trains"))
 
 
 def sighting() -> Column:
@@ -114,9 +80,9 @@ def station_departures(linked: DataFrame, within_minutes: int = 5) -> DataFrame:
 
     A train has left if it was last seen at most ``within_minutes`` before its departure.
     """
-    last = linked.groupBy("run_id", *ROUTE, "station_abbr", "stop_no").agg(F.max(sighting()).alias("last"))
+    last = linked.groupBy(*RUN, "station_abbr", "stop_no").agg(F.max(sighting()).alias("last"))
     return (last.where(F.col("last.minus_minutes") >= -within_minutes)
-            .select("run_id", *ROUTE, "station_abbr", "stop_no", "last.departs", "last.delay_seconds"))
+            .select(*RUN, "station_abbr", "stop_no", "last.departs", "last.delay_seconds"))
 
 
 def service_gaps(trips: DataFrame, stops: DataFrame, within_minutes: int = 5) -> DataFrame:
@@ -132,7 +98,7 @@ def service_gaps(trips: DataFrame, stops: DataFrame, within_minutes: int = 5) ->
 
 def segment_delays(trips: DataFrame, stops: DataFrame, within_minutes: int = 5) -> DataFrame:
     """Per pair of consecutive stops: the trains that left both, and the mean seconds of delay gained between them."""
-    travel = Window.partitionBy("run_id").orderBy("stop_no")
+    travel = Window.partitionBy(*RUN).orderBy("stop_no")
     here = F.struct("stop_no", "station_abbr", "delay_seconds")
     pairs = station_departures(linked_observations(trips, stops), within_minutes).withColumn(
         "next", F.lead(here).over(travel)).where("next.stop_no = stop_no + 1")
@@ -146,10 +112,55 @@ def departure_estimate_accuracy(trips: DataFrame, stops: DataFrame, within_minut
 
     ``missed`` counts announcements whose train left more than a minute before the announced time.
     """
-    last = F.max(sighting()).over(Window.partitionBy("run_id", "station_abbr"))
+    last = F.max(sighting()).over(Window.partitionBy(*RUN, "station_abbr"))
     early = (F.col("departs") - F.col("last.departs")) / F.lit(MINUTE)
     estimates = linked_observations(trips, stops).withColumn("last", last).where(
         (F.col("last.minus_minutes") >= -within_minutes) & (F.col("ingested_at") < F.col("last.ingested_at")))
     return estimates.groupBy("line_color", F.col("minutes_to_departure").alias("minutes_ahead")).agg(
         F.count(F.lit(1)).alias("estimates"), F.avg(F.abs(early)).alias("avg_error"),
         F.count_if(early > 1).alias("missed"))
+
+
+def connections(trips: DataFrame, stops: DataFrame, change_minutes: int = 2, within_minutes: int = 5) -> DataFrame:
+    """Per station, train line and direction, and line and direction changed to: connections, missed ones and the mean wait.
+
+    Riders change from every train to each direction of every other line.  Their
+    connection is the train planned first at least ``change_minutes`` after
+    their own was planned; it is missed if it left before their own did.
+    ``avg_wait`` is the mean of minutes from their own train's departure to the
+    next one that they can take.
+
+    Both are found by laying the trains of all lines at a station in one order,
+    by plan or by departure, and looking ahead for the next of each other line:
+    no train is paired with every other.
+    """
+    left = station_departures(linked_observations(trips, stops), within_minutes).select(
+        "station_abbr", "line_color", "direction", "start_at", "destination_abbr", "departs",
+        (F.col("departs") - F.col("delay_seconds").cast("bigint") * SECOND).alias("planned"))
+    services = left.select("station_abbr", "line_color", "direction").distinct().select(
+        "station_abbr", F.col("line_color").alias("to_line"), F.col("direction").alias("to_direction"))
+    # every train once for each service that its riders may change to: as many as the lines of a station
+    riders = left.join(services, "station_abbr").where(F.col("line_color") != F.col("to_line"))
+    rider = F.struct("line_color", "direction", "destination_abbr", "start_at", "departs")
+    service = ["station_abbr", "to_line", "to_direction"]
+    trains = left.select("station_abbr", F.col("line_color").alias("to_line"), F.col("direction").alias("to_direction"),
+                         "planned", "departs", F.lit(1).alias("order"))
+    none = F.lit(None)
+
+    def ahead(moment: str, wait_minutes: int, result: Column) -> DataFrame:
+        """For every rider, ``result`` of the first train of the service at or after its moment."""
+        asking = riders.select(*service, rider.alias("rider"), (F.col(moment) + wait_minutes * MINUTE).alias("at"),
+                               none.cast("long").alias("found"), F.lit(0).alias("order"), F.lit(0).cast("long").alias("tie"))
+        coming = trains.select(*service, none.cast(asking.schema["rider"].dataType).alias("rider"), F.col(moment).alias("at"),
+                               result.alias("found"), "order", F.col("departs").alias("tie"))
+        later = Window.partitionBy(*service).orderBy("at", "order", "tie").rowsBetween(1, Window.unboundedFollowing)
+        return (asking.unionByName(coming).withColumn("found", F.first("found", ignorenulls=True).over(later))
+                .where("rider IS NOT NULL").select(*service, "rider", "found"))
+
+    planned = ahead("planned", change_minutes, F.col("departs")).withColumnRenamed("found", "connection")
+    taken = ahead("departs", 0, F.col("departs")).withColumnRenamed("found", "next")
+    both = planned.where("connection IS NOT NULL").join(taken, [*service, "rider"])
+    return both.groupBy("station_abbr", F.col("rider.line_color").alias("from_line"), F.col("rider.direction").alias("from_direction"),
+                        "to_line", "to_direction").agg(
+        F.count(F.lit(1)).alias("connections"), F.count_if(F.col("connection") < F.col("rider.departs")).alias("missed"),
+        F.avg((F.col("next") - F.col("rider.departs")) / F.lit(MINUTE)).alias("avg_wait"))

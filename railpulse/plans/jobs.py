@@ -26,6 +26,7 @@ from railpulse.operators.models import (
     departure_poll_reject_reason, with_current_station_name,
 )
 from railpulse.operators.rollups import DATASETS, FIGURES, daily_figures
+from railpulse.operators.runs import linked_observations, train_runs
 from railpulse.schemas import SERVING_COLUMNS, TRIP_COLUMNS, TRIPS
 from railpulse.session import use_utc
 from railpulse.sources.dated import read_dates, replace_dates
@@ -216,6 +217,14 @@ def reprocess_dates(spark: SparkSession, snapshots: DataFrame, table_path: str,
     return read_dates(spark, table_path, TRIPS)
 
 
+def link_train_runs(spark: SparkSession, trips: DataFrame, stops: DataFrame, out_dir: str) -> DataFrame:
+    """Write every observation with the run it belongs to, by date, and return one row per run."""
+    use_utc(spark)
+    path, linked = os.path.join(out_dir, "observations"), linked_observations(trips, stops)
+    write_parquet(linked, path, ["ingestion_date"])
+    return train_runs(spark.read.schema(linked.schema).parquet(path))
+
+
 def add_daily_figures(spark: SparkSession, trips: DataFrame, table_path: str) -> DataFrame:
     """Store the dashboard figures of the trips' dates, replacing those dates; returns the figures of all dates."""
     use_utc(spark)

@@ -251,13 +251,13 @@ def delay_digest_texts(spark, tables_dir):
 
 
 def train_run_linking(spark, tables_dir):
-    """Observations linked into train runs across stations and polls."""
-    return runs.train_run_linking(*_network(spark, tables_dir))
+    """Links observations into train runs across stations and polls, writes them, and returns one row per run."""
+    return jobs.link_train_runs(spark, *_network(spark, tables_dir), new_run_dir(spark, "train_run_linking"))
 
 
 def trains_per_line(spark, tables_dir):
     """Per line, linked train runs against raw observations."""
-    return runs.trains_per_line(runs.train_run_linking(*_network(spark, tables_dir)))
+    return runs.trains_per_line(runs.train_runs(runs.linked_observations(*_network(spark, tables_dir))))
 
 
 def service_gaps(spark, tables_dir):
@@ -270,6 +270,11 @@ def segment_delays(spark, tables_dir):
     return runs.segment_delays(*_network(spark, tables_dir))
 
 
+def missed_connections(spark, tables_dir):
+    """Per station and pair of lines, how often late trains make riders miss their change, and how long they wait."""
+    return runs.connections(*_network(spark, tables_dir))
+
+
 def departure_estimate_accuracy(spark, tables_dir):
     """Per line and minutes ahead, how far announced departures were off."""
     return runs.departure_estimate_accuracy(*_network(spark, tables_dir))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("etd_snapshots", "bsa_snapshots", "poll_responses", "extract_lines", "trip_log")
+TABLES = ("etd_snapshots", "bsa_snapshots", "poll_responses", "extract_lines", "trip_log", "network_trips", "line_stops")
 
 
 # DuckDB result types and the Spark types they correspond to.

@@ -24,16 +24,20 @@ def seen(start, late, polls):
 
 def test_trains_are_linked_across_stations_and_polls(spark, stops):
     first, second = seen(0, (0, 3, 9), range(0, 40, 5)), seen(12, (0, 0, 1), range(0, 40, 5))
-    odd = [{"station": "ZZZZ"}, {"minutes": None, "station": "AAAA"}, {"station": None}, {"line": "WHITE", "station": "AAAA"}]
-    for field in ("line", "delay", "dest"):
-        first[4][field] = None
-    table = trips(spark, first + first[:2] + second + odd)
-    found = {row["due_start"].minute: row for row in runs.train_run_linking(table, stops).collect()}
-    assert {minute: (row["stations"], row["observations"], row["max_delay"]) for minute, row in found.items()} == {
+    odd = [{"station": "ZZZZ"}, {"minutes": None, "station": "AAAA"}, {"station": None}, {"line": "WHITE", "station": "AAAA"},
+           {"line": None, "station": "AAAA"}, {"delay": None, "station": "AAAA"}]
+    found = runs.train_runs(runs.linked_observations(trips(spark, first + first[:2] + second + odd), stops))
+    rows = {row["start_at"].minute: row for row in found.collect()}
+    assert {minute: (row["stations"], row["observations"], row["max_delay"]) for minute, row in rows.items()} == {
         0: (3, len(first) + 2, 540), 12: (3, len(second), 60)}
-    assert found[0]["run_id"] != found[12]["run_id"] and found[0]["line_color"] == "RED"
-    assert tuple(runs.trains_per_line(runs.train_run_linking(table, stops)).first()) == (
-        "RED", 2, len(first) + len(second) + 2, 1)
+    assert tuple(runs.trains_per_line(found).first()) == ("RED", 2, len(first) + len(second) + 2, 1)
+
+
+def test_a_break_is_longer_than_five_minutes(spark, stops):
+    starts = [0, 290, 590, 591, 892, 1192]  # seconds
+    table = trips(spark, [{"station": "AAAA", "ts": 0, "minutes": 30, "delay": 1800 - start} for start in starts])
+    found = runs.train_runs(runs.linked_observations(table, stops)).orderBy("start_at").collect()
+    assert [row["observations"] for row in found] == [4, 2]
 
 
 def test_figures_per_train(spark, stops):
@@ -55,6 +59,6 @@ def test_estimates_are_held_against_the_last_sighting(spark, stops):
 
 def test_a_poll_lists_a_train_once_per_stop(spark, tables_small):
     linked = runs.linked_observations(*queries._network(spark, tables_small))
-    times = linked.groupBy("run_id", "stop_no", "ingested_at").agg({"departs": "min", "*": "count"})
-    distinct = linked.select("run_id", "stop_no", "ingested_at", "departs").distinct()
+    times = linked.groupBy(*runs.RUN, "stop_no", "ingested_at").agg({"departs": "min", "*": "count"})
+    distinct = linked.select(*runs.RUN, "stop_no", "ingested_at", "departs").distinct()
     assert times.count() == distinct.count() > 0
