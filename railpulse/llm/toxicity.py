@@ -40,8 +40,7 @@ AS_BREAK = {"!": -1.0, "(": -1.0, "|": -6.0, "+": -6.0, "<": -6.0}
 #: A break between two letters is possible if the text is at most so much less likely with it, as a log-probability.
 POSSIBLE_BREAK = -3.0
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Tokens with a letter and a look-alike symbol, or with a letter three times in a row.
-DISGUISED = re.compile(r"[^\W\d_].*[0-9@$!|+(<€£]|[0-9@$!|+(<€£].*[^\W\d_]|([^\W\d_])\1\1", re.S)
+LOOKALIKE, TRIPLE = re.compile(r"[0-9@$!|+(<€£]"), re.compile(r"([^\W\d_])\1\1")
 RUN = re.compile(r"(.)\1\1")
 #: Single characters, each apart from the next by the same separator.
 SPACED = re.compile(r"(?<!\S)\S([ .\-_*])\S(?:\1\S)+(?!\S)")
@@ -154,6 +153,11 @@ def words_apart(letters: str, scores: list) -> set[str]:
     return words
 
 
+def disguised(token: str) -> bool:
+    """Whether a token has a letter and a look-alike symbol, or a letter three times in a row."""
+    return bool(LOOKALIKE.search(token) and LETTERS.search(token) or TRIPLE.search(token))
+
+
 def readings(token: str, scores: list, separator: str = "") -> set[str]:
     """The words of a disguised token's likeliest reading, as they stand and apart."""
     plain = set(LETTERS.findall(token))
@@ -171,9 +175,9 @@ def token_words(token: str, scores: list) -> set[str]:
     words = set(LETTERS.findall(low))
     if not low.isalpha():
         for part in {low.strip(EDGES), *BETWEEN.split(low)}:
-            if DISGUISED.search(part):
+            if disguised(part):
                 words |= readings(part, scores)
-    elif DISGUISED.search(low):
+    elif disguised(low):
         words |= readings(low, scores)
     return words
 

@@ -1,6 +1,7 @@
 """Toxicity scores on texts and labels made up for the test, with invented stand-ins for toxic words."""
 
 import random
+import time
 
 import pytest
 
@@ -39,6 +40,16 @@ def test_symbols_at_the_end_and_joined_words(texts):
     assert "snavity" in spaced_words(" ".join("walk in morning light ".replace(" ", "") * 10 + "snavity"), scores)
 
 
+def test_long_tokens_take_time_in_proportion(texts):
+    """Text without spaces is one token; doubling it may double the time, with room for noise."""
+    scores, times = trigram_scores(texts).tolist(), []
+    for length in (200_000, 400_000):
+        began = time.process_time()
+        assert token_words("語学" * length, scores) == {"語学" * length}
+        times.append(time.process_time() - began)
+    assert times[1] < 3 * times[0] + 0.2
+
+
 def test_held_out_scores(texts):
     labels = texts.where("doc_id < 600 and doc_id % 4 <> 1").select("doc_id", "toxic")
     scored = {row["doc_id"]: row for row in score_toxicity(texts.drop("toxic"), labels).collect()}
