@@ -7,18 +7,36 @@ starts from files and no stage is ever computed twice.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.llm import jobs, mixing, order_minhash, secrets, toxicity, word_bpe
 from railpulse.llm.storage import stored
 
 
+#: Documents that pass to a Python worker at once.  The default of 10,000 holds tens of megabytes several times over.
+BATCH_ROWS = 1_000
+
+
+def in_small_batches(stage: Callable) -> Callable:
+    """Run a stage with batches of ``BATCH_ROWS``, so that workers which handle whole documents stay small."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+        return stage(spark, docs, tables_dir)
+    return run_stage
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the toxicity model, learned from the labels, does not reject."""
     labels = jobs.training_labels(jobs.table(spark, tables_dir, "labels"))
     return toxicity.drop_toxic(docs, labels)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate class."""
     return order_minhash.drop_near_duplicates(docs)
@@ -34,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return mixing.repeat_documents(docs)
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document and the text they decode to."""
     return word_bpe.encode_documents(docs)
