@@ -3,7 +3,9 @@
 The page becomes a tree of elements without the parts around an article
 (menus, forms, scripts, adverts and so on).  An element that is marked as such
 a part stays if it holds the article itself, as a wrapper named after its
-sidebar does.  Every block of running text passes points for its length and
+sidebar does.  Headings, paragraphs and sections within an article may be named
+after its subject, so there such words count only in names without others, or
+where most of the text is links.  Every block of running text passes points for its length and
 its commas to its ancestors, half as many with each step up; an ancestor's
 points are discounted by the share of its text that stands in links.  The
 element with most points lies in the article, and all text of the article
@@ -14,6 +16,7 @@ element with few links, except for lists of links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -45,6 +48,14 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising banner bre
 #: Those of them, and elements, that often hold articles or long texts besides the page's own.
 OTHERS = frozenset("aside comment comments disqus footer nav related replies reply".split())
 PARAGRAPHS = frozenset("p pre blockquote".split())
+#: Words that name the shape of a part rather than its subject.  Within an article a name such as ``comment-list``
+#: marks a part around it, while ``search-methods`` names one of its own sections.
+SHAPES = frozenset("""area bar block box button buttons container content count feed group icons inner items link links list
+    outer panel post posts section signup slot thread wrap wrapper""".split())
+#: Elements within an article whose names come from its own words.
+OWN_WORDS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote li dt dd td th tr table ul ol dl figure figcaption".split())
+#: Elements whose text speaks for the element around them.
+HELD_TEXT = frozenset("p pre li td th dd dt h1 h2 h3 h4 h5 h6".split())
 #: Text outside of paragraph elements counts as a paragraph from so many characters on.
 LONG_TEXT = 80
 WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
@@ -54,14 +65,27 @@ FEW_LINKS = 0.25
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "score", "others", "articles", "paragraphs")
+    __slots__ = ("tag", "parent", "children", "dropped", "doubtful", "others", "articles", "paragraphs",
+                 "block", "holder", "in_article", "in_paragraph", "score", "characters", "linked", "kept")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Node | str] = []
-        self.score = 0.0
         # whether it is of a kind in OTHERS; the article elements and the characters in paragraphs that it holds
         self.others, self.articles, self.paragraphs = False, int(tag in ("article", "main")), 0
+        # whether its name may mark a part around the article
+        self.doubtful = False
+        # the nearest element, itself included, that is no inline one, and the same with links
+        self.block = parent.block if parent and tag in INLINE else self
+        self.holder = parent.holder if parent and tag in INLINE and tag != "a" else self
+        self.in_article = self.articles > 0 or bool(parent and parent.in_article)
+        self.in_paragraph = tag == "p" or bool(parent and parent.in_paragraph)
+        # points, and the characters of its text, in all and in links
+        self.score, self.characters, self.linked, self.kept = 0.0, 0, 0, False
+
+
+#: What stands for a name that may mark a part around an article, or its subject.
+DOUBTFUL = "?"
 
 
 class TreeBuilder(HTMLParser):
@@ -71,44 +95,59 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("root", None)
         self.nodes: list[Node] = []
+        #: How many elements of each kind are open.
+        self.open: Counter[str] = Counter()
+
+    def leave(self, node: Node) -> None:
+        """Close ``node`` and all within it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def close_to(self, tags: tuple[str, ...], stops: tuple[str, ...]) -> None:
         node = self.at
         while node.parent and node.tag not in stops:
             if node.tag in tags:
-                self.at = node.parent
+                self.leave(node)
                 return
             node = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ENDS_PARAGRAPH:
+        if tag in ENDS_PARAGRAPH and self.at.in_paragraph:
             self.close_to(("p",), ("td", "th", "li", "blockquote", "div", "section", "article", "table"))
         if tag in ITEMS:
             self.close_to(("dt", "dd") if tag in ("dt", "dd") else ("td", "th") if tag in ("td", "th") else (tag,),
                           ITEMS[tag])
         node = Node(tag, self.at, tag in DROPPED)
         if not node.dropped and (marks := self.marks(tag, attrs)):
-            node.dropped, node.others = True, not OTHERS.isdisjoint(marks)
+            if marks == {DOUBTFUL}:
+                node.doubtful = True
+            else:
+                node.dropped, node.others = True, not OTHERS.isdisjoint(marks)
         self.nodes.append(node)
         self.at.children.append(node)
         if tag not in EMPTY:
             self.at = node
+            self.open[tag] += 1
 
     def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
         """What marks an element as a part around an article."""
         if tag in ("html", "body", "article", "main"):
             return set()
         if tag == "header":
-            return set() if self.inside("article", "main") else {tag}
+            return set() if self.at.in_article else {tag}
         found = {tag} & OUTER
         for name, value in attrs:
             if name in ("hidden", "aria-hidden") and value != "false":
                 found.add("hidden")
             elif name == "style" and value and re.search(r"display\s*:\s*none", value, re.I):
                 found.add("hidden")
-            elif name in ("class", "id", "role") and value:
-                found.update(AROUND.intersection(map(str.lower, WORDS.findall(value))))
-        return found
+            elif name in ("class", "id", "role") and value and not (self.at.in_article and tag in OWN_WORDS):
+                for part in value.split():
+                    words = {word.lower() for word in WORDS.findall(part)}
+                    if words & AROUND:
+                        found |= words & AROUND if not self.at.in_article or words <= AROUND | SHAPES else {DOUBTFUL}
+        return found if found <= {DOUBTFUL} else found - {DOUBTFUL}
 
     def keep_wrappers(self) -> None:
         """Keep marked elements that hold the page's article or most of its paragraphs.
@@ -129,28 +168,16 @@ class TreeBuilder(HTMLParser):
                 else:
                     node.dropped = not node.articles and 2 * node.paragraphs <= page.paragraphs
 
-    def inside(self, *tags: str) -> bool:
-        node = self.at
-        while node:
-            if node.tag in tags:
-                return True
-            node = node.parent
-        return False
-
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p" and not self.inside("p"):
-            return
-        node = self.at
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
+        if self.open[tag] > 0:
+            node = self.at
+            while node.tag != tag:
+                node = node.parent
+            self.leave(node)
 
     def handle_data(self, data: str) -> None:
         self.at.children.append(data)
-        node = self.at
-        while node.tag in INLINE and node.tag != "a":
-            node = node.parent
+        node = self.at.holder
         if node.tag in PARAGRAPHS or len(data) >= LONG_TEXT and node.tag != "a":
             node.paragraphs += len(data)
 
@@ -177,7 +204,7 @@ def blocks(node: Node) -> Iterator[tuple[Node, str, int]]:
             pieces, linked = [], 0
         if child is None:
             stack.pop()
-            owner = next((held for held, _, _ in reversed(stack) if held.tag not in INLINE), node)
+            owner = stack[-1][0].block if stack else node
         elif isinstance(child, str):
             pieces.append(child)
             linked += len(child.strip()) if in_link else 0
@@ -198,46 +225,37 @@ def main_text(html: str) -> str:
     found = list(blocks(builder.root))
     if not found:
         return ""
-    characters: dict[Node, list[int]] = {}
     for owner, text, linked in found:
-        points, node = 1 + text.count(",") + min(len(text) / 100, 3), owner
-        if owner.tag in ("p", "pre", "li", "td", "th", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6") and owner.parent:
-            node = owner.parent
-        while owner:
-            counts = characters.setdefault(owner, [0, 0])
-            counts[0] += len(text)
-            counts[1] += linked
-            owner = owner.parent
-        while node:
-            node.score += points
-            points /= 2
-            node = node.parent
-
-    def score(node: Node) -> float:
-        total, linked = characters[node]
-        return node.score * (1 - min(1, linked / total))
-
-    top = max(characters, key=score)
+        inner = owner.tag in HELD_TEXT and owner.parent
+        (owner.parent if inner else owner).score += 1 + text.count(",") + min(len(text) / 100, 3)
+        owner.characters += len(text)
+        owner.linked += linked
+    # children come after their parents, so each element is complete when its turn comes
+    for node in reversed(builder.nodes):
+        node.parent.score += node.score / 2
+        node.parent.characters += node.characters
+        node.parent.linked += node.linked
+
+    top = max((node for node in [builder.root, *builder.nodes] if node.characters),
+              key=lambda node: node.score * (1 - min(1, node.linked / node.characters)))
     above = [top]
     while above[-1].parent:
         above.append(above[-1].parent)
     articles = [node for node in above if node.tag == "article"] or [node for node in above if node.tag == "main"]
     whole = articles[-1] if articles else [
-        node for node in above if node is top or characters[node][1] <= FEW_LINKS * characters[node][0]][-1]
-    inner = {top, whole}
-
-    def is_kept(node: Node | None) -> bool:
-        while node and node not in inner:
-            if not articles and characters[node][1] > characters[node][0] / 2 and node not in above:
-                return False
-            node = node.parent
-        return node is not None
-
-    return " ".join(text for owner, text, _ in found if is_kept(owner))
+        node for node in above if node is top or node.linked <= FEW_LINKS * node.characters][-1]
+    holding = set(above)
+    for node in [builder.root, *builder.nodes]:
+        links = node.linked > node.characters / 2 and node not in holding and (node.doubtful or not articles)
+        node.kept = node in (top, whole) or bool(node.parent and node.parent.kept and not links)
+    return " ".join(text for owner, text, _ in found if owner.kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` of each page; ``text`` is empty where a page has none or is NULL."""
+    """``page_id, url, text, n_chars`` of each page; ``text`` is empty where a page has none or is NULL.
+
+    Repeated rows stay, and an empty table gives an empty one.
+    """
 
     def start():
         def of_html(html: str) -> tuple:

@@ -1,5 +1,7 @@
 """Main text of small pages written for the test."""
 
+import time
+
 import pytest
 
 from railpulse.llm.page_text import extract_main_text, main_text
@@ -43,6 +45,31 @@ def test_marked_wrappers_keep_the_article(start, end, tag):
     assert text.startswith("A long") and text.endswith("one thing.")
 
 
+@pytest.mark.parametrize("part", [
+    '<h2 id="related-work">Here</h2>', '<h2 id="comments">Here</h2>', '<h2 id="navigation">Here</h2>',
+    '<p class="notice">Here</p>', '<section id="search-methods"><p>Here</p></section>'])
+def test_parts_named_after_the_subject_are_kept(part):
+    assert "Here" in main_text(AROUND.format(f"<article>{LONG}{part}{LONG}</article>"))
+
+
+@pytest.mark.parametrize("part", [
+    '<div class="comment-list"><p>Gone</p></div>', '<section id="comments"><p>Gone</p></section>', '<aside>Gone</aside>',
+    '<div class="related-stories"><a href=/>Gone</a></div>', '<div class="social share-buttons">Gone</div>'])
+def test_parts_around_go_within_an_article_too(part):
+    assert "Gone" not in main_text(AROUND.format(f"<article>{LONG}{part}{LONG}</article>"))
+
+
+@pytest.mark.parametrize("start, end", [("<div>a", ""), ("<b>a", ""), ("<p><i>a</u>", ""), ("<div><p>a</p>", "</div>")])
+def test_deep_pages_take_time_in_proportion(start, end):
+    """Doubling a page may double the time, with room for noise."""
+    times = []
+    for depth in (10_000, 20_000):
+        began = time.process_time()
+        assert len(main_text(start * depth + end * depth)) >= depth
+        times.append(time.process_time() - began)
+    assert times[1] < 3 * times[0] + 0.2
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "a"), (2, None, "<p>é" + "x" * 100_000, "b"), (2, None, "<p>y", "b")],
                                   "page_id long, url string, html string, text string")
