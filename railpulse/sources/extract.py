@@ -11,7 +11,7 @@ every other text, including ``'Null'`` and quoted values, stays text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,18 +120,28 @@ def extract_rejects(extract: DataFrame) -> DataFrame:
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read extract files as ``(file_name, line_no, line)``.
+    """Read extract files as ``(file_name, line_no, line)``, one row per record.
 
-    Every file under ``path`` is read, not only the first.  Spark's text
-    source does not number lines, so each file's header is recognised by
-    its content and given line number 1; data lines get no number (NULL).
+    Every file under ``path`` is read, not only the first.  A line that ends
+    within a quoted field goes on in the next one, so the lines of a file are
+    put in order and joined where a field holds line breaks.  Each file's header
+    is recognised by its content and given line number 1; data records get no
+    number (NULL).
     """
-    text = spark.read.text(path).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.col("value").alias("line"))
-    return text.select("file_name",
-                       F.when(F.col("line") == F.lit(HEADER), F.lit(1)).cast("int").alias("line_no"),
-                       "line")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    in_file = Window.partitionBy("file").orderBy("block", "place")
+    within = F.coalesce(F.sum(quotes % 2).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 1
+    numbered = lines.withColumn("within", within).withColumn(
+        "record", F.count_if(~F.col("within")).over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = F.array_sort(F.collect_list(F.struct("block", "place", "line")))
+    record = F.array_join(F.transform(parts, lambda part: part["line"]), "\n")
+    # files with Windows line ends keep a carriage return before each break
+    whole = numbered.groupBy("file", "record").agg(F.regexp_replace(record, "\r$", "").alias("line"))
+    return whole.select(F.element_at(F.split("file", "/"), -1).alias("file_name"),
+                        F.when(F.col("line") == F.lit(HEADER), F.lit(1)).cast("int").alias("line_no"), "line")
 
 
 def load_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

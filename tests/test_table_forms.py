@@ -49,6 +49,8 @@ def test_odd_names_survive_the_export(spark, workdir):
     extract.export_csv(trips, f"{workdir}/out", compression="gzip")
     back = extract.read_export(spark, f"{workdir}/out")
     assert sorted(back.collect(), key=str) == sorted(trips.collect(), key=str)
+    rows, rejects = extract.load_csv(spark, f"{workdir}/out")
+    assert rejects.isEmpty() and sorted(rows.collect(), key=str) == sorted(trips.collect(), key=str)
 
 
 def response(number, body, requested_at="2025-10-20T07:15Z", feed="etd", status=200):
