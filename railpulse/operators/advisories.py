@@ -152,42 +152,49 @@ def advisory_episodes(advisories: DataFrame, gap_minutes: int = 15) -> DataFrame
                            minutes.alias("minutes"))
 
 
-def advisory_station_delays(advisories: DataFrame, trips: DataFrame) -> DataFrame:
-    """Delays observed at a notice's station while the notice was in force.
+def station_notices(listings: DataFrame) -> DataFrame:
+    """The latest version of each notice for one station with a readable posting time, and when it was in force.
 
-    Each kept notice's interval is expanded into the UTC dates it covers, and
-    trips join on (station, date) before the exact interval test, so a busy
-    station's rows spread over its dates instead of meeting one key.  The
-    interval side is broadcast when it is small enough.
+    ``listings`` may be all of them or each notice's latest.  A notice is in
+    force in [posted, expires), or up to and with its last sighting when its
+    expiry is unknown.
     """
-    listed = advisories.filter(F.col("advisory_id").isNotNull())
-    last_seen = listed.groupBy("advisory_id").agg(F.max("ingested_at").alias("_last_seen"))
-    latest = latest_versions(listed).join(last_seen, "advisory_id")
-    posted = advisory_local_time(F.col("posted"))
+    # the latest version stands in the notice's last sighting
+    latest = latest_versions(listings.where("advisory_id IS NOT NULL"))
     expires = advisory_local_time(F.col("expires"))
-    notices = (latest.select(
-        "advisory_id", "station", posted.alias("_from"), expires.alias("_expires"), "_last_seen")
-        .filter(F.col("station").isNotNull() & (F.col("station") != F.lit("ALL"))
-                & F.col("_from").isNotNull()))
-    # [posted, expires) normally; [posted, last sighting] when expiry is unknown.
-    notices = notices.withColumns({
-        "_to": F.coalesce(F.col("_expires"), F.col("_last_seen")),
-        "_closed": F.col("_expires").isNull(),
-    })
-    spans = notices.filter(F.col("_to") >= F.col("_from")).select(
-        "advisory_id", "station", "_from", "_to", "_closed",
-        F.explode(F.sequence(ingestion_date(F.col("_from")), ingestion_date(F.col("_to")))).alias("_date"))
-    spans = measured(spans)
-    t = trips.select("station_abbr", "ingestion_date", "ingested_at", "is_delayed", "delay_seconds")
-    inside = (F.col("ingested_at") >= F.col("_from")) & F.when(
-        F.col("_closed"), F.col("ingested_at") <= F.col("_to")).otherwise(F.col("ingested_at") < F.col("_to"))
-    matched = (t.join(spans, (t.station_abbr == spans.station) & (t.ingestion_date == spans._date))
-               .filter(inside)
-               .groupBy("advisory_id").agg(
-                   F.count(F.lit(1)).alias("observations"),
-                   count_delayed(F.col("is_delayed")).alias("delayed"),
-                   F.avg("delay_seconds").alias("avg_delay")))
-    return (notices.select("advisory_id", "station").join(matched, "advisory_id", "left")
-            .select("advisory_id", "station",
-                    F.coalesce(F.col("observations"), F.lit(0)).alias("observations"),
-                    F.coalesce(F.col("delayed"), F.lit(0)).alias("delayed"), "avg_delay"))
+    notices = latest.select("advisory_id", "station", advisory_local_time(F.col("posted")).alias("_from"),
+                            F.coalesce(expires, "ingested_at").alias("_to"), expires.isNull().alias("_closed"))
+    return notices.where("station IS NOT NULL AND station <> 'ALL' AND _from IS NOT NULL")
+
+
+def poll_delays(trips: DataFrame) -> DataFrame:
+    """Observations, delayed ones, known delays and their sum per station and poll: partial counts that can be added up."""
+    return trips.where("station_abbr IS NOT NULL").groupBy("station_abbr", "ingested_at").agg(
+        F.count(F.lit(1)).alias("observations"), count_delayed(F.col("is_delayed")).alias("delayed"),
+        F.count("delay_seconds").alias("known"), F.coalesce(F.sum("delay_seconds"), F.lit(0)).alias("delay"))
+
+
+def delays_in_force(notices: DataFrame, counts: DataFrame) -> DataFrame:
+    """Delays at a notice's station while it was in force, from ``station_notices`` and ``poll_delays``.
+
+    Each notice's interval is expanded into the UTC dates it covers, and counts
+    join on (station, date) before the exact interval test, so a busy station's
+    polls spread over its dates instead of meeting one key.  The interval side
+    is broadcast when it is small enough.
+    """
+    spans = measured(notices.where("_to >= _from").withColumn(
+        "_date", F.explode(F.sequence(ingestion_date(F.col("_from")), ingestion_date(F.col("_to"))))))
+    at = F.col("ingested_at")
+    inside = (at >= F.col("_from")) & F.when(F.col("_closed"), at <= F.col("_to")).otherwise(at < F.col("_to"))
+    here = (F.col("station_abbr") == F.col("station")) & (ingestion_date(at) == F.col("_date"))
+    matched = counts.join(spans, here & inside).groupBy("advisory_id").agg(
+        F.sum("observations").alias("observations"), F.sum("delayed").alias("delayed"),
+        F.try_divide(F.sum("delay"), F.sum("known")).alias("avg_delay"))
+    return notices.select("advisory_id", "station").join(matched, "advisory_id", "left").select(
+        "advisory_id", "station", F.coalesce("observations", F.lit(0)).alias("observations"),
+        F.coalesce("delayed", F.lit(0)).alias("delayed"), "avg_delay")
+
+
+def advisory_station_delays(advisories: DataFrame, trips: DataFrame) -> DataFrame:
+    """Delays observed at a notice's station while the notice was in force."""
+    return delays_in_force(station_notices(advisories), poll_delays(trips))

@@ -597,3 +597,17 @@ def stream_advisory_latest(spark, tables_dir):
     _run(streams.stream_advisory_latest(spark, source, root, os.path.join(run, "checkpoint"),
                                         streams.AVAILABLE_NOW))
     return spark.read.parquet(version_path(root, latest_version(spark, root)))
+
+
+def stream_advisory_delays(spark, tables_dir):
+    """Streams advisory polls and trips side by side; returns the delays seen while each station notice was in force."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_advisory_delays")
+    notices, counts = os.path.join(run, "notices"), os.path.join(run, "counts")
+    polls = streams.snapshot_stream(spark, tables.table_path(tables_dir, tables.BSA_SNAPSHOTS), "bsa")
+    running = [streams.stream_advisory_latest(spark, polls, notices, os.path.join(run, "notices-checkpoint"), streams.AVAILABLE_NOW),
+               streams.stream_poll_delays(spark, _trip_stream(spark, tables_dir), counts,
+                                          os.path.join(run, "counts-checkpoint"), streams.AVAILABLE_NOW)]
+    for query in running:
+        _run(query)
+    return streams.live_advisory_delays(spark, notices, counts)

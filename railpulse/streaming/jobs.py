@@ -22,12 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railpulse import schemas
 from railpulse.functions.classify import count_delayed, round_half_up
-from railpulse.operators.advisories import ADVISORY_COLUMNS, flatten_advisories
+from railpulse.operators.advisories import ADVISORY_COLUMNS, delays_in_force, flatten_advisories, poll_delays, station_notices
 from railpulse.operators.boards import covered_departures, latest_departures, shown
 from railpulse.operators.departures import departures_to_trips, select_feed
 from railpulse.session import use_utc
 from railpulse.sources.responses import reject_reason
-from railpulse.sources.sinks import latest_version, version_path, write_parquet
+from railpulse.sources.sinks import latest_version, version_path, versions, write_parquet
 from railpulse.sources.workspace import is_folder
 
 AVAILABLE_NOW = "availableNow"
@@ -191,6 +191,32 @@ def station_board(spark: SparkSession, table_root: str) -> DataFrame:
     return shown(spark.read.parquet(version_path(table_root, latest_version(spark, table_root))))
 
 
+def stream_poll_delays(spark: SparkSession, trips: DataFrame, table_root: str, checkpoint: str,
+                       trigger: str = "5 minutes") -> StreamingQuery:
+    """Count delays per station and poll as trips arrive; each batch writes counts of its own, to be added up."""
+    use_utc(spark)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(poll_delays(batch), version_path(table_root, batch_id), mode="overwrite")
+
+    writer = trips.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count)
+    return _with_trigger(writer, trigger).start()
+
+
+def live_advisory_delays(spark: SparkSession, notices_root: str, counts_root: str) -> DataFrame:
+    """Delays while each station notice was in force, by all that has arrived so far.
+
+    ``notices_root`` is kept by ``stream_advisory_latest`` and ``counts_root`` by
+    ``stream_poll_delays``.  Neither stream waits for the other or drops late
+    rows: trips are counted whether their notice is known yet or not, and a
+    revised notice is matched with all counts anew.
+    """
+    notices = spark.read.parquet(version_path(notices_root, latest_version(spark, notices_root)))
+    batches = [version_path(counts_root, number) for number in versions(spark, counts_root)]
+    counts = spark.read.option("basePath", counts_root).parquet(*batches)
+    return delays_in_force(station_notices(notices.withColumn("ingested_at", F.col("version_at"))), counts)
+
+
 def snapshot_stream(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A stream of stored snapshot rows of one feed (``'etd'`` or ``'bsa'``)."""
     schema = schemas.ETD_SNAPSHOT if feed == "etd" else schemas.BSA_SNAPSHOT

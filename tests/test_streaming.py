@@ -145,3 +145,30 @@ def test_station_board_keeps_the_latest_poll_whatever_the_order(spark, tmp_path)
     _write_file(poll("02:00", station="BRCH"), src, "d.parquet", 4)
     _write_file(poll("01:30", "8", station="BRCH"), src, "e.parquet", 5)
     assert board() == [("ALDR", 10, 0), ("ALDR", 20, 1), ("ALDR", 30, 0)]
+
+
+def test_live_advisory_delays_follow_revised_notices_and_late_trips(spark, tmp_path):
+    from railpulse.schemas import BSA_SNAPSHOT
+    src, cp, notices, counts = (str(tmp_path / name) for name in ("src", "cp", "notices", "counts"))
+    os.makedirs(src + "/bsa")
+    os.makedirs(src + "/trips")
+
+    def poll(at, expires):
+        item = {"@id": "7", "station": "ALDR", "type": "DELAY", "description": {"#cdata-section": "d"}, "sms_text": None,
+                "posted": "Mon Mar 04 2024 02:00 AM PST", "expires": expires}
+        return spark.createDataFrame([(at, "bsa", {"root": {"date": None, "time": None, "bsa": [item]}})], BSA_SNAPSHOT)
+
+    def result():
+        _run(streams.stream_poll_delays(spark, streams.read_stream(spark, src + "/trips", TRIPS), counts, cp + "/c", "availableNow"))
+        polls = streams.read_stream(spark, src + "/bsa", BSA_SNAPSHOT)
+        _run(streams.stream_advisory_latest(spark, polls, notices, cp + "/n", "availableNow"))
+        return [tuple(row) for row in streams.live_advisory_delays(spark, notices, counts).collect()]
+
+    # in force from 10:00 UTC; the trips come first
+    _write_file(trips(spark, [{"ts": 0, "delay": 200}, {"ts": 50, "delay": None}, {"ts": 90, "delay": 40}]), src + "/trips", "a.parquet", 1)
+    _write_file(poll("2024-03-04T10:20:00+00:00", "Mon Mar 04 2024 03:00 AM PST"), src + "/bsa", "a.parquet", 1)
+    assert result() == [("7", "ALDR", 2, 1, 200.0)]
+    _write_file(trips(spark, [{"ts": 5, "delay": 100}, {"ts": 5, "station": "BRCH"}]), src + "/trips", "b.parquet", 2)
+    _write_file(poll("2024-03-04T11:30:00+00:00", None), src + "/bsa", "b.parquet", 2)
+    assert result() == [("7", "ALDR", 4, 1, 340 / 3)]
+    assert result() == [("7", "ALDR", 4, 1, 340 / 3)]
