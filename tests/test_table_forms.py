@@ -84,9 +84,12 @@ def test_missing_staging_root_is_an_error(spark, workdir):
 
 
 @pytest.mark.parametrize("query", [queries.layered_models_build, queries.merge_fact_delays,
-                                   queries.responses_to_trips_job, queries.train_run_linking])
+                                   queries.responses_to_trips_job, queries.train_run_linking,
+                                   queries.delay_risk_model, queries.reprocess_dates_job, queries.dashboard_rollup_job,
+                                   queries.scheduled_refresh_job, queries.stream_station_board,
+                                   queries.stream_advisory_delays, queries.missed_connections])
 def test_empty_tables_give_typed_empty_results(spark, tables_small, workdir, query):
-    for name in ("etd_snapshots", "poll_responses", "trip_log", "network_trips", "line_stops"):
+    for name in ("etd_snapshots", "bsa_snapshots", "poll_responses", "trip_log", "network_trips", "line_stops"):
         tables.read_table(spark, tables_small, name).limit(0).write.parquet(f"{workdir}/{name}.parquet")
     found = query(spark, workdir)
     assert found.isEmpty() and [t for _, t in found.dtypes] == [t for _, t in query(spark, tables_small).dtypes]
