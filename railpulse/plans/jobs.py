@@ -327,8 +327,3 @@ def export_trips_csv(spark: SparkSession, trips: DataFrame, out_dir: str) -> Dat
     path = os.path.join(out_dir, "extract")
     export_csv(trips, path, compression="gzip")
     return read_export(spark, path)
-
-
-def departures_from_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Departure polls straight to trips rows, as the batch job computes them."""
-    return departures_to_trips(select_feed(snapshots, "etd"))

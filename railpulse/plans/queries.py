@@ -171,16 +171,21 @@ def approx_distinct_stations_per_day(spark, tables_dir):
     return metrics.approx_distinct_stations_per_day(_trips(spark, tables_dir))
 
 
-def station_trips(spark, tables_dir):
-    """Every trip row (the feed's station parameter set to 'all')."""
-    return select_station(_trips(spark, tables_dir), "all")
+def station_trips(spark, tables_dir, station="all"):
+    """The trips of one origin station code, or every trip for ``all``."""
+    return select_station(_trips(spark, tables_dir), station)
+
+
+def preview_trips(spark, tables_dir, n=20):
+    """Any ``n`` trips in the columns of a short look at the table."""
+    return metrics.preview_trips(_trips(spark, tables_dir), n)
 
 
 # Ordered boards and top-k.
 
-def top_delayed_trains(spark, tables_dir):
-    """The five most delayed observations, as the load check lists them."""
-    return metrics.top_delayed_trains(_trips(spark, tables_dir), 5)
+def top_delayed_trains(spark, tables_dir, k=5):
+    """The ``k`` most delayed observations, as the load check lists them."""
+    return metrics.top_delayed_trains(_trips(spark, tables_dir), k)
 
 
 def delayed_board(spark, tables_dir):
