@@ -35,6 +35,8 @@ WORD = re.compile(r"\w+")
 KMER_WORDS, SKETCHES = 5, 16
 #: Sketches of the k-mers that first documents lack, by one k-mer each: near copies may have a third of these in common.
 REST_SKETCHES = 32
+#: Words whose places in the other text are looked up at a time while aligning.
+BAND_WORDS = 4096
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                 0xA0761D6478BD642F], dtype=np.uint64)
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -100,26 +102,34 @@ def sketch_text(text: str) -> tuple:
 def edits_within(left: list[int], right: list[int], most: int) -> int | None:
     """The words to insert, delete or change to turn ``left`` into ``right``, or None above ``most``.
 
-    Only diagonals up to ``most`` from the first are followed, each to the
-    furthest row it reaches with a given number of edits.
+    A band of the alignment table, ``most`` diagonals to either side of the
+    first, moves along the shorter text.  The steps of all its rows are the bits
+    of whole numbers, so one word of the text takes a few operations on them.
     """
-    n, m = len(left), len(right)
-    reached = {0: -1}
-    for edits in range(most + 1):
-        now = {}
-        for diagonal in range(-min(edits, most), min(edits, most) + 1):
-            row = max(reached.get(diagonal, -2) + 1, reached.get(diagonal - 1, -2),
-                      reached.get(diagonal + 1, -2) + 1) if edits else 0
-            row = min(row, n, m - diagonal)
-            if row < 0 or row + diagonal < 0:
-                continue
-            while row < n and row + diagonal < m and left[row] == right[row + diagonal]:
-                row += 1
-            if row == n and row + diagonal == m:
-                return edits
-            now[diagonal] = row
-        reached = now
-    return None
+    if len(left) < len(right):
+        left, right = right, left
+    edits = len(left) - len(right)
+    if edits > most:
+        return None
+    band = (1 << 2 * most + 1) - 1
+    last_diagonal = most + edits
+    up, down = band >> most << most, 0
+    for at in range(0, len(right), BAND_WORDS):
+        part = right[at:at + BAND_WORDS]
+        places, first = dict.fromkeys(part, 0), at - most
+        for row in range(max(0, first), min(len(left), at + len(part) + most)):
+            if left[row] in places:
+                places[left[row]] |= 1 << row - first
+        for column, word in enumerate(part):
+            equal = places[word] >> column & band
+            free = (((equal & up) + up ^ up) | equal | down) & band
+            if not free >> last_diagonal & 1:
+                edits += 1
+                if edits > most:
+                    return None
+            more, less = down | band ^ (free | up), free & up
+            up, down = less | band ^ (free >> 1 | more), free >> 1 & more
+    return edits
 
 
 def similarity(left: np.ndarray, right: np.ndarray, least: float) -> float:

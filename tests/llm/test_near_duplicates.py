@@ -1,6 +1,7 @@
 """Near-duplicate classes of copies that the test makes."""
 
 import random
+import time
 
 import numpy as np
 
@@ -80,3 +81,15 @@ def test_long_text_sketches():
     from railpulse.llm.order_minhash import SKETCHES, labelled_kmers, sketches
     codes = np.arange(300_000, dtype=np.uint64)
     assert len(set(sketches(labelled_kmers(codes)).tolist())) == SKETCHES
+
+
+def test_long_texts_align_in_little_time():
+    draw = random.Random(6)
+    text = [draw.randint(0, 9_999) for _ in range(60_000)]
+    other = text.copy()
+    for place in draw.sample(range(len(text)), 5_000):
+        other[place] = 10_000
+    began = time.monotonic()
+    assert edits_within(text, other, 12_000) == 5_000
+    assert edits_within(text, text[30_000:] + text[:30_000], 12_000) is None
+    assert time.monotonic() - began < 30
