@@ -5,12 +5,34 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+#: What ``kept_for_stage`` has made in this worker, by stage and arguments.
+_kept: dict[tuple, object] = {}
+
+
+def forget_earlier_stages() -> None:
+    """Let go of what earlier stages kept: workers outlive stages, and their caches would add up."""
+    task = TaskContext.get()
+    for key in [key for key in _kept if task is None or key[0] != task.stageId()]:
+        del _kept[key]
+
+
+def kept_for_stage(make: Callable, *args: object) -> object:
+    """``make(*args)``, made once in a worker for all its tasks of one stage."""
+    forget_earlier_stages()
+    task = TaskContext.get()
+    key = (task.stageId() if task else None, make, *args)
+    if key not in _kept:
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
 def map_texts(docs: DataFrame, keep: list[str], schema: str,
               start: Callable[[], Callable[[str], tuple]], text_col: str = "text") -> DataFrame:
     """Columns ``keep`` and what a function of the text returns for each row.
@@ -26,6 +48,7 @@ def map_texts(docs: DataFrame, keep: list[str], schema: str,
     arrow = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_earlier_stages()
         of_text = start()
         for batch in batches:
             rows = [of_text(text.as_py()) for text in batch.column(len(keep))]
@@ -42,6 +65,7 @@ def filter_texts(docs: DataFrame, start: Callable[[], Callable[[str], bool]], te
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_earlier_stages()
         holds = start()
         for batch in batches:
             yield batch.filter(pa.array([holds(text.as_py() or "") for text in batch.column(place)], pa.bool_()))

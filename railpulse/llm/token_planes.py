@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from railpulse.llm.texts import kept_for_stage
 from railpulse.llm.word_bpe import CACHED_WORDS, SEPARATORS, WordCache, tokenizer_definition
 
 CHUNKS = """part int, chunk int, chunk_start long, n_ids long, block_ids int, doc_ids array<long>, lengths array<int>,
@@ -56,11 +56,6 @@ class LibraryEncoder:
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=1)
-def library_encoder(definition: str) -> LibraryEncoder:
-    return LibraryEncoder(definition)
-
-
 def pack_planes(ids: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
     """The compressed bit planes of one block, lowest bit first."""
     used = int(ids.max()).bit_length() if len(ids) else 0
@@ -125,7 +120,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = library_encoder(definition), TaskContext.get().partitionId()
+        encoder, part = kept_for_stage(LibraryEncoder, definition), TaskContext.get().partitionId()
         chunk, start, held, doc_ids, encoded = 0, 0, 0, [], []
 
         def packed() -> pa.RecordBatch:

@@ -15,14 +15,13 @@ import heapq
 import json
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from railpulse.llm.texts import map_texts
+from railpulse.llm.texts import kept_for_stage, map_texts
 
 #: How token names mark the end of a word, and the one character that stands for it while merging.
 WORD_END, END = "</w>", "\0"
@@ -175,10 +174,9 @@ class WordBpe:
         return " ".join(self.tokens[ids].tolist())
 
 
-@lru_cache(maxsize=1)
 def loaded(definition: str) -> WordBpe:
-    """One instance per worker process, so that later tasks find the words of earlier ones."""
-    return WordBpe(definition)
+    """One instance per worker process and stage, so that later tasks find the words of earlier ones."""
+    return kept_for_stage(WordBpe, definition)
 
 
 def tokenizer_definition(path: str | None = None) -> str:
