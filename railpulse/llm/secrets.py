@@ -12,6 +12,7 @@ their letters, as in keys that no pattern knows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +52,6 @@ def matches(text: Column, pattern: str, kind: int, value_group: int = 0, least_v
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else found
     lengths = F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(found, F.length).alias("size"),
                            F.transform(values, F.length).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
     def add(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
@@ -61,7 +61,34 @@ def matches(text: Column, pattern: str, kind: int, value_group: int = 0, least_v
         return F.struct(end.alias("at"),
                         F.when(fine, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(lengths, start, add)["spans"]
+    def width(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda total, x: total + x["gap"] + F.coalesce(x["size"], F.lit(0)))
+
+    def spans_of(blocks: Column, widths: Column) -> Column:
+        before = lambda i: F.aggregate(F.slice(widths, F.lit(1), i), F.lit(0), lambda total, x: total + x)
+        return F.flatten(F.transform(blocks, lambda block, i: F.aggregate(
+            block, F.struct(before(i).alias("at"), F.array().cast(SPAN).alias("spans")), add)["spans"]))
+
+    return with_value(in_blocks(lengths), lambda blocks: with_value(
+        F.transform(blocks, width), lambda widths: spans_of(blocks, widths)))
+
+
+def in_blocks(values: Column) -> Column:
+    """An array cut into blocks, as many as a block has members.
+
+    What looks at whole blocks first, or lets lists grow within a block only,
+    takes little time in texts with very many matches.
+    """
+    def cut(whole: Column) -> Column:
+        side = F.ceil(F.sqrt(F.size(whole))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(side, F.lit(1)) - 1), lambda i: F.slice(whole, i * side + 1, side))
+
+    return with_value(values, cut)
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def pattern_spans(text: Column, tokens: Column) -> Column:
@@ -152,12 +179,20 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least_ratio
              .withColumn("places", F.when(F.size("tokens") > 0, matches(F.col("text"), TOKEN, len(PATTERNS)))))
     judged = F.transform(F.arrays_zip(F.col("places").alias("span"), F.col("tokens").alias("token")), lambda x: F.struct(
         x["span"].alias("span"), likelihood_ratio(x["token"], ratios).alias("ratio")))
-    apart = lambda span: ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    added = F.when(F.size("tokens") > 0, F.transform(
-        F.filter(judged, lambda x: (x["ratio"] >= least_ratio) & apart(x["span"])), lambda x: x["span"]))
+    overlap = lambda one, other: (one["start"] < other["end"]) & (other["start"] < one["end"])
+    apart = lambda span, blocks: ~F.exists(blocks, lambda block: overlap(block, span) & F.exists(
+        block["spans"], lambda b: overlap(b, span)))
+    random = F.transform(F.filter(judged, lambda x: x["ratio"] >= least_ratio), lambda x: x["span"])
+    added = F.when(F.size("tokens") > 0, with_value(F.transform(in_blocks(F.col("base")), lambda block: F.struct(
+        F.array_min(block)["start"].alias("start"), last_end(block).alias("end"), block.alias("spans"))),
+        lambda blocks: F.filter(random, lambda span: apart(span, blocks))))
     return spans.select(*keep, "text", "base", F.coalesce(added, F.array().cast(SPAN)).alias("added"))
 
 
+def last_end(spans: Column) -> Column:
+    return F.array_max(F.transform(spans, lambda span: span["end"]))
+
+
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     names = F.array(*[F.lit(name) for name in (*PATTERNS, "random")])
@@ -180,16 +215,26 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     ``n_chars``, if there, follows the text; all other columns stay.
     """
     found = find_secrets(docs.select(F.struct("*").alias("row"), "text"), keep=("row",))
-    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("done"))
-
-    def cut(state: Column, span: Column) -> Column:
-        gap = span["start"] + 1 - state["at"]
-        text = F.when(gap >= 0, F.concat(state["done"], F.substring("text", state["at"], gap), F.lit(mask)))
-        return F.struct(F.greatest(state["at"], span["end"] + 1).alias("at"),
-                        F.coalesce(text, state["done"]).alias("done"))
 
-    masked = F.aggregate(F.array_sort(F.concat("base", "added")), start, cut,
-                         lambda state: F.concat(state["done"], F.substring(F.col("text"), state["at"], F.length("text"))))
+    def masked_block(block: Column, done: Column) -> Column:
+        """The text from place ``done`` to the block's last span, masked."""
+        def cut(piece: Column) -> Column:
+            def add(state: Column, span: Column) -> Column:
+                gap = span["start"] - state["at"]
+                text = F.when(gap >= 0, F.concat(state["text"], F.substring(piece, state["at"] - done + 1, gap), F.lit(mask)))
+                return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                                F.coalesce(text, state["text"]).alias("text"))
+            return F.aggregate(block, F.struct(done.alias("at"), F.lit("").alias("text")), add)["text"]
+        return with_value(F.substring("text", done + 1, F.coalesce(last_end(block), done) - done), cut)
+
+    def masked_text(blocks: Column, ends: Column) -> Column:
+        before = lambda i: F.coalesce(F.array_max(F.slice(ends, F.lit(1), i)), F.lit(0))
+        return F.concat(F.array_join(F.transform(blocks, lambda block, i: with_value(
+            before(i), lambda done: masked_block(block, done))), ""),
+            F.substring("text", F.array_max(ends) + 1, F.length("text")))
+
+    masked = with_value(in_blocks(F.array_sort(F.concat("base", "added"))), lambda blocks: with_value(
+        F.transform(blocks, last_end), lambda ends: masked_text(blocks, ends)))
     clean = F.when(F.size("base") + F.size("added") > 0, masked).otherwise(F.col("text"))
     redacted = found.select("row", clean.alias("text"))
     new = {"text": F.col("text"), "n_chars": F.length("text")}

@@ -48,3 +48,14 @@ def test_redaction_keeps_all_else(spark):
     assert rows[1]["text"] == 'é [secret]" and [secret], [secret]' and rows[1]["n_chars"] == len(rows[1]["text"])
     assert rows[3] == docs.where("doc_id = 3").first()
     assert redact_secrets(docs.limit(0)).isEmpty() and secret_report(docs.limit(0)).isEmpty()
+
+
+def test_texts_with_very_many_secrets(spark):
+    draw = random.Random(8)
+    parts = [draw.choice([f"{draw.getrandbits(128):032x}", f"token={made_up_key(draw)}.{HEX}", "customer_account_identifier"])
+             for _ in range(20_000)]
+    docs = spark.createDataFrame([(1, " ".join(parts)), (2, parts[0])], "doc_id long, text string")
+    found = {row["doc_id"]: row for row in secret_report(docs).collect()}
+    assert found[1]["base_sha256"] == hashlib.sha256(plain(" ".join(parts)).encode()).hexdigest()
+    masked = redact_secrets(docs).where("doc_id = 1").first()["text"]
+    assert masked == " ".join(part if part.startswith("customer") else "[secret]" for part in parts)
