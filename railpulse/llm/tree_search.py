@@ -128,12 +128,11 @@ def highest_inner_products(rows: DataFrame, every: int, k: int = 5, scale: int =
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         return search_shard(asked, held, k)
 
-    start = queries.withColumn("reach", F.lit(float("-inf")))
-    if sizes["rows"] > shard_rows:
-        first = best(search_in_blocks(candidates, start, search, only_shard=0, **sizes), k, highest=True)
-        kth = stored(first.where(F.col("rank") == k)
-                     .select("query_id", F.col("score").cast("double").alias("reach")), "kth-scores")
-        start = (queries.join(kth, "query_id", "left")
-                 .withColumn("reach", F.coalesce("reach", F.lit(float("-inf")))))
-    found = search_in_blocks(candidates, start, search, **sizes)
+    anywhere = F.lit(float("-inf"))
+    first = best(search_in_blocks(candidates, queries.withColumn("reach", anywhere), search, only_shard=0, **sizes),
+                 k, highest=True)
+    kth = stored(first.where(F.col("rank") == k)
+                 .select("query_id", F.col("score").cast("double").alias("reach")), "kth-scores")
+    reaching = queries.join(kth, "query_id", "left").withColumn("reach", F.coalesce("reach", anywhere))
+    found = search_in_blocks(candidates, reaching, search, **sizes)
     return best(found, k, highest=True)

@@ -16,6 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Small tables have so many shards too, which are searched side by side.
+LEAST_SHARDS = 8
+
+
 def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                    allow_zero: bool = True) -> DataFrame:
     """``(vec_id, vector)`` of rows with an id and a vector of finite numbers.
@@ -60,7 +64,7 @@ def search_in_blocks(vectors: DataFrame, queries: DataFrame,
     ``rows`` and ``query_rows`` are upper bounds of the row counts; they set
     the number of shards and blocks.
     """
-    shards = max(1, math.ceil(rows / shard_rows))
+    shards = max(LEAST_SHARDS, math.ceil(rows / shard_rows))
     blocks = max(1, math.ceil(query_rows / block_rows))
     dealt = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     held = vectors.withColumn("shard", dealt)
@@ -74,6 +78,9 @@ def search_in_blocks(vectors: DataFrame, queries: DataFrame,
              .withColumn("shard", F.explode(wanted)))
     # both sides come from the same rows: new column identities keep them apart
     asked = asked.select(*[F.col(name).alias(name) for name in asked.columns])
+    # few rows can mean much work here, so small partitions must not be joined to one
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked, held = (side.repartition(tasks, "shard", "block") for side in (asked, held))
 
     def one(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
