@@ -39,7 +39,7 @@ def linked_observations(trips: DataFrame, stops: DataFrame, break_minutes: int =
     """
     known = trips.where("minutes_to_departure IS NOT NULL AND delay_seconds IS NOT NULL")
     departs = departure(F.col("ingested_at"), F.col("minutes_to_departure"))
-    start = F.col("departs") - F.col("delay_seconds").cast("bigint") * SECOND - F.col("minutes_from_start") * F.lit(MINUTE)
+    start = F.col("departs") - F.col("delay_seconds").cast("bigint") * SECOND - F.col("minutes_from_start").cast("bigint") * MINUTE
     placed = known.join(stops, [*ROUTE, "station_abbr"]).withColumn("departs", departs).withColumn("start", start).withColumn(
         "minute", F.floor(F.col("start") / F.lit(MINUTE))).drop("minutes_from_start")
 

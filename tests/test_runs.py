@@ -1,6 +1,7 @@
 """Train runs: made-up trains on a line of three stops, and the densely polled table as a whole."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from railpulse.operators import runs
 from railpulse.plans import queries
@@ -62,3 +63,16 @@ def test_a_poll_lists_a_train_once_per_stop(spark, tables_small):
     times = linked.groupBy(*runs.RUN, "stop_no", "ingested_at").agg({"departs": "min", "*": "count"})
     distinct = linked.select(*runs.RUN, "stop_no", "ingested_at", "departs").distinct()
     assert times.count() == distinct.count() > 0
+
+
+@pytest.fixture()
+def far_out(spark, stops):
+    """Two trains of two lines, last seen 40 minutes down their routes."""
+    blue = stops.where("direction = 'North'").withColumn("line_color", F.lit("BLUE"))
+    seen_at = [("RED", 40, 2), ("RED", 42, 0), ("BLUE", 50, 0)]
+    return trips(spark, [{"station": "HRBR", "line": line, "ts": ts, "minutes": minutes} for line, ts, minutes in seen_at]
+                 ), stops.unionByName(blue)
+
+
+def test_estimates_far_down_a_route(far_out):
+    assert [tuple(row) for row in runs.departure_estimate_accuracy(*far_out).collect()] == [("RED", 2, 1, 0, 0)]
