@@ -153,8 +153,10 @@ def connections(trips: DataFrame, stops: DataFrame, change_minutes: int = 2, wit
                                none.cast("long").alias("found"), F.lit(0).alias("order"), F.lit(0).cast("long").alias("tie"))
         coming = trains.select(*service, none.cast(asking.schema["rider"].dataType).alias("rider"), F.col(moment).alias("at"),
                                result.alias("found"), "order", F.col("departs").alias("tie"))
-        later = Window.partitionBy(*service).orderBy("at", "order", "tie").rowsBetween(1, Window.unboundedFollowing)
-        return (asking.unionByName(coming).withColumn("found", F.first("found", ignorenulls=True).over(later))
+        # latest first: what comes later is then what went before, and each row adds to it in one step
+        later = Window.partitionBy(*service).orderBy(F.desc("at"), F.desc("order"), F.desc("tie")).rowsBetween(
+            Window.unboundedPreceding, -1)
+        return (asking.unionByName(coming).withColumn("found", F.last("found", ignorenulls=True).over(later))
                 .where("rider IS NOT NULL").select(*service, "rider", "found"))
 
     planned = ahead("planned", change_minutes, F.col("departs")).withColumnRenamed("found", "connection")

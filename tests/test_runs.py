@@ -76,3 +76,8 @@ def far_out(spark, stops):
 
 def test_estimates_far_down_a_route(far_out):
     assert [tuple(row) for row in runs.departure_estimate_accuracy(*far_out).collect()] == [("RED", 2, 1, 0, 0)]
+
+
+def test_connections_far_down_a_route(far_out):
+    found = runs.connections(*far_out).collect()
+    assert [tuple(row) for row in found] == [("HRBR", "RED", "North", "BLUE", "North", 1, 0, 8)]
