@@ -81,3 +81,10 @@ def test_estimates_far_down_a_route(far_out):
 def test_connections_far_down_a_route(far_out):
     found = runs.connections(*far_out).collect()
     assert [tuple(row) for row in found] == [("HRBR", "RED", "North", "BLUE", "North", 1, 0, 8)]
+
+
+def test_segments_far_down_a_route(spark, far_out):
+    table, stops = far_out
+    earlier = trips(spark, [{"station": "CCCC", "ts": 27, "minutes": 0, "delay": 60}])
+    found = runs.segment_delays(table.unionByName(earlier), stops).collect()
+    assert [tuple(row)[3:] for row in found] == [("CCCC", "HRBR", 1, -60)]
