@@ -88,3 +88,8 @@ def test_segments_far_down_a_route(spark, far_out):
     earlier = trips(spark, [{"station": "CCCC", "ts": 27, "minutes": 0, "delay": 60}])
     found = runs.segment_delays(table.unionByName(earlier), stops).collect()
     assert [tuple(row)[3:] for row in found] == [("CCCC", "HRBR", 1, -60)]
+
+
+def test_gaps_far_down_a_route(far_out):
+    found = {row["line_color"]: row["trains"] for row in runs.service_gaps(*far_out).collect()}
+    assert found == {"RED": 1, "BLUE": 1}
