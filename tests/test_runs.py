@@ -93,3 +93,8 @@ def test_segments_far_down_a_route(spark, far_out):
 def test_gaps_far_down_a_route(far_out):
     found = {row["line_color"]: row["trains"] for row in runs.service_gaps(*far_out).collect()}
     assert found == {"RED": 1, "BLUE": 1}
+
+
+def test_runs_far_down_a_route(far_out):
+    found = runs.train_runs(runs.linked_observations(*far_out)).collect()
+    assert {row["line_color"]: (row["start_at"].minute, row["observations"]) for row in found} == {"RED": (2, 2), "BLUE": (10, 1)}
