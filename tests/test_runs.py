@@ -98,3 +98,8 @@ def test_gaps_far_down_a_route(far_out):
 def test_runs_far_down_a_route(far_out):
     found = runs.train_runs(runs.linked_observations(*far_out)).collect()
     assert {row["line_color"]: (row["start_at"].minute, row["observations"]) for row in found} == {"RED": (2, 2), "BLUE": (10, 1)}
+
+
+def test_trains_are_counted_far_down_a_route(far_out):
+    found = runs.trains_per_line(runs.train_runs(runs.linked_observations(*far_out))).collect()
+    assert sorted(map(tuple, found)) == [("BLUE", 1, 1, 0), ("RED", 1, 2, 0)]
