@@ -46,28 +46,39 @@ def delay_anomalies(trips: DataFrame, by: tuple[str, ...] = ("line_color",),
 def rolling_line_delay(trips: DataFrame, minutes: int = 60) -> DataFrame:
     """Per line and poll instant t, rows and mean delay over (t - minutes, t].
 
-    Rows are first reduced to one per line and instant.  Each instant is then
-    placed in its hour bucket and, as context only, in the following buckets
-    its window can reach, so the range window runs per (line, bucket) and no
-    line is processed by a single task.
+    Rows are first reduced to one per line and instant.  An instant's figures
+    count from then on and are taken off again when ``minutes`` have passed, so
+    every mean is a running sum and costs the same however many polls its
+    window spans.  Sums run per (line, hour) and no line is processed by a
+    single task: an hour starts with what earlier hours leave to it, which is
+    what is taken off within it or later.
     """
-    span = minutes * 60_000_000
-    reach = -(-span // MICROS_PER_HOUR)  # buckets a window can look back over
+    hour = lambda us: F.floor(us / F.lit(MICROS_PER_HOUR))
+    figures = ["_rows", "_sum", "_n"]
     points = (trips.filter(F.col("line_color").isNotNull())
               .groupBy("line_color", "ingested_at")
-              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("delay_seconds").alias("_sum"),
+              .agg(F.count(F.lit(1)).alias("_rows"), F.coalesce(F.sum("delay_seconds"), F.lit(0)).alias("_sum"),
                    F.count("delay_seconds").alias("_n"))
               .withColumn("_us", F.unix_micros("ingested_at")))
-    own = F.floor(F.col("_us") / F.lit(MICROS_PER_HOUR))
-    placed = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("_shift")) \
-        .withColumn("_bucket", own + F.col("_shift"))
-    w = (Window.partitionBy("line_color", "_bucket").orderBy("_us")
-         .rangeBetween(-(span - 1), 0))
-    rolled = placed.select(
-        "line_color", "ingested_at", "_shift",
-        F.sum("_rows").over(w).alias("rows_in_window"),
-        (F.sum("_sum").over(w) / F.sum("_n").over(w)).alias("rolling_avg_delay"))
-    return rolled.filter(F.col("_shift") == 0).drop("_shift")
+    own, end = hour(F.col("_us")), F.col("_us") + F.lit(minutes * 60_000_000)
+    change = lambda bucket, at, sign, left: F.struct(
+        bucket.alias("bucket"), at.alias("at"), F.lit(sign).alias("sign"), F.lit(left).alias("left"))
+    later = F.transform(F.sequence(F.lit(1).cast("bigint"), F.greatest(hour(end) - own, F.lit(1))),
+                        lambda i: change(own + i, end, -1, 1))
+    changes = F.concat(F.array(change(own, F.col("_us"), 1, 0)),
+                       F.when(hour(end) == own, F.array(change(own, end, -1, 0))).otherwise(later))
+    placed = points.select("line_color", "ingested_at", *figures, F.explode(changes).alias("_change")).select(
+        "*", "_change.*").drop("_change")
+    in_order = Window.partitionBy("line_color", "bucket").orderBy("at", "sign")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows, total, n = [F.sum(F.col(c) * F.col("left")).over(whole) + F.sum(F.col(c) * F.col("sign")).over(upto)
+                      for c in figures]
+    rolled = placed.select("line_color", "ingested_at", "sign", rows.alias("rows_in_window"),
+                           total.alias("_total"), n.alias("_count"))
+    return rolled.filter(F.col("sign") == 1).select(
+        "line_color", "ingested_at", "rows_in_window",
+        F.when(F.col("_count") > 0, F.col("_total") / F.col("_count")).alias("rolling_avg_delay"))
 
 
 def delay_incidents(trips: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import pytest
 
@@ -54,6 +55,26 @@ def test_rolling_mean_matches_brute_force(spark):
         assert (got[key][1] is None and avg is None) or got[key][1] == pytest.approx(avg)
 
 
+@pytest.mark.parametrize("minutes", [20, 60, 150])
+def test_rolling_mean_over_windows_of_any_length(spark, minutes):
+    polls = [0, 19, 20, 21, 59, 60, 61, 80, 120, 149, 150, 151, 400]
+    found = windows.rolling_line_delay(trips(spark, [{"ts": ts, "delay": ts} for ts in polls]), minutes).collect()
+    for row in found:
+        at = (row.ingested_at - BASE).total_seconds() / 60
+        inside = [ts for ts in polls if at - minutes < ts <= at]
+        assert (row.rows_in_window, row.rolling_avg_delay) == (len(inside), pytest.approx(sum(inside) / len(inside)))
+    assert len(found) == len(polls)
+
+
+def test_rolling_mean_takes_little_time_with_very_many_polls(spark):
+    """A mean that goes over its whole window again for every poll takes minutes here."""
+    polls = spark.range(150_000).selectExpr(
+        "'RED' AS line_color", "timestamp_micros(id * 24000) AS ingested_at", "CAST(id % 7 AS int) AS delay_seconds")
+    began = time.monotonic()
+    last = windows.rolling_line_delay(polls).orderBy("ingested_at", ascending=False).first()
+    assert last.rows_in_window == 150_000 and time.monotonic() - began < 30
+
+
 def test_incidents_are_maximal_delayed_runs(spark):
     delays = [0, 200, 300, 0, 500, 0, 0, 130]
     df = trips(spark, [{"ts": 5 * i, "delay": d} for i, d in enumerate(delays)]
