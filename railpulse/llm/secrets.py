@@ -203,8 +203,10 @@ def listed(spans: Column) -> Column:
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document the number of spans of each pattern, a digest of them, and all spans as text."""
     found = find_secrets(docs)
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-              for kind, name in enumerate(PATTERNS)]
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
 

@@ -34,6 +34,8 @@ def test_spans_equal_a_plain_scan_and_random_keys_are_added(spark):
     for doc_id, text, _ in rows:
         spans = plain(text or "")
         assert found[doc_id]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest(), text
+        assert [found[doc_id][f"n_{kind}"] for kind in ("assign", "access", "hex")] == [
+            spans.count(kind) for kind in ("assign", "access", "hex")], text
         if doc_id >= 500:
             assert found[doc_id]["spans"] == "random:4:36"
         elif doc_id >= 100:
