@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from railpulse.functions.classify import (
     category_hex, count_delayed, kpi_labels, line_hex, round_half_even, round_half_up,
 )
-from railpulse.operators.joins import measured
 from railpulse.operators.ranking import order_columns, top_k, top_k_per_group, with_position
 from railpulse.schemas import SERVING_COLUMNS
 
@@ -26,6 +25,8 @@ BOARD_COLUMNS = ["station_name", "destination", "line_color", "minutes_to_depart
                  "delay_seconds", "delay_category", "direction"]
 CATEGORY_COLUMNS = {"on_time": "On Time", "minor": "Minor", "moderate": "Moderate",
                     "severe": "Severe"}
+#: Bits of the bitmap of repeated hashes, 16 MB in all.
+MARKS = 1 << 27
 
 
 def _delay_summary(df: DataFrame, keys: list, count_name: str = "total_trains") -> DataFrame:
@@ -287,23 +288,28 @@ def station_reliability_rank(trips: DataFrame, min_obs: int = 100) -> DataFrame:
 def repeated_trip_rows(trips: DataFrame) -> DataFrame:
     """Per UTC date: rows, distinct rows (all columns, NULLs equal) and repeats.
 
-    Rows are first counted per 64-bit hash of the whole row, so the shuffle
-    carries a date and a hash per row instead of sixteen columns.  Only rows
-    whose hash repeats - real copies or hash collisions - are grouped again
-    on their full content, which keeps the distinct count exact.
+    Only rows whose 64-bit hash repeats can be copies, and few do, so the
+    shuffle carries a hash per row instead of sixteen columns.  The repeated
+    hashes are marked in a bitmap of ``MARKS`` bits, which every task can hold
+    however many there are.  Rows with a mark - copies, or others that share
+    it - are grouped on their full content, which keeps the counts exact.
     """
-    hashed = trips.withColumn("_h", F.xxhash64(*trips.columns))
-    per_hash = hashed.groupBy("ingestion_date", "_h").agg(F.count(F.lit(1)).alias("_n"))
-    unique = per_hash.groupBy("ingestion_date").agg(
-        F.sum("_n").alias("rows"), F.count_if(F.col("_n") == 1).alias("_single"))
-    repeated = per_hash.filter(F.col("_n") > 1).select("ingestion_date", "_h")
-    candidates = hashed.join(measured(repeated), ["ingestion_date", "_h"], "left_semi")
-    exact = (candidates.groupBy(*trips.columns).agg(F.lit(1).alias("_one"))
-             .groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("_multi")))
-    joined = unique.join(exact, unique["ingestion_date"].eqNullSafe(exact["ingestion_date"]), "left")
-    distinct_rows = unique["_single"] + F.coalesce(exact["_multi"], F.lit(0))
-    return joined.select(unique["ingestion_date"], "rows", distinct_rows.alias("distinct_rows"),
-                         (F.col("rows") - distinct_rows).alias("repeated"))
+    mark = F.pmod(F.xxhash64(*trips.columns), F.lit(MARKS)) + 1
+    repeated = (trips.select(F.xxhash64(*trips.columns).alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where("_n > 1").select((F.pmod("_h", F.lit(MARKS)) + 1).alias("_mark")))
+    marks = (repeated.select(F.bitmap_bucket_number("_mark").alias("_bucket"), F.bitmap_bit_position("_mark").alias("_bit"))
+             .repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    bit = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_marked = F.expr("_byte >> _bit & 1") == 1
+    candidates = (trips.join(F.broadcast(marks), F.bitmap_bucket_number(mark) == F.col("_bucket"))
+                  .withColumns({"_byte": byte, "_bit": (bit % 8).cast("int")}).where(is_marked))
+    repeats = (candidates.groupBy(*trips.columns).agg((F.count(F.lit(1)) - 1).alias("_more"))
+               .groupBy(F.col("ingestion_date").alias("_date")).agg(F.sum("_more").alias("_repeats")))
+    rows = trips.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("rows"))
+    more = F.coalesce("_repeats", F.lit(0))
+    return rows.join(repeats, F.col("ingestion_date").eqNullSafe(F.col("_date")), "left").select(
+        "ingestion_date", "rows", (F.col("rows") - more).alias("distinct_rows"), more.alias("repeated"))
 
 
 def top_delayed_trains(trips: DataFrame, k: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from railpulse.operators import forecast, windows
+from railpulse.operators import forecast, metrics, windows
 from tests.tripdata import BASE, trips
 
 
@@ -157,3 +157,19 @@ def test_forecast_accuracy_scores_both_forecasts_on_the_same_windows(spark):
     assert row.windows_scored == 2
     assert row.forecast_mae == pytest.approx((10 + (60 - 36)) / 2)
     assert row.naive_mae == pytest.approx((10 + 20) / 2)
+
+
+def test_repeats_are_counted_without_moving_all_rows(spark):
+    """However small a table must be to be sent to all tasks, rows without a copy stay where they are."""
+    table = trips(spark, [{"ts": ts, "delay": delay} for ts, delay in [(0, 1), (0, 1), (0, 1), (0, None), (0, None), (5, 1)]]
+                  + [{"ts": 1440, "minutes": None}, {"ts": 1440, "delay": None, "minutes": 0}])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = metrics.repeated_trip_rows(table)
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        found = sorted(map(tuple, counted.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [row[1:] for row in found] == [(6, 3, 3), (2, 2, 0)]
+    assert "BroadcastHashJoin" in plan
