@@ -102,6 +102,8 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share
     taken = quota(F.lit(common_divisor(shards, seats)))
     draw = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda block: F.struct(
         F.xxhash64(F.lit(seed), F.col("source"), F.col("shard"), block).alias("draw"), block.alias("block")))
+    # The lists of blocks are far larger than the shards' file, by whose size Spark would send them all to every
+    # executor through the driver; merging joins them shard by shard.
     chosen = shards.withColumn("quota", taken).select(
         F.col("source").alias("of_source"), F.col("shard").alias("of_shard"),
         F.floor(F.col("quota") / F.col("blocks")).alias("passes"),
@@ -110,7 +112,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share
 
     along = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     laid = placed.withColumn("end", F.sum("size").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-    mixed = laid.join(chosen, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")),
+    mixed = laid.join(chosen.hint("merge"), F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")),
                       "left")
     first = F.col("end") - F.col("size")
     overlap = lambda block: F.greatest(F.lit(0).cast("long"), F.least(F.col("end"), (block + 1) * BLOCK_WORDS)

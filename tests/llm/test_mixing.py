@@ -46,3 +46,10 @@ def test_repeats_follow_the_mix(docs):
     assert words == pytest.approx(1.5 * whole, rel=0.1)
     assert mixed.where("doc_id = 2").count() == 1
     assert mix_documents(docs.limit(0)).isEmpty() and repeat_documents(docs.limit(0)).isEmpty()
+
+
+def test_lists_of_blocks_do_not_pass_through_the_driver(docs):
+    """Their number grows with the documents; the table of sources, which may, does not."""
+    plan = mix_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "of_shard" in plan
+    assert plan.count("BroadcastExchange") <= 1
