@@ -7,8 +7,7 @@ WITH placed AS (
   SELECT *, CASE WHEN start - lag(start) OVER route <= 300000000 THEN 0 ELSE 1 END AS begins
   FROM placed WINDOW route AS (PARTITION BY line_color, direction, destination_abbr ORDER BY start)
 ), linked AS (
-  SELECT *, sum(begins) OVER (PARTITION BY line_color, direction, destination_abbr ORDER BY start
-                              ROWS UNBOUNDED PRECEDING) AS run
+  SELECT *, sum(begins) OVER (PARTITION BY line_color, direction, destination_abbr ORDER BY start) AS run
   FROM breaks
 ), last_seen AS (
   SELECT * FROM linked QUALIFY row_number() OVER (PARTITION BY line_color, direction, destination_abbr, run, station_abbr

@@ -1,10 +1,13 @@
 """Train runs: made-up trains on a line of three stops, and the densely polled table as a whole."""
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from railpulse.operators import runs
 from railpulse.plans import queries
+from railpulse.plans.reference_sql import reference_sql
+from tests.compare import diff_rows
 from tests.tripdata import trips
 
 STOPS = [("AAAA", 1, 0), ("BBBB", 2, 10), ("CCCC", 3, 25), ("HRBR", 4, 40)]
@@ -103,3 +106,25 @@ def test_runs_far_down_a_route(far_out):
 def test_trains_are_counted_far_down_a_route(far_out):
     found = runs.trains_per_line(runs.train_runs(runs.linked_observations(*far_out))).collect()
     assert sorted(map(tuple, found)) == [("BLUE", 1, 1, 0), ("RED", 1, 2, 0)]
+
+
+@pytest.mark.parametrize("name", ["segment_delays"])
+def test_observations_of_one_start_stay_together(spark, name):
+    """Made-up trains, each seen very often with the same start: their run is the same, however a sort orders them."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute("""CREATE TABLE line_stops AS SELECT * FROM (VALUES ('RED', 'North', 'HRBR', 'AAAA', 1, 0), ('RED', 'North', 'HRBR', 'BBBB', 2, 10))
+        AS t(line_color, direction, destination_abbr, station_abbr, stop_no, minutes_from_start)""")
+    con.execute("""CREATE TABLE network_trips AS
+        SELECT 'RED' AS line_color, 'North' AS direction, 'HRBR' AS destination_abbr, ['AAAA', 'BBBB'][1 + i % 2] AS station_abbr,
+            to_timestamp(1700000000 + 1200 * train + 60 * ((10 + train % 7) * (i % 2) - i // 2 % 15)) AS ingested_at,
+            (i // 2 % 15)::INT AS minutes_to_departure, (60 * (train % 7) * (i % 2))::INT AS delay_seconds
+        FROM range(40) AS trains(train), range(3000) AS polls(i) ORDER BY hash(train * 3000 + i)""")
+    expected = con.execute(reference_sql()[name]).fetchall()
+    trips, stops = [spark.createDataFrame(con.table(table).to_arrow_table()) for table in ("network_trips", "line_stops")]
+    linked = runs.linked_observations(trips, stops)
+    found = {"segment_delays": lambda: runs.segment_delays(trips, stops), "service_gaps": lambda: runs.service_gaps(trips, stops),
+             "train_run_linking": lambda: runs.train_runs(linked),
+             "trains_per_line": lambda: runs.trains_per_line(runs.train_runs(linked))}[name]()
+    problems = diff_rows([tuple(row) for row in found.collect()], expected)
+    assert not problems, "\n".join(problems)
