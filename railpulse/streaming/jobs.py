@@ -62,9 +62,13 @@ def stream_trips(spark: SparkSession, source: DataFrame, sink_path: str, checkpo
 
     No watermark: a late poll is processed whenever it arrives.  The file
     sink's commit log makes the append exactly-once across restarts.
+
+    A task sorts its rows by date to write them, and a small file of polls
+    holds very many trips.  Rows are therefore rebalanced by poll first: a task
+    sorts a bounded number of them however much has arrived, also for one date.
     """
     use_utc(spark)
-    trips = departures_to_trips(select_feed(source, "etd"))
+    trips = departures_to_trips(select_feed(source, "etd")).hint("rebalance", "ingested_at", "station_abbr")
     writer = (trips.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink_path)
               .partitionBy("ingestion_date"))

@@ -49,6 +49,27 @@ def test_stream_trips_restart_adds_only_new_polls(spark, tmp_path):
     assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
+def test_stream_trips_writes_a_date_in_bounded_parts(spark, tmp_path):
+    """Many polls of one day in one file are sorted and written by several tasks."""
+    src, sink = str(tmp_path / "src"), str(tmp_path / "sink")
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    os.makedirs(src)
+    first = EDGE_SNAPSHOTS[0]
+    times = [f"2024-03-04T{i // 60:02}:{i % 60:02}:00" for i in range(1000)]
+    polls = spark.createDataFrame([(at, first["feed_type"], first["payload"]) for at in times], ETD_SNAPSHOT)
+    _write_file(polls, src, "a.parquet", 1)
+    for size in sizes:
+        spark.conf.set(size, "4k")
+    try:
+        _run(streams.stream_trips(spark, streams.read_stream(spark, src, ETD_SNAPSHOT), sink, str(tmp_path / "cp"), "availableNow"))
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    written = read_trips(spark, sink)
+    assert written.count() == 9000
+    assert len(written.inputFiles()) > written.select("ingestion_date").distinct().count()
+
+
 def test_stream_line_summary_equals_batch(spark, tmp_path):
     src, root, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     os.makedirs(src)
