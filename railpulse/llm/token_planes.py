@@ -13,11 +13,14 @@ decoding what lies before it.
 
 from __future__ import annotations
 
+import json
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railpulse.llm.texts import kept_for_stage
-from railpulse.llm.word_bpe import CACHED_WORDS, SEPARATORS, WordCache, tokenizer_definition
+from railpulse.llm.word_bpe import CACHED_WORDS, LATIN, SEPARATORS, WordCache, byte_letters, tokenizer_definition
 
 CHUNKS = """part int, chunk int, chunk_start long, n_ids long, block_ids int, doc_ids array<long>, lengths array<int>,
     planes array<int>, plane_bytes array<int>, data binary"""
@@ -37,18 +40,40 @@ class LibraryEncoder:
     """Encodes whole texts with the tokenizers library, each distinct word once.
 
     The tokenizer never joins characters across white space, so the ids of a
-    text are those of its words.
+    text are those of its words.  Nor does it join the pieces into which it cuts
+    a word, such as letters and the full stop after them, so the library's
+    model merges each distinct piece once.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordCache(self.encode_whole, 2 * CACHED_WORDS)
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        settings = json.loads(definition)
+        self.cut = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.added = regex.compile("|".join(regex.escape(token["content"]) for token in settings["added_tokens"]) or "(?!)")
+        self.words = WordCache(self.encode_word, 2 * CACHED_WORDS)
+        self.pieces = WordCache(self.encode_piece)
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def encode_word(self, word: str) -> bytes:
+        """The ids of text without white space."""
+        if self.added.search(word) or not LATIN.fullmatch(word):
+            # which other characters are letters depends on the library's own Unicode tables
+            return self.encode_whole(word)
+        if word.isascii() and word.isalpha():
+            return self.pieces[word.lower()]
+        return b"".join(map(self.pieces.__getitem__, self.cut(word.lower())))
+
+    def encode_piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = "".join([self.letters[byte] for byte in piece.encode()])
+        ids = [token.id for token in self.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if SEPARATORS.search(text):

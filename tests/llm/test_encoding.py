@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from railpulse.llm.token_planes import read_token_files, write_token_files
+from railpulse.llm.token_planes import LibraryEncoder, read_token_files, write_token_files
 from railpulse.llm.word_bpe import WordBpe, encode_documents, encoding_digests, tokenizer_definition
 
 CHARACTERS = "abcdeABC 'sStTreVE 0129.,!?-\t\n\x1c\x1f\x85　éÉİıßΣσς́漢字😀👍🏽½²‍​﻿\x00"
@@ -62,6 +62,15 @@ def test_token_files_round_trip(docs, library, workdir, chunk_ids, block_ids):
         start += len(ids)
 
 
+def test_words_share_the_work_on_their_pieces(library):
+    """Words that differ in marks or case alone are merged once; their ids stay those of the whole text."""
+    encoder, text = LibraryEncoder(tokenizer_definition()), "Harbour harbour, (harbour) HARBOUR's Ünïcode! ünïcode 12 İı a<|endoftext|>b 漢字."
+    merged, merge = [], encoder.pieces.of_word
+    encoder.pieces.of_word = lambda piece: merged.append(piece) or merge(piece)
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids_of(library, text)
+    assert merged.count("harbour") == merged.count("ünïcode") == 1
+
+
 def test_no_documents(docs, workdir):
     write_token_files(docs.limit(0), f"{workdir}/none")
     assert read_token_files(docs.sparkSession, f"{workdir}/none").isEmpty()
