missed_connections: shuffle riders once for each order

Symptom: the query shuffled about 40 times as many bytes as it read.
Evidence: every rider was shuffled four times, twice to look ahead by plan and by departure and twice more to join the two answers; the trains at each station were also shuffled for the join with its services.
Fix: each order is summed up by itself and only the sums are joined. The services of a station, never more than the timetable has stops, are broadcast, and the departure of an observation is worked out after the shuffle instead of being carried through it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 725 -> 507 s, shuffle 1.77 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 707 -> 707 MB; at 6 GB of input CPU 2536 -> 1907 s, shuffle 11.00 -> 6.44 GB, spill 0.06 -> 0.28 GB, read 0.39 -> 0.39 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 1042 -> 1042 MB; with hot keys, at 1 GB of input CPU 705 -> 538 s, shuffle 1.77 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 707 -> 707 MB.

@@ -50,7 +50,8 @@ def linked_observations(trips: DataFrame, stops: DataFrame, break_minutes: int =
     minutes = (placed.groupBy(*ROUTE, "minute").agg(F.min("start").alias("first"), F.max("start").alias("last"))
                .withColumn("begins", F.when(~F.coalesce(follows, F.lit(False)), F.col("first")))
                .select(*ROUTE, "minute", F.timestamp_micros(F.last("begins", ignorenulls=True).over(in_order)).alias("start_at")))
-    return placed.join(minutes, [*ROUTE, "minute"]).drop("minute", "start")
+    # the departure is worked out again after the join, so that it is not shuffled
+    return placed.join(minutes, [*ROUTE, "minute"]).drop("minute", "start").withColumn("departs", departs)
 
 
 def train_runs(linked: DataFrame) -> DataFrame:
@@ -132,37 +133,33 @@ def connections(trips: DataFrame, stops: DataFrame, change_minutes: int = 2, wit
 
     Both are found by laying the trains of all lines at a station in one order,
     by plan or by departure, and looking ahead for the next of each other line:
-    no train is paired with every other.
+    no train is paired with every other.  Each order is summed up by itself, so
+    no rider has to be looked up again in the other one.
     """
     left = station_departures(linked_observations(trips, stops), within_minutes).select(
-        "station_abbr", "line_color", "direction", "start_at", "destination_abbr", "departs",
+        "station_abbr", F.col("line_color").alias("from_line"), F.col("direction").alias("from_direction"), "departs",
         (F.col("departs") - F.col("delay_seconds").cast("bigint") * SECOND).alias("planned"))
-    services = left.select("station_abbr", "line_color", "direction").distinct().select(
-        "station_abbr", F.col("line_color").alias("to_line"), F.col("direction").alias("to_direction"))
-    # every train once for each service that its riders may change to: as many as the lines of a station
-    riders = left.join(services, "station_abbr").where(F.col("line_color") != F.col("to_line"))
-    rider = F.struct("line_color", "direction", "destination_abbr", "start_at", "departs")
-    service = ["station_abbr", "to_line", "to_direction"]
-    trains = left.select("station_abbr", F.col("line_color").alias("to_line"), F.col("direction").alias("to_direction"),
-                         "planned", "departs", F.lit(1).alias("order"))
-    none = F.lit(None)
-
-    def ahead(moment: str, wait_minutes: int, result: Column) -> DataFrame:
-        """For every rider, ``result`` of the first train of the service at or after its moment."""
-        asking = riders.select(*service, rider.alias("rider"), (F.col(moment) + wait_minutes * MINUTE).alias("at"),
-                               none.cast("long").alias("found"), F.lit(0).alias("order"), F.lit(0).cast("long").alias("tie"))
-        coming = trains.select(*service, none.cast(asking.schema["rider"].dataType).alias("rider"), F.col(moment).alias("at"),
-                               result.alias("found"), "order", F.col("departs").alias("tie"))
+    # no more rows than the timetable has stops, however long the history: small enough for every task
+    services = F.broadcast(left.groupBy("station_abbr", F.col("from_line").alias("to_line"), F.col("from_direction").alias(
+        "to_direction")).agg(F.max("planned").alias("last_planned")))
+    # every train once for each service that its riders still find a connection to, and once as a train of its own
+    # service; only the latter has the time at which it ``leaves``
+    other_line = F.col("from_line") != F.col("to_line")
+    earliest = F.col("planned") + F.when(other_line, change_minutes * MINUTE).otherwise(0)
+    rows = left.join(services, "station_abbr").withColumn("planned", earliest).where(
+        F.when(other_line, F.col("planned") <= F.col("last_planned")).otherwise(F.col("from_direction") == F.col("to_direction"))
+    ).withColumn("leaves", F.when(~other_line, F.col("departs")))
+
+    change = ["station_abbr", "from_line", "from_direction", "to_line", "to_direction"]
+
+    def ahead(moment: str, *figures: Column) -> DataFrame:
+        """``figures`` per change; ``found`` is when the first train of the service at or after the riders' moment left."""
         # latest first: what comes later is then what went before, and each row adds to it in one step
-        later = Window.partitionBy(*service).orderBy(F.desc("at"), F.desc("order"), F.desc("tie")).rowsBetween(
-            Window.unboundedPreceding, -1)
-        return (asking.unionByName(coming).withColumn("found", F.last("found", ignorenulls=True).over(later))
-                .where("rider IS NOT NULL").select(*service, "rider", "found"))
-
-    planned = ahead("planned", change_minutes, F.col("departs")).withColumnRenamed("found", "connection")
-    taken = ahead("departs", 0, F.col("departs")).withColumnRenamed("found", "next")
-    both = planned.where("connection IS NOT NULL").join(taken, [*service, "rider"])
-    return both.groupBy("station_abbr", F.col("rider.line_color").alias("from_line"), F.col("rider.direction").alias("from_direction"),
-                        "to_line", "to_direction").agg(
-        F.count(F.lit(1)).alias("connections"), F.count_if(F.col("connection") < F.col("rider.departs")).alias("missed"),
-        F.avg((F.col("next") - F.col("rider.departs")) / F.lit(MINUTE)).alias("avg_wait"))
+        later = Window.partitionBy("station_abbr", "to_line", "to_direction").orderBy(
+            F.desc(moment), F.desc("leaves")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (rows.withColumn("found", F.last("leaves", ignorenulls=True).over(later)).where("leaves IS NULL")
+                .groupBy(*change).agg(*figures))
+
+    connected = ahead("planned", F.count(F.lit(1)).alias("connections"), F.count_if(F.col("found") < F.col("departs")).alias("missed"))
+    waits = ahead("departs", F.avg((F.col("found") - F.col("departs")) / F.lit(MINUTE)).alias("avg_wait"))
+    return connected.join(waits, change)

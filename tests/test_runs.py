@@ -86,6 +86,23 @@ def test_connections_far_down_a_route(far_out):
     assert [tuple(row) for row in found] == [("HRBR", "RED", "North", "BLUE", "North", 1, 0, 8)]
 
 
+def test_connections_with_repeated_and_incomplete_rows(spark, far_out):
+    """Rows that come twice count once, and made-up rows without a station, line, time or delay change nothing."""
+    table, stops = far_out
+    odd = trips(spark, [{"station": None}, {"station": "HRBR", "line": None}, {"station": "HRBR", "direction": None},
+                        {"station": "HRBR", "minutes": None}, {"station": "HRBR", "delay": None}])
+    found = runs.connections(table.unionByName(table).unionByName(odd), stops.unionByName(stops)).collect()
+    assert [tuple(row) for row in found] == [("HRBR", "RED", "North", "BLUE", "North", 1, 0, 8)]
+    assert runs.connections(odd, stops).collect() == []
+
+
+def test_connections_shuffle_riders_once_for_each_order(far_out):
+    """By plan and by departure; what is shuffled afterwards is summed up already."""
+    plan = runs.connections(*far_out)._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(station_abbr" in line and "to_line" in line]
+    assert len([below for below in shuffled if "HashAggregate" not in below]) == 2
+
+
 def test_segments_far_down_a_route(spark, far_out):
     table, stops = far_out
     earlier = trips(spark, [{"station": "CCCC", "ts": 27, "minutes": 0, "delay": 60}])
