rolling_line_delay: shuffle each poll's figures once or twice, not always twice

Symptom: the query shuffled about five times as many bytes as it read.
Evidence: every poll of a line was shuffled as two wide rows, one to add its figures and one to take them off an hour later, with the products for the running sums computed before the shuffle; this was three quarters of all shuffled bytes.
Fix: a window is now the difference of two running sums over the same rows, so only the figures themselves are shuffled, and stretches of two hours need a second copy of only half of the polls.
Effect: at 1 GB of input CPU 779 -> 489 s, shuffle 3.21 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3318 -> 2241 s, shuffle 19.07 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 692 -> 572 s, shuffle 3.21 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,7 +4,7 @@ Window functions partition by a key and sort within it, so a hot key would
 put its rows on one task.  Each operator here first reduces rows to one per
 key and instant (a map-side-combined aggregation), which bounds a partition
 by the number of poll instants rather than by the number of observations,
-and the rolling mean additionally splits each line by hour.
+and the rolling mean additionally splits each line by time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.functions.classify import MICROS_PER_HOUR, count_delayed, round_half_up
+from railpulse.functions.classify import count_delayed, round_half_up
 from railpulse.operators.joins import measured
 from railpulse.operators.sequences import day_chunk, sequence_context
 
@@ -46,38 +46,29 @@ def delay_anomalies(trips: DataFrame, by: tuple[str, ...] = ("line_color",),
 def rolling_line_delay(trips: DataFrame, minutes: int = 60) -> DataFrame:
     """Per line and poll instant t, rows and mean delay over (t - minutes, t].
 
-    Rows are first reduced to one per line and instant.  An instant's figures
-    count from then on and are taken off again when ``minutes`` have passed, so
-    every mean is a running sum and costs the same however many polls its
-    window spans.  Sums run per (line, hour) and no line is processed by a
-    single task: an hour starts with what earlier hours leave to it, which is
-    what is taken off within it or later.
+    Rows are first reduced to one per line and instant.  A window's figures are
+    the running sums up to its end less those up to its start, so every mean
+    costs the same however many polls its window spans.  Sums run per line and
+    stretch of two windows' length, so no line is processed by a single task.
+    An instant goes to its own stretch and, if windows of the next one reach
+    back to it, to that one too.
     """
-    hour = lambda us: F.floor(us / F.lit(MICROS_PER_HOUR))
-    figures = ["_rows", "_sum", "_n"]
+    span = minutes * 60_000_000
+    stretch = lambda us: F.floor(us / F.lit(2 * span))
     points = (trips.filter(F.col("line_color").isNotNull())
               .groupBy("line_color", "ingested_at")
-              .agg(F.count(F.lit(1)).alias("_rows"), F.coalesce(F.sum("delay_seconds"), F.lit(0)).alias("_sum"),
-                   F.count("delay_seconds").alias("_n"))
-              .withColumn("_us", F.unix_micros("ingested_at")))
-    own, end = hour(F.col("_us")), F.col("_us") + F.lit(minutes * 60_000_000)
-    change = lambda bucket, at, sign, left: F.struct(
-        bucket.alias("bucket"), at.alias("at"), F.lit(sign).alias("sign"), F.lit(left).alias("left"))
-    later = F.transform(F.sequence(F.lit(1).cast("bigint"), F.greatest(hour(end) - own, F.lit(1))),
-                        lambda i: change(own + i, end, -1, 1))
-    changes = F.concat(F.array(change(own, F.col("_us"), 1, 0)),
-                       F.when(hour(end) == own, F.array(change(own, end, -1, 0))).otherwise(later))
-    placed = points.select("line_color", "ingested_at", *figures, F.explode(changes).alias("_change")).select(
-        "*", "_change.*").drop("_change")
-    in_order = Window.partitionBy("line_color", "bucket").orderBy("at", "sign")
-    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows, total, n = [F.sum(F.col(c) * F.col("left")).over(whole) + F.sum(F.col(c) * F.col("sign")).over(upto)
-                      for c in figures]
-    rolled = placed.select("line_color", "ingested_at", "sign", rows.alias("rows_in_window"),
-                           total.alias("_total"), n.alias("_count"))
-    return rolled.filter(F.col("sign") == 1).select(
-        "line_color", "ingested_at", "rows_in_window",
+              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("delay_seconds").alias("_sum"), F.count("delay_seconds").alias("_n"))
+              .withColumn("_us", F.unix_micros("ingested_at")).drop("ingested_at"))
+    us = F.col("_us")
+    placed = points.withColumn("_stretch", F.explode_outer(F.sequence(stretch(us), stretch(us + F.lit(span - 1)))))
+    in_order = Window.partitionBy("line_color", "_stretch").orderBy("_us")
+    upto, before = [in_order.rangeBetween(Window.unboundedPreceding, end) for end in (0, -span)]
+    # rows without a time form a window of their own, with nothing before it
+    inside = lambda c: F.sum(c).over(upto) - F.coalesce(F.when(us.isNotNull(), F.sum(c).over(before)), F.lit(0))
+    rolled = placed.select("line_color", "_us", "_stretch", inside("_rows").alias("rows_in_window"),
+                           inside("_sum").alias("_total"), inside("_n").alias("_count"))
+    return rolled.filter(F.col("_stretch").eqNullSafe(stretch(us))).select(
+        "line_color", F.timestamp_micros("_us").alias("ingested_at"), "rows_in_window",
         F.when(F.col("_count") > 0, F.col("_total") / F.col("_count")).alias("rolling_avg_delay"))
 
 

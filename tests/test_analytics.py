@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from railpulse.operators import forecast, metrics, windows
 from tests.tripdata import BASE, trips
@@ -66,6 +68,24 @@ def test_rolling_mean_over_windows_of_any_length(spark, minutes):
     assert len(found) == len(polls)
 
 
+def test_rolling_mean_with_missing_values_and_repeated_rows(spark):
+    """Rows without a line are left out, and those without a time form a window of their own."""
+    table = trips(spark, [{"ts": 0, "delay": None}, {"ts": 70, "delay": 10}, {"ts": 70, "delay": 10}, {"ts": 80, "delay": None},
+                          {"ts": 80, "line": None}])
+    timeless = trips(spark, [{"delay": 4}, {"delay": 6}]).withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    found = windows.rolling_line_delay(table.unionByName(timeless)).orderBy("ingested_at").collect()
+    assert [tuple(row) for row in found] == [
+        ("RED", None, 2, 5), *[("RED", BASE + dt.timedelta(minutes=at), rows, mean) for at, rows, mean in [(0, 1, None), (70, 2, 10), (80, 3, 10)]]]
+    assert windows.rolling_line_delay(table.limit(0)).collect() == []
+
+
+def test_rolling_mean_shuffles_only_what_it_sums_up(spark, capsys):
+    """Line, time and stretch with three figures."""
+    windows.rolling_line_delay(trips(spark, [{}])).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert len(shuffled) == 2 and max(map(int, shuffled)) == 6
+
+
 def test_rolling_mean_takes_little_time_with_very_many_polls(spark):
     """A mean that goes over its whole window again for every poll takes minutes here."""
     polls = spark.range(150_000).selectExpr(
